@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators import layout
+from tallyframe.sources.store import Store, replace_with_own_summary
 from tallyframe.sources.tables import read_table
 
 DEFAULT_BUCKETS = 16
@@ -40,6 +41,22 @@ def buckets_by_id(citizens: DataFrame, n: int = DEFAULT_BUCKETS) -> DataFrame:
     return layout.row_number_buckets(citizens.select("id"), "id", n)
 
 
+def replace_with_counts(
+    spark: SparkSession, store: Store, name: str = "citizens", staging_root: str | None = None
+) -> DataFrame:
+    """The registry job: replace the citizens table with its own per-country counts.
+
+    The counts are staged durably before the table is replaced, so the table never ends empty
+    or partial and a rerun after a stop finishes from the staged copy.  Returns the table as
+    replaced.
+    """
+    def summarize(table: DataFrame) -> DataFrame:
+        return table.groupBy("country").agg(F.count(F.lit(1)).alias("count"))
+
+    replace_with_own_summary(spark, store, name, summarize, staging_root)
+    return store.read(spark, name)
+
+
 def citizens_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_country(read_table(spark, tables_dir, "citizens"))
 

@@ -13,12 +13,20 @@ answers in DuckDB SQL over the raw tables; the tests compare the two.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import call_date_is_readable, parse_call_date, year_range
 from tallyframe.operators.ranking import measure_then_keys, top_per_group
-from tallyframe.operators.schemas import bind_schema, describe_view, fire_call_parsed_schema
+from tallyframe.operators.schemas import (
+    bind_schema,
+    describe_view,
+    fire_call_parsed_schema,
+    fire_call_raw_schema,
+)
+from tallyframe.sources.files import read_csv_declared, read_csv_inferred, write_partitions_replacing
 from tallyframe.sources.tables import read_table
 
 DEFAULT_YEAR = 2018
@@ -254,6 +262,88 @@ def describe_calls(spark: SparkSession, calls: DataFrame, view: str = "fire_call
     return describe_view(spark, view)
 
 
+# ---------------------------------------------------------------------------------------------
+# Loading the CSV export and writing results
+# ---------------------------------------------------------------------------------------------
+
+
+def read_export_inferred(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The CSV export with types inferred from the values; dates stay text."""
+    return read_csv_inferred(spark, csv_path)
+
+
+def read_export_declared(spark: SparkSession, csv_path: str) -> DataFrame:
+    """The CSV export bound by position to the 28-field record; header names are ignored."""
+    return read_csv_declared(spark, csv_path, fire_call_raw_schema())
+
+
+def ingest_export(spark: SparkSession, csv_path: str, parsed_path: str, quarantine_path: str) -> DataFrame:
+    """Load the CSV export into a typed table with parsed call dates.
+
+    Lines whose ``CallDate`` is NULL, empty or not a strict MM/dd/yyyy day go unchanged, as
+    text, to the quarantine table; together the two tables hold every line once.  Both are
+    replaced whole, so rerunning (also after a stop part-way) gives the same two tables.  The
+    export is scanned once per output rather than cached, so memory never bounds its size.
+    Returns the parsed table as written.
+    """
+    raw = read_export_declared(spark, csv_path)
+    raw.where(~call_date_is_readable("CallDate")).write.mode("overwrite").parquet(quarantine_path)
+    readable_calls(raw).write.mode("overwrite").parquet(parsed_path)
+    return spark.read.parquet(parsed_path)
+
+
+def write_by_year(raw: DataFrame, folder: str) -> DataFrame:
+    """Write the calls with a readable date under ``folder``, one sub-folder per call year.
+
+    Only the years present in ``raw`` are replaced.  Returns the folder as read back, with
+    ``year`` as an extra column.
+    """
+    dated = readable_calls(raw).withColumn("year", year_of())
+    write_partitions_replacing(dated, folder, "year")
+    return raw.sparkSession.read.parquet(folder)
+
+
+# The seven questions the report answers, in the order it reports them.
+REPORT_QUESTIONS: list[tuple[str, Callable[[DataFrame], DataFrame]]] = [
+    ("call types", call_types),
+    ("responses per month", calls_by_month),
+    ("responses per neighborhood", calls_by_neighborhood),
+    ("mean delay per neighborhood", delay_by_neighborhood),
+    ("responses per week", calls_by_week),
+    ("responses per month and call type", types_by_month),
+    ("mean delay per call type", delay_by_type),
+]
+
+
+def report_answers(
+    raw: DataFrame,
+    year: int = DEFAULT_YEAR,
+    report: Callable[[str], None] = print,
+    shown_rows: int = 20,
+) -> DataFrame:
+    """Read the export once, keep ``year``, cache it and answer the seven questions.
+
+    Each answer's first ``shown_rows`` rows are reported; the return value holds every answer
+    row as ``question, answer`` (the row as JSON).  The cache is released at the end.
+    """
+    calls = calls_in_year(raw, year).cache()
+    report(f"responses in {year}: {calls.count()}")
+    answers = []
+    for question, ask in REPORT_QUESTIONS:
+        answer = ask(calls)
+        report(f"{question}:")
+        for row in answer.limit(shown_rows).collect():
+            report("  " + ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
+        answers.append(
+            answer.select(F.lit(question).alias("question"), F.to_json(F.struct(*answer.columns)).alias("answer"))
+        )
+    result = answers[0]
+    for more in answers[1:]:
+        result = result.unionByName(more)
+    calls.unpersist()
+    return result
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------------------------
@@ -369,6 +459,10 @@ def fire_calls_describe(spark: SparkSession, tables_dir: str, year: int = DEFAUL
     return describe_calls(spark, _year(spark, tables_dir, year))
 
 
+def fire_calls_report(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    return report_answers(_raw(spark, tables_dir), year)
+
+
 # ---------------------------------------------------------------------------------------------
 # The same answers in DuckDB SQL over the raw ``fire_calls`` table
 # ---------------------------------------------------------------------------------------------

@@ -17,12 +17,17 @@ after checking its size.
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.epoch import epoch_seconds_to_utc, utc_epoch_seconds
 from tallyframe.operators.joins import join_dimension
+from tallyframe.operators.layout import partition_count, partition_profile
+from tallyframe.operators.merge import pick_per_key
 from tallyframe.operators.ranking import top_k
+from tallyframe.sources.store import FolderStore, Store
 from tallyframe.sources.tables import read_table
 
 DEFAULT_GENRE = "Comedy"
@@ -212,6 +217,12 @@ def user_activity(ratings: DataFrame) -> DataFrame:
     )
 
 
+def current_votes(ratings: DataFrame) -> DataFrame:
+    """Each user's current vote per title: the latest one; among votes at the same time, the
+    highest rating.  Equal to what merging every vote into a keyed table leaves behind."""
+    return pick_per_key(ratings, ["userid", "movieid"], F.struct(-F.col("timestamp"), -F.col("rating")))
+
+
 def approx_distinct_users_by_year(ratings: DataFrame) -> DataFrame:
     """Estimated distinct voters per UTC vote year (HyperLogLog++)."""
     return ratings.groupBy(vote_year().alias("year")).agg(
@@ -233,6 +244,39 @@ def median_by_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+# ---------------------------------------------------------------------------------------------
+# The ratings job: read from a store, profile, write summary tables
+# ---------------------------------------------------------------------------------------------
+
+
+def report_partitions(label: str, df: DataFrame, report: Callable[[str], None] = print) -> None:
+    """Report how ``df`` is spread over partitions (one line per non-empty partition)."""
+    report(f"{label}: {partition_count(df)} partitions")
+    for row in partition_profile(df).orderBy("partition_id").collect():
+        report(f"  partition {row.partition_id}: {row['count']} rows")
+
+
+def write_rating_counts(
+    spark: SparkSession, source: Store, sink: Store, report: Callable[[str], None] = print
+) -> DataFrame:
+    """Read ratings and movies from ``source``, report their partitions, and replace table
+    ``countRatings`` in ``sink`` with votes per rating value (every value).  Returns the table
+    as written."""
+    ratings, movies = source.read(spark, "ratings"), source.read(spark, "movies")
+    report_partitions("ratings", ratings, report)
+    report_partitions("movies", movies, report)
+    sink.replace(rating_histogram(ratings, movies, k=None), "countRatings")
+    return sink.read(spark, "countRatings")
+
+
+def write_genre_counts(spark: SparkSession, source: Store, sink: Store) -> DataFrame:
+    """Replace table ``countType`` in ``sink`` with votes per whole genre string (every group).
+    Returns the table as written."""
+    ratings, movies = source.read(spark, "ratings"), source.read(spark, "movies")
+    sink.replace(votes_by_genres(ratings, movies, k=None), "countType")
+    return sink.read(spark, "countType")
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------------------------
@@ -302,6 +346,35 @@ def ratings_median_by_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
     return median_by_genres(*_tables(spark, tables_dir))
 
 
+def ratings_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per non-empty partition of the loaded ratings; reports the partition count."""
+    loaded = read_table(spark, tables_dir, "ratings")
+    print(f"ratings: {partition_count(loaded)} partitions")
+    return partition_profile(loaded)
+
+
+def _folder_store(tables_dir: str) -> FolderStore:
+    return FolderStore(tables_dir, ".parquet")
+
+
+def ratings_store_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The whole ratings table read through the store interface."""
+    return _folder_store(tables_dir).read(spark, "ratings")
+
+
+def ratings_store_range_scan(
+    spark: SparkSession, tables_dir: str, column: str = "userid", lower: int = 0,
+    upper: int = 1000, n: int = 16,
+) -> DataFrame:
+    """The ratings table read as ``n`` ranges of ``column``; the bounds never filter."""
+    return _folder_store(tables_dir).read_ranges(spark, "ratings", column, lower, upper, n)
+
+
+def movies_bucketed_scan(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
+    """The movies table plus ``bucket``: rows numbered by ``mid``, modulo ``n``."""
+    return _folder_store(tables_dir).read_bucketed(spark, "movies", "mid", n)
+
+
 # ---------------------------------------------------------------------------------------------
 # The same answers in DuckDB SQL over the raw ``ratings`` and ``movies`` tables
 # ---------------------------------------------------------------------------------------------
@@ -348,6 +421,15 @@ RATINGS_VOTES_BY_YEAR_SQL = (
     "SELECT CAST(year(make_timestamp(timestamp * 1000000)) AS INT) AS year, count(*) AS votes, "
     "count(DISTINCT userid) AS users, avg(rating) AS avg_rating FROM ratings GROUP BY 1"
 )
+RATINGS_SCAN_SQL = "SELECT * FROM ratings"
+MOVIES_BUCKETED_SQL = (
+    "SELECT mid, movie, type, CAST(row_number() OVER (ORDER BY mid) % 16 AS INT) AS bucket FROM movies"
+)
+RATINGS_LATEST_VOTE_UPSERT_SQL = (
+    "SELECT userid, movieid, rating, timestamp FROM (SELECT *, row_number() OVER ("
+    "PARTITION BY userid, movieid ORDER BY timestamp DESC, rating DESC) AS place FROM ratings) AS r "
+    "WHERE place = 1"
+)
 RATINGS_USER_ACTIVITY_SQL = (
     "SELECT userid, count(*) AS votes, count(DISTINCT movieid) AS titles, "
     "avg(rating) AS avg_rating, make_timestamp(min(timestamp) * 1000000) AS first_vote, "

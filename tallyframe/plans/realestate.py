@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.operators.ranking import top_k
+from tallyframe.sources.store import FolderStore, Store
 from tallyframe.sources.tables import read_table
 
 FEATURES = [
@@ -68,6 +69,18 @@ def predict_held_out(sales: DataFrame) -> DataFrame:
     return scored.select("No", F.col(LABEL).alias("price"), F.col("prediction").cast("double"))
 
 
+def preview_store_table(
+    spark: SparkSession, store: Store, name: str = "realestate", k: int = 5,
+    report: Callable[[str], None] = print,
+) -> DataFrame:
+    """Load the sales table from a store, report its schema, return the first ``k`` by number."""
+    return preview_by_number(store.read(spark, name), k, report)
+
+
+def realestate_preview(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    return preview_store_table(spark, FolderStore(tables_dir, ".parquet"), "realestate", k)
+
+
 def realestate_price_by_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return price_by_stores(read_table(spark, tables_dir, "realestate"))
 

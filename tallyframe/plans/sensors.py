@@ -14,7 +14,9 @@ from pyspark.sql import functions as F
 
 from tallyframe.functions.epoch import utc_hour_start_from_millis
 from tallyframe.operators import layout
+from tallyframe.operators.merge import pick_per_key
 from tallyframe.operators.ranking import top_k
+from tallyframe.sources.documents import read_document_export, write_document_export
 from tallyframe.sources.tables import read_table
 
 HOT_ABOVE = 25
@@ -56,20 +58,9 @@ def hourly_country_stats(iot: DataFrame) -> DataFrame:
     )
 
 
-def _pick_per_key(df: DataFrame, keys: list[str], preference: Column) -> DataFrame:
-    """One row per ``keys``: the row with the smallest ``preference``.
-
-    ``min_by`` is an ordinary aggregate with a partial phase, so even a key holding a large
-    share of the rows is reduced inside every task before the shuffle.
-    """
-    others = [c for c in df.columns if c not in keys]
-    picked = df.groupBy(*keys).agg(F.min_by(F.struct(*others), preference).alias("_row"))
-    return picked.select(*keys, *[F.col(f"_row.{c}").alias(c) for c in others]).select(*df.columns)
-
-
 def drop_resent_readings(iot: DataFrame) -> DataFrame:
     """One document per (device, reading time): the one with the smallest ``_id``."""
-    return _pick_per_key(iot, ["device_id", "timestamp"], F.col("_id"))
+    return pick_per_key(iot, ["device_id", "timestamp"], F.col("_id"))
 
 
 LATEST_COLUMNS = ["device_id", "_id", "timestamp", "cn", "temp", "battery_level", "c02_level"]
@@ -82,7 +73,7 @@ def latest_preference() -> Column:
 
 def latest_per_device(iot: DataFrame) -> DataFrame:
     """Each device's most recent reading (``LATEST_COLUMNS``)."""
-    return _pick_per_key(iot.select(*LATEST_COLUMNS), ["device_id"], latest_preference())
+    return pick_per_key(iot.select(*LATEST_COLUMNS), ["device_id"], latest_preference())
 
 
 def temp_quantiles_by_country(iot: DataFrame) -> DataFrame:
@@ -128,6 +119,29 @@ def profile_partitions(df: DataFrame, report: Callable[[str], None] = print) ->
     return layout.partition_profile(df)
 
 
+def store_hot_countries(
+    spark: SparkSession,
+    export_path: str,
+    output_path: str,
+    above: int = HOT_ABOVE,
+    report: Callable[[str], None] = print,
+    **read_options: str,
+) -> DataFrame:
+    """The sensor job: load the collection export, report its partitions, compute the
+    hot-reading means for every country and replace the output collection with them.
+
+    ``read_options`` (such as the store's partitioner settings) go to the reader unchanged.
+    Returns the means that were written.
+    """
+    documents = read_document_export(spark, export_path, **read_options)
+    report(f"partitions: {layout.partition_count(documents)}")
+    for row in layout.partition_profile(documents).orderBy("partition_id").collect():
+        report(f"  partition {row.partition_id}: {row['count']} documents")
+    means = hot_countries(documents, above, k=None)
+    write_document_export(means, output_path)
+    return means
+
+
 # ---------------------------------------------------------------------------------------------
 # Jobs over a folder of tables
 # ---------------------------------------------------------------------------------------------
