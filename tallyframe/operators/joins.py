@@ -1,9 +1,10 @@
 """Joining a large fact table to a dimension whose size is checked, not assumed.
 
 A broadcast join ships the dimension to every task; that is only safe when the dimension is
-known to be small.  :func:`join_dimension` proves a row bound with a bounded count (it reads at
-most ``max_rows + 1`` rows) and falls back to a shuffle join beyond it, where adaptive
-execution splits skewed keys.
+known to be small.  :func:`join_dimension` proves a row bound by counting the dimension (a
+distributed count: each task counts its share and only the partial counts are combined, and a
+Parquet table is counted from its metadata) and falls back to a shuffle join beyond it, where
+adaptive execution splits skewed keys.
 """
 
 from __future__ import annotations
@@ -16,8 +17,8 @@ BROADCAST_MAX_ROWS = 1_000_000
 
 
 def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows.  Stops reading after ``max_rows + 1``."""
-    return df.limit(max_rows + 1).count() <= max_rows
+    """True when ``df`` has at most ``max_rows`` rows."""
+    return df.count() <= max_rows
 
 
 def join_dimension(

@@ -150,14 +150,14 @@ def genre_average(
 def orphan_votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per title id absent from the catalogue: its votes and distinct voters.
 
-    Votes are first reduced to (title, user) pairs, so the anti-join and the distinct count
-    work on pairs rather than single votes.
+    The anti-join runs first, against the catalogue's distinct ids (broadcast when their count
+    is checked small, so known votes are dropped inside the scan tasks); only the few lost
+    votes are then aggregated.
     """
-    pairs = ratings.groupBy("movieid", "userid").agg(F.count(F.lit(1)).alias("n"))
     known = movies.select(F.col("mid").alias("movieid")).distinct()
-    lost = pairs.join(known, "movieid", "left_anti")
+    lost = join_dimension(ratings.select("movieid", "userid"), known, "movieid", "left_anti")
     return lost.groupBy("movieid").agg(
-        F.sum("n").alias("votes"), F.count(F.lit(1)).alias("users")
+        F.count(F.lit(1)).alias("votes"), F.countDistinct("userid").alias("users")
     )
 
 
