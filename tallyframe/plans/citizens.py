@@ -25,6 +25,20 @@ def count_by_country(citizens: DataFrame) -> DataFrame:
     return counted.orderBy(F.desc("count"), F.asc_nulls_first("country"))
 
 
+def country_key(c: str = "country"):
+    """Country as entered, without surrounding blanks and in lower case, so ``Germany``,
+    ``GERMANY`` and ``'Germany '`` meet; NULL stays NULL."""
+    return F.lower(F.trim(F.col(c)))
+
+
+def count_by_normalized_country(citizens: DataFrame) -> DataFrame:
+    """People per normalised country, with the number of distinct spellings merged into it."""
+    counted = citizens.groupBy(country_key().alias("country")).agg(
+        F.count(F.lit(1)).alias("count"), F.countDistinct("country").alias("spellings")
+    )
+    return counted.orderBy(F.desc("count"), F.asc_nulls_first("country"))
+
+
 def count_rows(df: DataFrame) -> DataFrame:
     """One row: the table's row count (0 when empty)."""
     return df.agg(F.count(F.lit(1)).alias("count"))
@@ -61,6 +75,10 @@ def citizens_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_by_country(read_table(spark, tables_dir, "citizens"))
 
 
+def citizens_by_normalized_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return count_by_normalized_country(read_table(spark, tables_dir, "citizens"))
+
+
 def citizens_count(spark: SparkSession, tables_dir: str) -> DataFrame:
     return count_rows(read_table(spark, tables_dir, "citizens"))
 
@@ -75,6 +93,10 @@ def citizens_row_number_buckets(spark: SparkSession, tables_dir: str, n: int = D
 
 CITIZENS_BY_COUNTRY_SQL = "SELECT country, count(*) AS count FROM citizens GROUP BY 1"
 CITIZENS_COUNT_SQL = "SELECT count(*) AS count FROM citizens"
+CITIZENS_BY_NORMALIZED_COUNTRY_SQL = (
+    "SELECT lower(trim(country)) AS country, count(*) AS count, count(DISTINCT country) AS spellings "
+    "FROM citizens GROUP BY 1"
+)
 CITIZENS_ROW_NUMBER_BUCKETS_SQL = (
     "SELECT id, CAST(row_number() OVER (ORDER BY id) % 16 AS INT) AS bucket FROM citizens"
 )

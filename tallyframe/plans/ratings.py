@@ -147,6 +147,25 @@ def genre_average(
     )
 
 
+def votes_by_single_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Votes and mean rating per single genre: a title's genre list is split on ``|`` and its
+    votes count once for each genre it lists.  Titles with no genre list give no genre.
+
+    Votes are reduced to one row per title first; only the small per-title table is split.
+    """
+    per_title = ratings.groupBy("movieid").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
+    joined = per_title.join(titles(movies), F.col("movieid") == F.col("mid"))
+    genres = joined.select(
+        F.explode(F.split(F.col("type"), r"\|")).alias("genre"),
+        (F.col("s") * F.col("copies")).alias("s"),
+        (F.col("n") * F.col("copies")).alias("n"),
+    )
+    summary = genres.groupBy("genre").agg(F.sum("s").alias("_s"), F.sum("n").alias("votes"))
+    return summary.select("genre", "votes", (F.col("_s") / F.col("votes")).alias("avg_rating")).orderBy(
+        F.desc("votes"), F.asc("genre")
+    )
+
+
 def orphan_votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per title id absent from the catalogue: its votes and distinct voters.
 
@@ -312,6 +331,10 @@ def ratings_genre_average(
     return genre_average(*_tables(spark, tables_dir), genre=genre, since=since, until=until)
 
 
+def ratings_by_single_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return votes_by_single_genre(*_tables(spark, tables_dir))
+
+
 def ratings_orphan_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return orphan_votes(*_tables(spark, tables_dir))
 
@@ -402,6 +425,10 @@ RATINGS_GENRE_AVERAGE_SQL = (
     f"SELECT avg(rating) AS avg_rating, count(*) AS numberofratings FROM ({VOTES_SQL}) AS v "
     "WHERE year(time) BETWEEN 2011 AND 2019 AND contains(type, 'Comedy')"
 )
+RATINGS_BY_SINGLE_GENRE_SQL = (
+    f"SELECT g AS genre, count(*) AS votes, avg(rating) AS avg_rating FROM ({VOTES_SQL}) AS v, "
+    "unnest(string_split(type, '|')) AS u(g) GROUP BY 1"
+)
 RATINGS_ORPHAN_VOTES_SQL = (
     "SELECT movieid, count(*) AS votes, count(DISTINCT userid) AS users FROM ratings "
     "WHERE movieid NOT IN (SELECT mid FROM movies) GROUP BY 1"

@@ -19,6 +19,7 @@ EXACT = [
     (S.iot_split_by_size, S.IOT_SPLIT_BY_SIZE_SQL),
     (C.citizens_by_country, C.CITIZENS_BY_COUNTRY_SQL),
     (C.citizens_count, C.CITIZENS_COUNT_SQL),
+    (C.citizens_by_normalized_country, C.CITIZENS_BY_NORMALIZED_COUNTRY_SQL),
     (C.citizens_row_number_buckets, C.CITIZENS_ROW_NUMBER_BUCKETS_SQL),
     (RE.realestate_price_by_stores, RE.REALESTATE_PRICE_BY_STORES_SQL),
 ]
