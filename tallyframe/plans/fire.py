@@ -262,6 +262,48 @@ def describe_calls(spark: SparkSession, calls: DataFrame, view: str = "fire_call
     return describe_view(spark, view)
 
 
+# ---------------------------------------------------------------------------------------------
+# The questions in Spark SQL, over a temporary view of the calls
+# ---------------------------------------------------------------------------------------------
+
+# Spark SQL text of each question over a view named ``calls``.  ``count(CallType)`` in the
+# per-month-and-type question counts non-NULL types, so its NULL group shows 0.
+SQL_QUESTIONS = {
+    "call_types": "SELECT DISTINCT CallType FROM calls",
+    "calls_by_month": (
+        "SELECT CAST(month(CallDate) AS INT) AS month, count(*) AS fire_calls FROM calls "
+        "GROUP BY 1 ORDER BY fire_calls DESC, month ASC NULLS FIRST"
+    ),
+    "calls_by_neighborhood": (
+        "SELECT Neighborhood, count(*) AS fire_calls FROM calls GROUP BY 1 "
+        "ORDER BY fire_calls DESC, Neighborhood ASC NULLS FIRST"
+    ),
+    "delay_by_neighborhood": (
+        "SELECT Neighborhood, avg(Delay) AS avg_delay FROM calls GROUP BY 1 "
+        "ORDER BY avg_delay DESC NULLS LAST, Neighborhood ASC NULLS FIRST"
+    ),
+    "calls_by_week": (
+        "SELECT CAST(weekofyear(CallDate) AS INT) AS week, count(*) AS fire_calls FROM calls "
+        "GROUP BY 1 ORDER BY fire_calls DESC, week ASC NULLS FIRST"
+    ),
+    "types_by_month_non_null": (
+        "SELECT CAST(month(CallDate) AS INT) AS month, CallType, count(CallType) AS num_of_calls "
+        "FROM calls GROUP BY 1, 2 ORDER BY month ASC, num_of_calls DESC, CallType ASC NULLS FIRST"
+    ),
+    "delay_by_year_type": (
+        "SELECT CallType, CAST(year(CallDate) AS INT) AS year, avg(Delay) AS delay FROM calls "
+        "GROUP BY 1, 2 ORDER BY year DESC, delay DESC NULLS LAST, CallType ASC NULLS FIRST"
+    ),
+}
+
+
+def ask_in_sql(spark: SparkSession, calls: DataFrame, question: str, view: str = "calls") -> DataFrame:
+    """Answer one of :data:`SQL_QUESTIONS` with Spark SQL over ``calls`` registered as a
+    temporary view.  Catalyst plans it exactly as the DataFrame form."""
+    calls.createOrReplaceTempView(view)
+    return spark.sql(SQL_QUESTIONS[question].replace("FROM calls", f"FROM `{view}`"))
+
+
 # ---------------------------------------------------------------------------------------------
 # Loading the CSV export and writing results
 # ---------------------------------------------------------------------------------------------
@@ -459,6 +501,21 @@ def fire_calls_describe(spark: SparkSession, tables_dir: str, year: int = DEFAUL
     return describe_calls(spark, _year(spark, tables_dir, year))
 
 
+def fire_calls_by_month_sql(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Responses per month, asked in Spark SQL over a view of the year's calls."""
+    return ask_in_sql(spark, _year(spark, tables_dir, year), "calls_by_month")
+
+
+def fire_call_essentials(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The four columns the fire-call questions use, for every row."""
+    return _raw(spark, tables_dir).select("CallType", "CallDate", "Neighborhood", "Delay")
+
+
+def fire_calls_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every row with ``CallDate`` parsed in place (NULL where it does not parse)."""
+    return parsed_calls(_raw(spark, tables_dir))
+
+
 def fire_calls_report(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
     return report_answers(_raw(spark, tables_dir), year)
 
@@ -545,6 +602,7 @@ FIRE_DELAY_BY_NEIGHBORHOOD_MONTH_SQL = (
     f"avg(Delay) AS avg_delay FROM ({CALLS_IN_2018_SQL}) AS c GROUP BY 1, 2"
 )
 FIRE_CALLS_DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM fire_calls"
+FIRE_CALL_ESSENTIALS_SQL = "SELECT CallType, CallDate, Neighborhood, Delay FROM fire_calls"
 FIRE_BAD_CALL_DATES_SQL = (
     f"SELECT RowID, CallNumber, CallDate FROM fire_calls WHERE ({CALL_DATE_SQL}) IS NULL"
 )

@@ -331,6 +331,40 @@ def ratings_genre_average(
     return genre_average(*_tables(spark, tables_dir), genre=genre, since=since, until=until)
 
 
+def genre_votes_since(
+    ratings: DataFrame, movies: DataFrame, genre: str = DEFAULT_GENRE, since: int = DEFAULT_SINCE
+) -> DataFrame:
+    """Single votes from ``since`` on for titles whose genre list contains ``genre``: a test on
+    the votes (time, pushed to the scan) and one on the catalogue (genre), joined."""
+    joined = votes(ratings.where(from_year(since)), movies)
+    return joined.where(F.col("type").contains(genre))
+
+
+def vote_times_as_text(ratings: DataFrame, fmt: str = "yyyy-MM-dd HH:mm:ss") -> DataFrame:
+    """Each vote with its time written as UTC text."""
+    return ratings.select(
+        "userid", "movieid", "rating", F.date_format(epoch_seconds_to_utc("timestamp"), fmt).alias("time_text")
+    )
+
+
+def votes_by_user_bucket(ratings: DataFrame, n: int = 16) -> DataFrame:
+    """Votes per bucket ``abs(userid) % n``: how evenly a modulo split of users spreads votes."""
+    bucket = (F.abs(F.col("userid")) % F.lit(n)).cast("int").alias("bucket")
+    return ratings.groupBy(bucket).agg(F.count(F.lit(1)).alias("votes")).orderBy("bucket")
+
+
+def ratings_genre_votes_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return genre_votes_since(*_tables(spark, tables_dir))
+
+
+def ratings_vote_times_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vote_times_as_text(read_table(spark, tables_dir, "ratings"))
+
+
+def ratings_votes_by_user_bucket(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
+    return votes_by_user_bucket(read_table(spark, tables_dir, "ratings"), n)
+
+
 def ratings_by_single_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes_by_single_genre(*_tables(spark, tables_dir))
 
@@ -425,6 +459,16 @@ RATINGS_GENRE_AVERAGE_SQL = (
     f"SELECT avg(rating) AS avg_rating, count(*) AS numberofratings FROM ({VOTES_SQL}) AS v "
     "WHERE year(time) BETWEEN 2011 AND 2019 AND contains(type, 'Comedy')"
 )
+RATINGS_GENRE_VOTES_SINCE_SQL = (
+    f"SELECT * FROM ({VOTES_SQL}) AS v WHERE year(time) >= 2011 AND contains(type, 'Comedy')"
+)
+RATINGS_VOTE_TIMES_TEXT_SQL = (
+    "SELECT userid, movieid, rating, strftime(make_timestamp(timestamp * 1000000), '%Y-%m-%d %H:%M:%S') "
+    "AS time_text FROM ratings"
+)
+RATINGS_VOTES_BY_USER_BUCKET_SQL = (
+    "SELECT CAST(abs(userid) % 16 AS INT) AS bucket, count(*) AS votes FROM ratings GROUP BY 1"
+)
 RATINGS_BY_SINGLE_GENRE_SQL = (
     f"SELECT g AS genre, count(*) AS votes, avg(rating) AS avg_rating FROM ({VOTES_SQL}) AS v, "
     "unnest(string_split(type, '|')) AS u(g) GROUP BY 1"

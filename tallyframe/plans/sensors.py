@@ -151,6 +151,16 @@ def _iot(spark: SparkSession, tables_dir: str) -> DataFrame:
     return read_table(spark, tables_dir, "iot")
 
 
+def iot_hot_readings(spark: SparkSession, tables_dir: str, above: int = HOT_ABOVE) -> DataFrame:
+    """Readings strictly hotter than ``above`` (NULL temperatures drop)."""
+    return _iot(spark, tables_dir).where(F.col("temp") > above).select("_id", "cn", "temp", "battery_level")
+
+
+def iot_readings_by_country_name(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings with the country column under its reporting name, ``country``."""
+    return _iot(spark, tables_dir).select("_id", "cn", "temp", "battery_level").withColumnsRenamed({"cn": "country"})
+
+
 def iot_hot_countries(spark: SparkSession, tables_dir: str, above: int = HOT_ABOVE, k: int | None = 20) -> DataFrame:
     return hot_countries(_iot(spark, tables_dir), above, k)
 
@@ -188,6 +198,8 @@ IOT_HOT_COUNTRIES_SQL = (
     "avg(CAST(battery_level AS DOUBLE)) AS avg_battery_level FROM iot WHERE temp > 25 "
     "GROUP BY 1 ORDER BY 2 DESC, 1 NULLS FIRST LIMIT 20"
 )
+IOT_HOT_READINGS_SQL = "SELECT _id, cn, temp, battery_level FROM iot WHERE temp > 25"
+IOT_READINGS_BY_COUNTRY_NAME_SQL = "SELECT _id, cn AS country, temp, battery_level FROM iot"
 IOT_HOURLY_COUNTRY_STATS_SQL = (
     "SELECT cn, make_timestamp((timestamp // 3600000) * 3600000000) AS window_start, "
     "count(*) AS readings, avg(CAST(temp AS DOUBLE)) AS avg_temp, max(temp) AS max_temp "

@@ -32,6 +32,9 @@ EXACT = [
     (fire.fire_calls_dedup_rows, fire.FIRE_CALLS_DEDUP_ROWS_SQL),
     (fire.fire_bad_call_dates, fire.FIRE_BAD_CALL_DATES_SQL),
     (fire.fire_calls_schema_bind, fire.FIRE_CALLS_SCHEMA_BIND_SQL),
+    (fire.fire_call_essentials, fire.FIRE_CALL_ESSENTIALS_SQL),
+    (fire.fire_calls_parsed, fire.PARSED_CALLS_SQL),
+    (fire.fire_calls_by_month_sql, fire.FIRE_CALLS_BY_MONTH_SQL),
 ]
 
 
@@ -185,3 +188,25 @@ def test_calls_in_year_keeps_december_31(spark):
     raw = _raw(spark, [(1, "A", "12/31/2018", "N", 1.0), (2, "A", "01/01/2019", "N", 1.0)])
     got = fire.calls_in_year(raw).select("CallDate").collect()
     assert [r.CallDate for r in got] == [dt.date(2018, 12, 31)]
+
+
+SQL_PARITY = {
+    "call_types": fire.call_types,
+    "calls_by_month": fire.calls_by_month,
+    "calls_by_neighborhood": fire.calls_by_neighborhood,
+    "delay_by_neighborhood": fire.delay_by_neighborhood,
+    "calls_by_week": fire.calls_by_week,
+    "types_by_month_non_null": fire.types_by_month_non_null,
+    "delay_by_year_type": fire.delay_by_year_type,
+}
+
+
+@pytest.mark.parametrize("question", sorted(SQL_PARITY))
+def test_sql_and_dataframe_forms_agree(spark, sf001, question):
+    from tests.oracle import spark_rows
+
+    calls = fire.calls_in_year(spark.read.parquet(f"{sf001}/fire_calls.parquet"))
+    in_sql = fire.ask_in_sql(spark, calls, question)
+    in_frames = SQL_PARITY[question](calls)
+    assert spark_rows(in_sql) == spark_rows(in_frames)
+    assert [tuple(r) for r in in_sql.collect()] == [tuple(r) for r in in_frames.collect()] or question == "call_types"

@@ -17,6 +17,9 @@ EXACT = [
     (S.iot_hourly_country_stats, S.IOT_HOURLY_COUNTRY_STATS_SQL),
     (S.iot_resent_readings_dedup, S.IOT_RESENT_READINGS_DEDUP_SQL),
     (S.iot_split_by_size, S.IOT_SPLIT_BY_SIZE_SQL),
+    (S.iot_hot_readings, S.IOT_HOT_READINGS_SQL),
+    (S.iot_readings_by_country_name, S.IOT_READINGS_BY_COUNTRY_NAME_SQL),
+    (RE.realestate_preview, RE.REALESTATE_PREVIEW_SQL),
     (C.citizens_by_country, C.CITIZENS_BY_COUNTRY_SQL),
     (C.citizens_count, C.CITIZENS_COUNT_SQL),
     (C.citizens_by_normalized_country, C.CITIZENS_BY_NORMALIZED_COUNTRY_SQL),
