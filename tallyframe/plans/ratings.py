@@ -66,7 +66,9 @@ def title_copies(movies: DataFrame) -> DataFrame:
 def votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every vote with its title, genres and UTC time (one row per matching catalogue row)."""
     catalogue = movies.select("mid", "movie", "type")
-    joined = join_dimension(ratings, catalogue, F.col("movieid") == F.col("mid"))
+    joined = join_dimension(
+        ratings, catalogue, F.col("movieid") == F.col("mid"), fact_keys=["movieid"], dim_keys=["mid"]
+    )
     return joined.select(
         "userid", "movieid", "movie", "type", "rating",
         epoch_seconds_to_utc("timestamp").alias("time"),
@@ -256,7 +258,10 @@ def median_by_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     votes is summarised across many tasks.
     """
     catalogue = movies.select("mid", "type")
-    joined = join_dimension(ratings.select("movieid", "rating"), catalogue, F.col("movieid") == F.col("mid"))
+    joined = join_dimension(
+        ratings.select("movieid", "rating"), catalogue, F.col("movieid") == F.col("mid"),
+        fact_keys=["movieid"], dim_keys=["mid"],
+    )
     return joined.groupBy("type").agg(
         F.count(F.lit(1)).alias("votes"),
         F.percentile_approx("rating", 0.5, QUANTILE_ACCURACY).alias("median_rating"),

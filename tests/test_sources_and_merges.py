@@ -147,3 +147,18 @@ def test_stream_restart_neither_loses_nor_recounts(spark, tmp_path):
     _call_csv(spark, arriving, [("02/05/2018", "C"), ("", "C")])
     again = stream_calls_by_month(spark, arriving, f"{out}/ck", f"{out}/table")
     assert sorted(tuple(r) for r in again.collect()) == [(1, 2), (2, 2)]
+
+
+@pytest.mark.parametrize("how", ["inner", "left_anti", "left"])
+def test_hot_key_split_join_equals_plain_join(spark, how):
+    from tallyframe.operators.joins import join_dimension
+    from tests.oracle import spark_rows
+
+    fact_rows = [(1, i) for i in range(1500)] + [(k, k) for k in range(2, 500)] + [(None, -1), (999, -2)]
+    fact = spark.createDataFrame(fact_rows, "k bigint, v bigint")
+    dim = spark.createDataFrame([(1, "hot"), (1, "hot"), (2, "two"), (3, "three"), (None, "none")], "d bigint, name string")
+    on = F.col("k") == F.col("d")
+    split = join_dimension(fact, dim, on, how, max_rows=2, fact_keys=["k"], dim_keys=["d"])
+    plain = fact.join(dim, on, how)
+    assert spark_rows(split) == spark_rows(plain)
+    assert "Union" in split._jdf.queryExecution().analyzed().toString()
