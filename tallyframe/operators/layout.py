@@ -19,8 +19,9 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 # Upper bound on the number of key ranges used for global numbering; it bounds both the
 # broadcast offset table and the depth of the range-index comparison tree.
@@ -28,6 +29,9 @@ MAX_RANGES = 1024
 # Sampled keys per range when choosing range boundaries.
 SAMPLE_PER_RANGE = 64
 SAMPLE_SEED = 20_240_601
+# Copies of one row regenerated by a single task; more copies are split into chunks of this
+# size and the chunks shuffled across tasks.
+COPY_CHUNK = 1_000_000
 
 
 def partition_profile(df: DataFrame) -> DataFrame:
@@ -49,6 +53,13 @@ def default_ranges(spark: SparkSession) -> int:
     return max(1, min(MAX_RANGES, shuffle))
 
 
+def _sort_key(value):
+    """Python order matching Spark's ascending order with NULL first, also inside tuples."""
+    if isinstance(value, tuple):
+        return tuple(_sort_key(v) for v in value)
+    return (value is not None, value if value is not None else 0)
+
+
 def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
     """Up to ``ranges - 1`` increasing key values that cut the key into balanced ranges.
 
@@ -62,26 +73,40 @@ def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
     if total == 0:
         return []
     fraction = min(1.0, ranges * SAMPLE_PER_RANGE / total)
-    sample = sorted(r[0] for r in keys.sample(False, fraction, SAMPLE_SEED).collect())
+    sample = sorted(
+        (tuple(v) if isinstance(v, Row) else v for v in (r[0] for r in keys.sample(False, fraction, SAMPLE_SEED).collect())),
+        key=_sort_key,
+    )
     if not sample:
         return []
     picks = [sample[(i * len(sample)) // ranges] for i in range(1, ranges)]
-    return sorted(set(picks))
+    return sorted(set(picks), key=_sort_key)
+
 
+def _literal(value) -> Column:
+    if isinstance(value, tuple):
+        return F.struct(*[_literal(v) for v in value])
+    return F.lit(value)
 
-def range_index(key: str | Column, boundaries: Sequence) -> Column:
+
+def range_index(key: str | Column, boundaries: Sequence, key_type: T.DataType | None = None) -> Column:
     """Index of the range that holds ``key``: the number of boundaries that are <= key.
 
     Built as a balanced comparison tree, so each row makes about log2(len(boundaries))
-    comparisons.  NULL keys fall in range 0.
+    comparisons.  NULL keys fall in range 0.  Struct keys compare field by field; pass their
+    ``key_type`` so the boundaries are cast to it.
     """
     c = F.col(key) if isinstance(key, str) else key
 
+    def bound(i: int) -> Column:
+        lit = _literal(boundaries[i])
+        return lit.cast(key_type) if key_type is not None else lit
+
     def build(lo: int, hi: int) -> Column:
         if lo == hi:
             return F.lit(lo)
         mid = (lo + hi) // 2
-        return F.when(c >= F.lit(boundaries[mid]), build(mid + 1, hi)).otherwise(build(lo, mid))
+        return F.when(c >= bound(mid), build(mid + 1, hi)).otherwise(build(lo, mid))
 
     return build(0, len(boundaries))
 
@@ -104,7 +129,8 @@ def ordered_running_sum(
     n_ranges = default_ranges(spark) if ranges is None else max(1, min(MAX_RANGES, ranges))
     bounds = range_boundaries(df, key, n_ranges)
     v = F.col(value) if isinstance(value, str) else value
-    ranged = df.withColumn("_range", range_index(key, bounds)).withColumn("_value", v)
+    key_type = df.schema[key].dataType
+    ranged = df.withColumn("_range", range_index(key, bounds, key_type)).withColumn("_value", v)
     totals = ranged.groupBy("_range").agg(F.sum("_value").alias("_total"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(
@@ -122,13 +148,34 @@ def ordered_running_sum(
     return numbered.drop("_range", "_value", "_offset")
 
 
-def row_number_buckets(df: DataFrame, key: str, n: int, out: str = "bucket") -> DataFrame:
+def row_number_buckets(
+    df: DataFrame, key: str, n: int, out: str = "bucket", unique_key: bool = True
+) -> DataFrame:
     """Number rows 1, 2, ... in ``key`` order and add ``out`` = number modulo ``n``.
 
-    Bucket sizes differ by at most one, and the buckets do not depend on the layout.
+    Bucket sizes differ by at most one, and the buckets do not depend on the layout.  With
+    ``unique_key=False`` rows may share a key, and identical rows may repeat any number of
+    times: identical rows are first counted once (a partial aggregate, so a heavily repeated
+    row never gathers in one task), the distinct rows are numbered in (key, other columns)
+    order, and the copies are regenerated in chunks of at most ``COPY_CHUNK`` rows that are
+    shuffled across tasks.
     """
-    numbered = ordered_running_sum(df, key, F.lit(1).cast("bigint"), "_rn", inclusive=True)
-    return numbered.withColumn(out, (F.col("_rn") % F.lit(n)).cast("int")).drop("_rn")
+    if unique_key:
+        numbered = ordered_running_sum(df, key, F.lit(1).cast("bigint"), "_rn", inclusive=True)
+        return numbered.withColumn(out, (F.col("_rn") % F.lit(n)).cast("int")).drop("_rn")
+    cols = df.columns
+    others = [c for c in cols if c != key]
+    distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    ordered = distinct.withColumn("_order", F.struct(F.col(key), *[F.col(c) for c in others]))
+    numbered = ordered_running_sum(ordered, "_order", "_copies", "_before", inclusive=False)
+    last_chunk = F.ceil(F.col("_copies") / F.lit(COPY_CHUNK)).cast("bigint") - 1
+    chunks = numbered.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
+    spread = chunks.repartition("_order", "_chunk")
+    first = F.col("_chunk") * F.lit(COPY_CHUNK)
+    last = F.least(F.col("_copies"), first + F.lit(COPY_CHUNK)) - 1
+    copies = spread.withColumn("_i", F.explode(F.sequence(first, last)))
+    number = F.col("_before") + F.col("_i") + 1
+    return copies.select(*cols, (number % F.lit(n)).cast("int").alias(out))
 
 
 def split_by_size(

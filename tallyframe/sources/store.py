@@ -50,8 +50,8 @@ class FolderStore:
 
     def read_bucketed(self, spark: SparkSession, name: str, key: str, n: int) -> DataFrame:
         """The table plus ``bucket``: rows numbered by ``key``, modulo ``n`` (computed by Spark
-        without a single-task window)."""
-        return row_number_buckets(self.read(spark, name), key, n)
+        without a single-task window; rows may share a key or repeat)."""
+        return row_number_buckets(self.read(spark, name), key, n, unique_key=False)
 
     def replace(self, df: DataFrame, name: str) -> None:
         df.write.mode("overwrite").parquet(self.path(name))

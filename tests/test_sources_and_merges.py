@@ -162,3 +162,18 @@ def test_hot_key_split_join_equals_plain_join(spark, how):
     plain = fact.join(dim, on, how)
     assert spark_rows(split) == spark_rows(plain)
     assert "Union" in split._jdf.queryExecution().analyzed().toString()
+
+
+def test_numbering_with_heavily_repeated_rows(spark, monkeypatch):
+    from tallyframe.operators import layout
+
+    monkeypatch.setattr(layout, "COPY_CHUNK", 7)
+    rows = [(5, "hot", None)] * 60 + [(k, f"t{k}", "x") for k in range(20)] + [(5, "other", "y"), (None, "nokey", None)]
+    df = spark.createDataFrame(rows, "mid bigint, movie string, type string")
+    got = layout.row_number_buckets(df, "mid", 16, unique_key=False)
+    assert got.count() == len(rows)
+    sizes = [r["count"] for r in got.groupBy("bucket").count().collect()]
+    assert max(sizes) - min(sizes) <= 1 and len(sizes) == 16
+    in_order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2] is not None, r[2] or ""))
+    want = sorted(((*r, (i + 1) % 16) for i, r in enumerate(in_order)), key=str)
+    assert sorted((tuple(r) for r in got.collect()), key=str) == want
