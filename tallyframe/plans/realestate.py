@@ -48,7 +48,7 @@ def is_holdout(no: str = "No"):
     return F.col(no) % F.lit(HOLDOUT_EVERY) == 0
 
 
-def price_model(max_depth: int = 5, max_iter: int = 60, seed: int = 7) -> Pipeline:
+def price_model(max_depth: int = 4, max_iter: int = 30, seed: int = 7) -> Pipeline:
     """Gradient-boosted trees over the six sale features.  Trees need no scaling and capture
     the strongly non-linear effect of distance to transit."""
     assembler = VectorAssembler(inputCols=FEATURES, outputCol="features", handleInvalid="keep")
