@@ -26,8 +26,9 @@ from pyspark.sql import types as T
 # Upper bound on the number of key ranges used for global numbering; it bounds both the
 # broadcast offset table and the depth of the range-index comparison tree.
 MAX_RANGES = 1024
-# Sampled keys per range when choosing range boundaries.
+# Sampled keys per range when choosing range boundaries, and the least sample drawn.
 SAMPLE_PER_RANGE = 64
+MIN_SAMPLE = 4096
 SAMPLE_SEED = 20_240_601
 # Copies of one row regenerated by a single task; more copies are split into chunks of this
 # size and the chunks shuffled across tasks.
@@ -63,8 +64,8 @@ def _sort_key(value):
 def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
     """Up to ``ranges - 1`` increasing key values that cut the key into balanced ranges.
 
-    Reads a sample of about ``ranges * SAMPLE_PER_RANGE`` keys; only that bounded sample
-    reaches the driver.
+    Reads a sample of about ``max(ranges * SAMPLE_PER_RANGE, MIN_SAMPLE)`` keys; only that
+    bounded sample reaches the driver.
     """
     if ranges <= 1:
         return []
@@ -72,7 +73,7 @@ def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
     total = keys.count()
     if total == 0:
         return []
-    fraction = min(1.0, ranges * SAMPLE_PER_RANGE / total)
+    fraction = min(1.0, max(ranges * SAMPLE_PER_RANGE, MIN_SAMPLE) / total)
     sample = sorted(
         (tuple(v) if isinstance(v, Row) else v for v in (r[0] for r in keys.sample(False, fraction, SAMPLE_SEED).collect())),
         key=_sort_key,
@@ -189,6 +190,11 @@ def split_by_size(
 
 
 def split_by_sample(df: DataFrame, key: str, n: int, out: str = "chunk") -> DataFrame:
-    """``n`` balanced, non-overlapping key ranges whose boundaries come from a sample of the
-    key (Spark's range partitioner); ``out`` is the range number, 0 to n-1."""
-    return df.repartitionByRange(n, F.col(key)).withColumn(out, F.spark_partition_id())
+    """``n`` balanced, non-overlapping key ranges whose boundaries come from a bounded sample
+    of the key; ``out`` is the range number, 0 to n-1.
+
+    Each row's range is computed where the row is, from the boundaries, so no row moves; the
+    split is a pure function of the key.
+    """
+    bounds = range_boundaries(df, key, n)
+    return df.withColumn(out, range_index(key, bounds, df.schema[key].dataType).cast("int"))
