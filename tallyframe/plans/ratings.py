@@ -19,11 +19,11 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.functions.epoch import epoch_seconds_to_utc, utc_epoch_seconds
-from tallyframe.operators.joins import join_dimension
+from tallyframe.operators.joins import BROADCAST_MAX_ROWS, has_at_most, join_dimension
 from tallyframe.operators.layout import partition_count, partition_profile
 from tallyframe.operators.merge import pick_per_key
 from tallyframe.operators.ranking import top_k
@@ -75,25 +75,60 @@ def votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def weighted_votes(ratings: DataFrame, title_side: DataFrame, keys: list[Column] | None = None) -> DataFrame:
+    """Votes joined to per-title attributes, as rows that can be summed in any grouping.
+
+    ``title_side`` has ``mid``, any title attributes and ``copies`` (catalogue rows per title).
+    The result holds the title attributes, ``keys`` (expressions over the ratings columns) and
+    two weights: ``w_n``, votes counted once per catalogue row, and ``w_s``, their ratings
+    summed likewise.  Summing both over any grouping of those columns gives exact vote counts
+    and rating sums of the join.
+
+    When ``title_side`` is checked small, single votes meet a broadcast of it inside the scan
+    tasks, and the caller's aggregate reduces each task to its final groups before anything is
+    shuffled.  Otherwise votes are first reduced to one row per (title, keys), whose partial
+    aggregate also absorbs hot titles, and that smaller table takes a shuffle join.
+    """
+    keys = keys or []
+    attrs = [c for c in title_side.columns if c not in ("mid", "copies")]
+    if has_at_most(title_side, BROADCAST_MAX_ROWS):
+        per_vote = ratings.select("movieid", "rating", *keys)
+        key_cols = [c for c in per_vote.columns if c not in ("movieid", "rating")]
+        joined = per_vote.join(F.broadcast(title_side), F.col("movieid") == F.col("mid"))
+        return joined.select(
+            *attrs, *key_cols,
+            F.col("copies").cast("bigint").alias("w_n"),
+            (F.col("rating") * F.col("copies")).alias("w_s"),
+        )
+    per_title = ratings.groupBy("movieid", *keys).agg(
+        F.count(F.lit(1)).alias("_n"), F.sum("rating").alias("_s")
+    )
+    key_cols = [c for c in per_title.columns if c not in ("movieid", "_n", "_s")]
+    joined = per_title.join(title_side, F.col("movieid") == F.col("mid"))
+    return joined.select(
+        *attrs, *key_cols,
+        (F.col("_n") * F.col("copies")).alias("w_n"),
+        (F.col("_s") * F.col("copies")).alias("w_s"),
+    )
+
+
 def rating_histogram(ratings: DataFrame, movies: DataFrame, k: int | None = 20) -> DataFrame:
     """Votes per rating value, highest rating first; the first ``k`` rows (``None``: all)."""
-    per_title = ratings.groupBy("movieid", "rating").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_title.join(title_copies(movies), F.col("movieid") == F.col("mid"))
-    counted = joined.groupBy("rating").agg(F.sum(F.col("n") * F.col("copies")).alias("count"))
+    weighted = weighted_votes(ratings, title_copies(movies), [F.col("rating").alias("value")])
+    counted = weighted.groupBy(F.col("value").alias("rating")).agg(F.sum("w_n").alias("count"))
     return top_k(counted, [F.desc_nulls_last("rating")], k)
 
 
 def votes_by_genres(ratings: DataFrame, movies: DataFrame, k: int | None = 10) -> DataFrame:
     """Votes per whole genre string (not split), most first; the first ``k`` rows."""
-    per_title = ratings.groupBy("movieid").agg(F.count(F.lit(1)).alias("n"))
-    joined = per_title.join(titles(movies), F.col("movieid") == F.col("mid"))
-    counted = joined.groupBy("type").agg(F.sum(F.col("n") * F.col("copies")).alias("count"))
+    genres = titles(movies).select("mid", "type", "copies")
+    counted = weighted_votes(ratings, genres).groupBy("type").agg(F.sum("w_n").alias("count"))
     return top_k(counted, [F.desc("count"), F.asc_nulls_first("type")], k)
 
 
 def _genre_titles(movies: DataFrame, genre: str) -> DataFrame:
     # Literal, case-sensitive substring; a NULL genre list never matches.
-    return titles(movies).where(F.col("type").contains(genre))
+    return titles(movies).where(F.col("type").contains(genre)).select("mid", "type", "copies")
 
 
 def genre_by_year(
@@ -107,15 +142,10 @@ def genre_by_year(
 
     Latest year first, then best mean, then genre string; the first ``k`` rows.
     """
-    per_title = (
-        ratings.where(from_year(since))
-        .groupBy("movieid", vote_year().alias("year"))
-        .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-    )
-    joined = per_title.join(_genre_titles(movies, genre), F.col("movieid") == F.col("mid"))
-    summary = joined.groupBy("type", "year").agg(
-        F.sum(F.col("s") * F.col("copies")).alias("_s"),
-        F.sum(F.col("n") * F.col("copies")).alias("numberofratings"),
+    recent = ratings.where(from_year(since))
+    weighted = weighted_votes(recent, _genre_titles(movies, genre), [vote_year().alias("year")])
+    summary = weighted.groupBy("type", "year").agg(
+        F.sum("w_s").alias("_s"), F.sum("w_n").alias("numberofratings")
     )
     summary = summary.select(
         "type", "year", (F.col("_s") / F.col("numberofratings")).alias("avg_rating"), "numberofratings"
@@ -133,16 +163,8 @@ def genre_average(
 ) -> DataFrame:
     """One row: mean rating and vote count of ``genre`` titles over closed years
     [``since``, ``until``]; ``(NULL, 0)`` when no vote qualifies."""
-    per_title = (
-        ratings.where(years_between(since, until))
-        .groupBy("movieid")
-        .agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-    )
-    joined = per_title.join(_genre_titles(movies, genre), F.col("movieid") == F.col("mid"))
-    total = joined.agg(
-        F.sum(F.col("s") * F.col("copies")).alias("_s"),
-        F.sum(F.col("n") * F.col("copies")).alias("_n"),
-    )
+    weighted = weighted_votes(ratings.where(years_between(since, until)), _genre_titles(movies, genre))
+    total = weighted.agg(F.sum("w_s").alias("_s"), F.sum("w_n").alias("_n"))
     return total.select(
         F.try_divide(F.col("_s"), F.col("_n")).alias("avg_rating"),
         F.coalesce(F.col("_n"), F.lit(0)).cast("bigint").alias("numberofratings"),
@@ -153,16 +175,14 @@ def votes_by_single_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Votes and mean rating per single genre: a title's genre list is split on ``|`` and its
     votes count once for each genre it lists.  Titles with no genre list give no genre.
 
-    Votes are reduced to one row per title first; only the small per-title table is split.
+    Only the catalogue is split (one row per title and genre); votes are weighted onto it.
     """
-    per_title = ratings.groupBy("movieid").agg(F.sum("rating").alias("s"), F.count(F.lit(1)).alias("n"))
-    joined = per_title.join(titles(movies), F.col("movieid") == F.col("mid"))
-    genres = joined.select(
-        F.explode(F.split(F.col("type"), r"\|")).alias("genre"),
-        (F.col("s") * F.col("copies")).alias("s"),
-        (F.col("n") * F.col("copies")).alias("n"),
+    per_genre = titles(movies).select(
+        "mid", F.explode(F.split(F.col("type"), r"\|")).alias("genre"), "copies"
+    )
+    summary = weighted_votes(ratings, per_genre).groupBy("genre").agg(
+        F.sum("w_s").alias("_s"), F.sum("w_n").alias("votes")
     )
-    summary = genres.groupBy("genre").agg(F.sum("s").alias("_s"), F.sum("n").alias("votes"))
     return summary.select("genre", "votes", (F.col("_s") / F.col("votes")).alias("avg_rating")).orderBy(
         F.desc("votes"), F.asc("genre")
     )

@@ -130,3 +130,32 @@ def test_median_by_genres_within_rank_band(spark, request, which):
         lo = sum(v < row.median_rating for v in vals) + 1
         hi = sum(v <= row.median_rating for v in vals)
         assert lo - 0.01 * n <= target <= hi + 0.01 * n
+
+
+LARGE_CATALOGUE = [
+    (R.ratings_histogram, R.RATINGS_HISTOGRAM_SQL),
+    (R.ratings_by_genres, R.RATINGS_BY_GENRES_SQL),
+    (R.ratings_genre_by_year, R.RATINGS_GENRE_BY_YEAR_SQL),
+    (R.ratings_genre_average, R.RATINGS_GENRE_AVERAGE_SQL),
+    (R.ratings_by_single_genre, R.RATINGS_BY_SINGLE_GENRE_SQL),
+    (R.ratings_enriched, R.RATINGS_ENRICHED_SQL),
+    (R.ratings_orphan_votes, R.RATINGS_ORPHAN_VOTES_SQL),
+]
+
+
+@pytest.mark.parametrize("job,sql", LARGE_CATALOGUE, ids=[j.__name__ for j, _ in LARGE_CATALOGUE])
+def test_same_answers_when_catalogue_is_too_large_to_broadcast(spark, odd_dir, monkeypatch, job, sql):
+    import tallyframe.operators.joins as joins
+
+    monkeypatch.setattr(R, "BROADCAST_MAX_ROWS", 0)
+    monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        df = job(spark, odd_dir)
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString() or job in (
+            R.ratings_enriched, R.ratings_orphan_votes
+        )
+        assert_same(df, odd_dir, sql)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
