@@ -59,6 +59,7 @@ def join_dimension(
     max_rows: int = BROADCAST_MAX_ROWS,
     fact_keys: Sequence[str] | None = None,
     dim_keys: Sequence[str] | None = None,
+    bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it has at most ``max_rows`` rows.
 
@@ -67,8 +68,11 @@ def join_dimension(
     column-name joins they are ``on`` itself); without them a large dimension falls back to a
     plain shuffle join, left to adaptive execution's skew handling.  A streaming ``fact``
     cannot be counted ahead, so beyond the bound it also takes a plain shuffle join.
+
+    ``bound``, when given, is a table with at least as many rows as ``dim`` (for example the
+    table ``dim`` was reduced from) that is cheaper to count.
     """
-    if has_at_most(dim, max_rows):
+    if has_at_most(dim if bound is None else bound, max_rows):
         return fact.join(F.broadcast(dim), on, how)
     if isinstance(on, str):
         fact_keys = dim_keys = [on]

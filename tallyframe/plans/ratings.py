@@ -75,7 +75,12 @@ def votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
-def weighted_votes(ratings: DataFrame, title_side: DataFrame, keys: list[Column] | None = None) -> DataFrame:
+def weighted_votes(
+    ratings: DataFrame,
+    title_side: DataFrame,
+    keys: list[Column] | None = None,
+    catalogue: DataFrame | None = None,
+) -> DataFrame:
     """Votes joined to per-title attributes, as rows that can be summed in any grouping.
 
     ``title_side`` has ``mid``, any title attributes and ``copies`` (catalogue rows per title).
@@ -88,10 +93,13 @@ def weighted_votes(ratings: DataFrame, title_side: DataFrame, keys: list[Column]
     tasks, and the caller's aggregate reduces each task to its final groups before anything is
     shuffled.  Otherwise votes are first reduced to one row per (title, keys), whose partial
     aggregate also absorbs hot titles, and that smaller table takes a shuffle join.
+
+    ``catalogue``, when given, is a table with at least as many rows as ``title_side`` (the
+    catalogue it was reduced from); counting it needs no shuffle, so it is the cheaper proof.
     """
     keys = keys or []
     attrs = [c for c in title_side.columns if c not in ("mid", "copies")]
-    if has_at_most(title_side, BROADCAST_MAX_ROWS):
+    if has_at_most(title_side if catalogue is None else catalogue, BROADCAST_MAX_ROWS):
         per_vote = ratings.select("movieid", "rating", *keys)
         key_cols = [c for c in per_vote.columns if c not in ("movieid", "rating")]
         joined = per_vote.join(F.broadcast(title_side), F.col("movieid") == F.col("mid"))
@@ -114,7 +122,7 @@ def weighted_votes(ratings: DataFrame, title_side: DataFrame, keys: list[Column]
 
 def rating_histogram(ratings: DataFrame, movies: DataFrame, k: int | None = 20) -> DataFrame:
     """Votes per rating value, highest rating first; the first ``k`` rows (``None``: all)."""
-    weighted = weighted_votes(ratings, title_copies(movies), [F.col("rating").alias("value")])
+    weighted = weighted_votes(ratings, title_copies(movies), [F.col("rating").alias("value")], movies)
     counted = weighted.groupBy(F.col("value").alias("rating")).agg(F.sum("w_n").alias("count"))
     return top_k(counted, [F.desc_nulls_last("rating")], k)
 
@@ -122,7 +130,7 @@ def rating_histogram(ratings: DataFrame, movies: DataFrame, k: int | None = 20)
 def votes_by_genres(ratings: DataFrame, movies: DataFrame, k: int | None = 10) -> DataFrame:
     """Votes per whole genre string (not split), most first; the first ``k`` rows."""
     genres = titles(movies).select("mid", "type", "copies")
-    counted = weighted_votes(ratings, genres).groupBy("type").agg(F.sum("w_n").alias("count"))
+    counted = weighted_votes(ratings, genres, catalogue=movies).groupBy("type").agg(F.sum("w_n").alias("count"))
     return top_k(counted, [F.desc("count"), F.asc_nulls_first("type")], k)
 
 
@@ -143,7 +151,7 @@ def genre_by_year(
     Latest year first, then best mean, then genre string; the first ``k`` rows.
     """
     recent = ratings.where(from_year(since))
-    weighted = weighted_votes(recent, _genre_titles(movies, genre), [vote_year().alias("year")])
+    weighted = weighted_votes(recent, _genre_titles(movies, genre), [vote_year().alias("year")], movies)
     summary = weighted.groupBy("type", "year").agg(
         F.sum("w_s").alias("_s"), F.sum("w_n").alias("numberofratings")
     )
@@ -163,7 +171,9 @@ def genre_average(
 ) -> DataFrame:
     """One row: mean rating and vote count of ``genre`` titles over closed years
     [``since``, ``until``]; ``(NULL, 0)`` when no vote qualifies."""
-    weighted = weighted_votes(ratings.where(years_between(since, until)), _genre_titles(movies, genre))
+    weighted = weighted_votes(
+        ratings.where(years_between(since, until)), _genre_titles(movies, genre), catalogue=movies
+    )
     total = weighted.agg(F.sum("w_s").alias("_s"), F.sum("w_n").alias("_n"))
     return total.select(
         F.try_divide(F.col("_s"), F.col("_n")).alias("avg_rating"),
@@ -196,7 +206,7 @@ def orphan_votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     votes are then aggregated.
     """
     known = movies.select(F.col("mid").alias("movieid")).distinct()
-    lost = join_dimension(ratings.select("movieid", "userid"), known, "movieid", "left_anti")
+    lost = join_dimension(ratings.select("movieid", "userid"), known, "movieid", "left_anti", bound=movies)
     return lost.groupBy("movieid").agg(
         F.count(F.lit(1)).alias("votes"), F.countDistinct("userid").alias("users")
     )
