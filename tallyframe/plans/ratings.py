@@ -252,6 +252,18 @@ def votes_by_year(ratings: DataFrame) -> DataFrame:
     return summary.orderBy("year")
 
 
+def monthly_activity(ratings: DataFrame) -> DataFrame:
+    """Per UTC calendar month of voting: votes, distinct voters and mean rating, in month order.
+    No join, so votes for unknown titles count."""
+    month = F.date_trunc("month", epoch_seconds_to_utc("timestamp")).cast("date").alias("month")
+    summary = ratings.groupBy(month).agg(
+        F.count(F.lit(1)).alias("votes"),
+        F.countDistinct("userid").alias("users"),
+        F.avg("rating").alias("avg_rating"),
+    )
+    return summary.orderBy("month")
+
+
 def user_activity(ratings: DataFrame) -> DataFrame:
     """Per user: votes, distinct titles, mean rating, first and last vote time (UTC)."""
     summary = ratings.groupBy("userid").agg(
@@ -426,6 +438,10 @@ def ratings_votes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes_by_year(read_table(spark, tables_dir, "ratings"))
 
 
+def ratings_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return monthly_activity(read_table(spark, tables_dir, "ratings"))
+
+
 def ratings_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return user_activity(read_table(spark, tables_dir, "ratings"))
 
@@ -536,6 +552,10 @@ RATINGS_LATEST_VOTE_UPSERT_SQL = (
     "PARTITION BY userid, movieid ORDER BY timestamp DESC, rating DESC) AS place FROM ratings) AS r "
     "WHERE place = 1"
 )
+RATINGS_MONTHLY_ACTIVITY_SQL = (
+    "SELECT CAST(date_trunc('month', make_timestamp(timestamp * 1000000)) AS DATE) AS month, "
+    "count(*) AS votes, count(DISTINCT userid) AS users, avg(rating) AS avg_rating FROM ratings GROUP BY 1"
+)
 RATINGS_USER_ACTIVITY_SQL = (
     "SELECT userid, count(*) AS votes, count(DISTINCT movieid) AS titles, "
     "avg(rating) AS avg_rating, make_timestamp(min(timestamp) * 1000000) AS first_vote, "

@@ -76,6 +76,12 @@ def latest_per_device(iot: DataFrame) -> DataFrame:
     return pick_per_key(iot.select(*LATEST_COLUMNS), ["device_id"], latest_preference())
 
 
+def low_battery_devices(iot: DataFrame, at_most: int = 1) -> DataFrame:
+    """Devices whose most recent reading reports a battery level of at most ``at_most``, with
+    that reading (a reading without a battery level does not count as low)."""
+    return latest_per_device(iot).where(F.col("battery_level") <= at_most)
+
+
 def temp_quantiles_by_country(iot: DataFrame) -> DataFrame:
     """Per country: non-NULL temperature readings, approximate median and 95th percentile."""
     q = F.percentile_approx("temp", [0.5, 0.95], QUANTILE_ACCURACY)
@@ -173,6 +179,10 @@ def iot_resent_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame
     return drop_resent_readings(_iot(spark, tables_dir))
 
 
+def iot_low_battery_devices(spark: SparkSession, tables_dir: str, at_most: int = 1) -> DataFrame:
+    return low_battery_devices(_iot(spark, tables_dir), at_most)
+
+
 def iot_temp_quantiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     return temp_quantiles_by_country(_iot(spark, tables_dir))
 
@@ -214,6 +224,11 @@ IOT_LATEST_PER_DEVICE_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, _id) AS place "
     "FROM iot) AS r WHERE place = 1"
 )
+IOT_LOW_BATTERY_DEVICES_SQL = (
+    "SELECT device_id, _id, timestamp, cn, temp, battery_level, c02_level FROM ("
+    "SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, _id) AS place "
+    "FROM iot) AS r WHERE place = 1 AND battery_level <= 1"
+)
 IOT_SPLIT_BY_SIZE_SQL = (
     "SELECT _id, CAST(floor(coalesce(sum(size) OVER (ORDER BY _id ROWS BETWEEN UNBOUNDED "
     "PRECEDING AND 1 PRECEDING), 0) / 4194304) AS BIGINT) AS chunk FROM ("

@@ -23,6 +23,7 @@ EXACT = [
     (R.ratings_top_movies, R.RATINGS_TOP_MOVIES_SQL),
     (R.ratings_votes_by_year, R.RATINGS_VOTES_BY_YEAR_SQL),
     (R.ratings_user_activity, R.RATINGS_USER_ACTIVITY_SQL),
+    (R.ratings_monthly_activity, R.RATINGS_MONTHLY_ACTIVITY_SQL),
     (R.ratings_genre_votes_since, R.RATINGS_GENRE_VOTES_SINCE_SQL),
     (R.ratings_vote_times_text, R.RATINGS_VOTE_TIMES_TEXT_SQL),
     (R.ratings_votes_by_user_bucket, R.RATINGS_VOTES_BY_USER_BUCKET_SQL),
