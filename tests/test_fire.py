@@ -209,4 +209,5 @@ def test_sql_and_dataframe_forms_agree(spark, sf001, question):
     in_sql = fire.ask_in_sql(spark, calls, question)
     in_frames = SQL_PARITY[question](calls)
     assert spark_rows(in_sql) == spark_rows(in_frames)
-    assert [tuple(r) for r in in_sql.collect()] == [tuple(r) for r in in_frames.collect()] or question == "call_types"
+    if question != "call_types":
+        assert [tuple(r) for r in in_sql.collect()] == [tuple(r) for r in in_frames.collect()]
