@@ -17,6 +17,7 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from tallyframe.functions.dates import call_date_is_readable, parse_call_date, year_range
 from tallyframe.operators.ranking import measure_then_keys, top_per_group
@@ -42,8 +43,15 @@ QUANTILE_ACCURACY = 10_000
 # ---------------------------------------------------------------------------------------------
 
 
+def _dates_are_text(calls: DataFrame) -> bool:
+    return isinstance(calls.schema["CallDate"].dataType, T.StringType)
+
+
 def parsed_calls(raw: DataFrame) -> DataFrame:
-    """All rows, ``CallDate`` parsed to a date (NULL where it is not a strict MM/dd/yyyy day)."""
+    """All rows, ``CallDate`` parsed to a date (NULL where it is not a strict MM/dd/yyyy day).
+    A table whose ``CallDate`` is already a date is returned unchanged."""
+    if not _dates_are_text(raw):
+        return raw
     return raw.withColumn("CallDate", parse_call_date("CallDate"))
 
 
@@ -59,6 +67,9 @@ def calls_in_year(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     that year's candidates; it cannot change the answer because a strict date of that year
     always ends that way.
     """
+    if not _dates_are_text(raw):
+        # Already a date (an ingested table): the range is pushed to the scan as is.
+        return raw.where(year_range("CallDate", year))
     text_year = F.col("CallDate").endswith(f"/{year:04d}")
     return raw.where(text_year).withColumn("CallDate", parse_call_date("CallDate")).where(
         year_range("CallDate", year)

@@ -211,3 +211,14 @@ def test_sql_and_dataframe_forms_agree(spark, sf001, question):
     assert spark_rows(in_sql) == spark_rows(in_frames)
     if question != "call_types":
         assert [tuple(r) for r in in_sql.collect()] == [tuple(r) for r in in_frames.collect()]
+
+
+def test_parsing_leaves_real_dates_unchanged(spark, sf001):
+    parsed = fire.readable_calls(spark.read.parquet(f"{sf001}/fire_calls.parquet"))
+    again = fire.parsed_calls(parsed)
+    assert again is parsed
+    from tests.oracle import spark_rows
+
+    assert spark_rows(fire.calls_by_month(fire.calls_in_year(parsed))) == spark_rows(
+        fire.fire_calls_by_month(spark, sf001)
+    )
