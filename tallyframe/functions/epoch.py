@@ -2,7 +2,7 @@
 
 ``from_unixtime`` and ``timestamp_seconds`` followed by a cast both read the session zone, so
 the year of a vote could change with the caller's settings and the daylight-saving hour could
-repeat.  Adding a day-time interval to the ``timestamp_ntz`` epoch is pure arithmetic.
+repeat.  ``timestamp_add`` on the ``timestamp_ntz`` epoch is plain 64-bit arithmetic.
 """
 
 from __future__ import annotations
@@ -25,14 +25,12 @@ def _epoch() -> Column:
 
 def epoch_seconds_to_utc(c: str | Column) -> Column:
     """Epoch seconds (bigint) to a ``timestamp_ntz`` holding the UTC wall-clock time."""
-    secs = _col(c).cast("decimal(18,6)")
-    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+    return F.timestamp_add("SECOND", _col(c), _epoch())
 
 
 def epoch_millis_to_utc(c: str | Column) -> Column:
     """Epoch milliseconds (bigint) to a ``timestamp_ntz`` holding the UTC wall-clock time."""
-    secs = (_col(c).cast("decimal(20,0)") / F.lit(1000)).cast("decimal(18,6)")
-    return _epoch() + F.make_dt_interval(F.lit(0), F.lit(0), F.lit(0), secs)
+    return F.timestamp_add("MILLISECOND", _col(c), _epoch())
 
 
 def utc_hour_start_from_millis(c: str | Column) -> Column:
