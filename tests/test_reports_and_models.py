@@ -68,3 +68,17 @@ def test_recommendations_are_unseen_ranked_and_complete(spark):
         assert [r.rank for r in recs] == list(range(1, len(recs) + 1))
         scores = [r.predicted_rating for r in recs]
         assert scores == sorted(scores, reverse=True)
+
+
+def test_command_line_lists_and_runs_jobs(spark, sf0001, tmp_path, capsys):
+    from tallyframe.__main__ import available_jobs, main
+
+    jobs = available_jobs()
+    assert "fire_calls_by_month" in jobs and "ratings_genre_by_year" in jobs
+    assert all(not name.startswith("_") for name in jobs)
+    assert main(["--list"]) == 0
+    assert "fire_calls_by_month" in capsys.readouterr().out
+    out = str(tmp_path / "by_month")
+    assert main(["fire_calls_by_month", "--tables", sf0001, "--output", out]) == 0
+    written = spark.read.parquet(out)
+    assert written.columns == ["month", "fire_calls"] and written.count() > 0
