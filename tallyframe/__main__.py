@@ -6,7 +6,7 @@
 
 Every job-level function of the ``plans`` modules (first parameters ``spark, tables_dir``) can
 be run by name.  Without ``--output`` the first rows are shown; with it the whole result is
-written, replacing what was there.
+written to that path, which must not exist yet.
 """
 
 from __future__ import annotations
@@ -39,7 +39,7 @@ def main(argv: list[str] | None = None) -> int:
     parser = argparse.ArgumentParser(prog="tallyframe", description=__doc__.splitlines()[0])
     parser.add_argument("job", nargs="?", help="name of the job to run")
     parser.add_argument("--tables", help="folder holding <table>.parquet")
-    parser.add_argument("--output", help="write the whole result here instead of showing it")
+    parser.add_argument("--output", help="write the whole result to this new path instead of showing it")
     parser.add_argument("--format", default="parquet", choices=["parquet", "csv", "json"])
     parser.add_argument("--rows", type=int, default=20, help="rows to show without --output")
     parser.add_argument("--list", action="store_true", help="list the jobs and exit")
@@ -60,7 +60,7 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"tallyframe {args.job}").getOrCreate()
     result = jobs[args.job](spark, args.tables)
     if args.output:
-        writer = result.write.mode("overwrite")
+        writer = result.write.mode("errorifexists")
         if args.format == "csv":
             writer = writer.option("header", "true")
         writer.format(args.format).save(args.output)
