@@ -5,6 +5,7 @@ from tallyframe.functions.dates import (
     CALL_DATE_FORMAT,
     call_date_is_readable,
     parse_call_date,
+    parse_timestamp,
     year_range,
 )
 from tallyframe.functions.epoch import (
@@ -20,6 +21,7 @@ __all__ = [
     "epoch_millis_to_utc",
     "epoch_seconds_to_utc",
     "parse_call_date",
+    "parse_timestamp",
     "utc_epoch_seconds",
     "utc_hour_start_from_millis",
     "year_range",

@@ -14,6 +14,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 CALL_DATE_FORMAT = "MM/dd/yyyy"
+TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss"
 # Exact text shape of a call date: two digits, slash, two digits, slash, four digits.
 CALL_DATE_SHAPE = r"^[0-9]{2}/[0-9]{2}/[0-9]{4}$"
 
@@ -42,3 +43,14 @@ def year_range(date_col: str | Column, first_year: int, last_year: int | None =
     last = first_year if last_year is None else last_year
     d = _col(date_col)
     return (d >= F.lit(dt.date(first_year, 1, 1))) & (d < F.lit(dt.date(last + 1, 1, 1)))
+
+
+def parse_timestamp(c: str | Column, fmt: str = TIMESTAMP_FORMAT) -> Column:
+    """Text in ``fmt`` to a ``timestamp_ntz`` holding the same wall-clock time, NULL for text
+    that does not fit (never an error, even with ANSI mode on).
+
+    The text is read without a time zone, so a time in a daylight-saving gap of the session
+    zone is kept as written instead of being shifted.
+    """
+    text = _col(c)
+    return F.when(F.try_to_timestamp(text, F.lit(fmt)).isNotNull(), F.to_timestamp_ntz(text, F.lit(fmt)))

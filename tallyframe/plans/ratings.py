@@ -22,6 +22,7 @@ from collections.abc import Callable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.functions.dates import parse_timestamp
 from tallyframe.functions.epoch import epoch_seconds_to_utc, utc_epoch_seconds
 from tallyframe.operators.joins import BROADCAST_MAX_ROWS, has_at_most, join_dimension
 from tallyframe.operators.layout import partition_count, partition_profile
@@ -394,6 +395,13 @@ def vote_times_as_text(ratings: DataFrame, fmt: str = "yyyy-MM-dd HH:mm:ss") ->
     )
 
 
+def vote_times_parsed(ratings: DataFrame) -> DataFrame:
+    """Each vote with its time written as UTC text and parsed back: the round trip of epoch
+    seconds through text, which gives exactly the UTC wall-clock time."""
+    as_text = vote_times_as_text(ratings)
+    return as_text.select("userid", "movieid", "rating", parse_timestamp("time_text").alias("time"))
+
+
 def votes_by_user_bucket(ratings: DataFrame, n: int = 16) -> DataFrame:
     """Votes per bucket ``abs(userid) % n``: how evenly a modulo split of users spreads votes."""
     bucket = (F.abs(F.col("userid")) % F.lit(n)).cast("int").alias("bucket")
@@ -408,6 +416,10 @@ def ratings_vote_times_text(spark: SparkSession, tables_dir: str) -> DataFrame:
     return vote_times_as_text(read_table(spark, tables_dir, "ratings"))
 
 
+def ratings_vote_times_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return vote_times_parsed(read_table(spark, tables_dir, "ratings"))
+
+
 def ratings_votes_by_user_bucket(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
     return votes_by_user_bucket(read_table(spark, tables_dir, "ratings"), n)
 
@@ -517,6 +529,9 @@ RATINGS_VOTE_TIMES_TEXT_SQL = (
     "SELECT userid, movieid, rating, strftime(make_timestamp(timestamp * 1000000), '%Y-%m-%d %H:%M:%S') "
     "AS time_text FROM ratings"
 )
+RATINGS_VOTE_TIMES_PARSED_SQL = (
+    "SELECT userid, movieid, rating, make_timestamp(timestamp * 1000000) AS time FROM ratings"
+)
 RATINGS_VOTES_BY_USER_BUCKET_SQL = (
     "SELECT CAST(abs(userid) % 16 AS INT) AS bucket, count(*) AS votes FROM ratings GROUP BY 1"
 )

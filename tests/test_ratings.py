@@ -26,6 +26,7 @@ EXACT = [
     (R.ratings_monthly_activity, R.RATINGS_MONTHLY_ACTIVITY_SQL),
     (R.ratings_genre_votes_since, R.RATINGS_GENRE_VOTES_SINCE_SQL),
     (R.ratings_vote_times_text, R.RATINGS_VOTE_TIMES_TEXT_SQL),
+    (R.ratings_vote_times_parsed, R.RATINGS_VOTE_TIMES_PARSED_SQL),
     (R.ratings_votes_by_user_bucket, R.RATINGS_VOTES_BY_USER_BUCKET_SQL),
     (R.ratings_store_scan, R.RATINGS_SCAN_SQL),
     (R.ratings_store_range_scan, R.RATINGS_SCAN_SQL),
@@ -160,3 +161,19 @@ def test_same_answers_when_catalogue_is_too_large_to_broadcast(spark, odd_dir, m
         assert_same(df, odd_dir, sql)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_parse_timestamp_keeps_wall_clock_and_tolerates_junk(spark):
+    import datetime as dt
+
+    from tallyframe.functions import parse_timestamp
+
+    # Made-up text values: a daylight-saving gap time in Los Angeles, junk and an impossible day.
+    df = spark.createDataFrame([("2018-03-11 02:30:00",), ("junk",), ("2018-02-30 00:00:00",), (None,)], "t string")
+    old = spark.conf.get("spark.sql.session.timeZone")
+    try:
+        spark.conf.set("spark.sql.session.timeZone", "America/Los_Angeles")
+        got = [r.x for r in df.select(parse_timestamp("t").alias("x")).collect()]
+    finally:
+        spark.conf.set("spark.sql.session.timeZone", old)
+    assert got == [dt.datetime(2018, 3, 11, 2, 30), None, None, None]
