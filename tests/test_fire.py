@@ -222,3 +222,12 @@ def test_parsing_leaves_real_dates_unchanged(spark, sf001):
     assert spark_rows(fire.calls_by_month(fire.calls_in_year(parsed))) == spark_rows(
         fire.fire_calls_by_month(spark, sf001)
     )
+
+
+def test_empty_input_gives_empty_groups_and_zero_count(spark):
+    raw = _raw(spark, [(1, "A", "junk", "N", 1.0)])
+    calls = fire.calls_in_year(raw)
+    assert calls.count() == 0
+    assert fire.count_calls(calls).first()["count"] == 0
+    assert fire.calls_by_month(calls).count() == 0
+    assert fire.top_type_per_month(calls).count() == 0

@@ -177,3 +177,18 @@ def test_parse_timestamp_keeps_wall_clock_and_tolerates_junk(spark):
     finally:
         spark.conf.set("spark.sql.session.timeZone", old)
     assert got == [dt.datetime(2018, 3, 11, 2, 30), None, None, None]
+
+
+def test_tie_at_the_cut_keeps_the_smaller_key(spark):
+    rows = [(u, m, 3.0, _epoch(2015)) for m, n in [(1, 3), (2, 2), (3, 2)] for u in range(n)]
+    r, m = _frames(spark, rows, [(1, "A", "Drama"), (2, "B", "Comedy"), (3, "C", "Action")])
+    got = [tuple(x) for x in R.votes_by_genres(r, m, k=2).collect()]
+    assert got == [("Drama", 3), ("Action", 2)]
+
+
+def test_empty_inputs(spark):
+    r, m = _frames(spark, [], [])
+    assert R.rating_histogram(r, m).count() == 0
+    assert R.votes_by_genres(r, m).count() == 0
+    avg = R.genre_average(r, m).first()
+    assert (avg.avg_rating, avg.numberofratings) == (None, 0)
