@@ -244,6 +244,16 @@ def delay_quantiles_by_neighborhood(calls: DataFrame) -> DataFrame:
     )
 
 
+def delay_by_unit_type(readable: DataFrame) -> DataFrame:
+    """Per unit type and call year: responses, mean delay and approximate 90th-percentile delay
+    (over non-NULL delays), to compare how fast engines, medics and chiefs arrive."""
+    return readable.groupBy("UnitType", year_of().alias("year")).agg(
+        F.count(F.lit(1)).alias("responses"),
+        F.avg("Delay").alias("avg_delay"),
+        F.percentile_approx("Delay", 0.9, QUANTILE_ACCURACY).cast("double").alias("p90_delay"),
+    )
+
+
 def approx_distinct_calls_by_neighborhood(calls: DataFrame) -> DataFrame:
     """Estimated distinct call numbers per neighborhood (HyperLogLog++, mergeable sketches)."""
     return calls.groupBy("Neighborhood").agg(
@@ -496,6 +506,10 @@ def fire_approx_distinct_calls_by_neighborhood(
     return approx_distinct_calls_by_neighborhood(_year(spark, tables_dir, year))
 
 
+def fire_delay_by_unit_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return delay_by_unit_type(readable_calls(_raw(spark, tables_dir)))
+
+
 def fire_calls_dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
     return dedup_rows(_raw(spark, tables_dir))
 

@@ -231,3 +231,23 @@ def test_empty_input_gives_empty_groups_and_zero_count(spark):
     assert fire.count_calls(calls).first()["count"] == 0
     assert fire.calls_by_month(calls).count() == 0
     assert fire.top_type_per_month(calls).count() == 0
+
+
+def test_delay_by_unit_type(spark, sf001):
+    from tests.oracle import duck
+
+    got = fire.fire_delay_by_unit_type(spark, sf001).collect()
+    con = duck(sf001)
+    rows = con.execute(
+        "SELECT UnitType, CAST(year(CallDate) AS INT), count(*), avg(Delay), "
+        "list(CAST(Delay AS DOUBLE)) FILTER (WHERE Delay IS NOT NULL) "
+        f"FROM ({fire.READABLE_CALLS_SQL}) c GROUP BY 1, 2"
+    ).fetchall()
+    truth = {(t, y): (n, a, sorted(v or [])) for t, y, n, a, v in rows}
+    assert len(got) == len(truth)
+    for r in got:
+        n, avg, values = truth[(r.UnitType, r.year)]
+        assert r.responses == n
+        assert (r.avg_delay is None and avg is None) or abs(r.avg_delay - avg) < 1e-9 * max(1.0, abs(avg))
+        if values:
+            assert _rank_ok(values, 0.9, r.p90_delay)
