@@ -68,7 +68,10 @@ def calls_in_year(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
     always ends that way.
     """
     if not _dates_are_text(raw):
-        # Already a date (an ingested table): the range is pushed to the scan as is.
+        # Already a date (an ingested table): the range is pushed to the scan as is, and a
+        # folder written by ``write_by_year`` is pruned to that year's sub-folder.
+        if "year" in raw.columns:
+            raw = raw.where(F.col("year") == year)
         return raw.where(year_range("CallDate", year))
     text_year = F.col("CallDate").endswith(f"/{year:04d}")
     return raw.where(text_year).withColumn("CallDate", parse_call_date("CallDate")).where(
@@ -359,7 +362,7 @@ def write_by_year(raw: DataFrame, folder: str) -> DataFrame:
     """Write the calls with a readable date under ``folder``, one sub-folder per call year.
 
     Only the years present in ``raw`` are replaced.  Returns the folder as read back, with
-    ``year`` as an extra column.
+    ``year`` as an extra column; :func:`calls_in_year` on it reads only that year's sub-folder.
     """
     dated = readable_calls(raw).withColumn("year", year_of())
     write_partitions_replacing(dated, folder, "year")

@@ -251,3 +251,14 @@ def test_delay_by_unit_type(spark, sf001):
         assert (r.avg_delay is None and avg is None) or abs(r.avg_delay - avg) < 1e-9 * max(1.0, abs(avg))
         if values:
             assert _rank_ok(values, 0.9, r.p90_delay)
+
+
+def test_year_folder_is_pruned(spark, sf001, tmp_path):
+    from tests.oracle import spark_rows
+
+    raw = spark.read.parquet(f"{sf001}/fire_calls.parquet")
+    folder = fire.write_by_year(raw, str(tmp_path / "by_year"))
+    calls = fire.calls_in_year(folder)
+    plan = calls._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [isnotnull(year" in plan and "(year#" in plan
+    assert spark_rows(fire.calls_by_month(calls)) == spark_rows(fire.fire_calls_by_month(spark, sf001))
