@@ -44,6 +44,33 @@ def partition_profile(df: DataFrame) -> DataFrame:
     )
 
 
+# Partition profiles longer than this are reported as a summary instead of line by line.
+LISTED_PARTITIONS = 50
+
+
+def report_partition_profile(df: DataFrame, label: str, report) -> None:
+    """Report how ``df`` spreads over partitions: the total partition count, then one line per
+    non-empty partition when there are few, otherwise the row-count spread and the ten
+    largest partitions.  Only bounded results reach the driver."""
+    total = partition_count(df)
+    report(f"{label}: {total} partitions")
+    profile = partition_profile(df)
+    if total <= LISTED_PARTITIONS:
+        for row in profile.orderBy("partition_id").collect():
+            report(f"  partition {row.partition_id}: {row['count']} rows")
+        return
+    stats = profile.agg(
+        F.count(F.lit(1)).alias("non_empty"), F.min("count").alias("least"),
+        F.avg("count").alias("mean"), F.max("count").alias("most"),
+    ).first()
+    report(
+        f"  non-empty {stats.non_empty}, rows per partition: least {stats.least}, "
+        f"mean {stats.mean:.1f}, most {stats.most}"
+    )
+    for row in profile.orderBy(F.desc("count"), "partition_id").limit(10).collect():
+        report(f"  large partition {row.partition_id}: {row['count']} rows")
+
+
 def partition_count(df: DataFrame) -> int:
     """Number of partitions of ``df``, empty ones included.  Plans the scan; reads no rows."""
     return df.rdd.getNumPartitions()

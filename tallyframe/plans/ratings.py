@@ -25,7 +25,7 @@ from pyspark.sql import functions as F
 from tallyframe.functions.dates import parse_timestamp
 from tallyframe.functions.epoch import epoch_seconds_to_utc, utc_epoch_seconds
 from tallyframe.operators.joins import BROADCAST_MAX_ROWS, has_at_most, join_dimension
-from tallyframe.operators.layout import partition_count, partition_profile
+from tallyframe.operators.layout import partition_count, partition_profile, report_partition_profile
 from tallyframe.operators.merge import pick_per_key
 from tallyframe.operators.ranking import top_k
 from tallyframe.sources.store import FolderStore, Store
@@ -317,10 +317,8 @@ def median_by_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
 
 
 def report_partitions(label: str, df: DataFrame, report: Callable[[str], None] = print) -> None:
-    """Report how ``df`` is spread over partitions (one line per non-empty partition)."""
-    report(f"{label}: {partition_count(df)} partitions")
-    for row in partition_profile(df).orderBy("partition_id").collect():
-        report(f"  partition {row.partition_id}: {row['count']} rows")
+    """Report how ``df`` is spread over partitions."""
+    report_partition_profile(df, label, report)
 
 
 def write_rating_counts(

@@ -140,9 +140,7 @@ def store_hot_countries(
     Returns the means that were written.
     """
     documents = read_document_export(spark, export_path, **read_options)
-    report(f"partitions: {layout.partition_count(documents)}")
-    for row in layout.partition_profile(documents).orderBy("partition_id").collect():
-        report(f"  partition {row.partition_id}: {row['count']} documents")
+    layout.report_partition_profile(documents, "documents", report)
     means = hot_countries(documents, above, k=None)
     write_document_export(means, output_path)
     return means

@@ -177,3 +177,14 @@ def test_numbering_with_heavily_repeated_rows(spark, monkeypatch):
     in_order = sorted(rows, key=lambda r: (r[0] is not None, r[0] or 0, r[1], r[2] is not None, r[2] or ""))
     want = sorted(((*r, (i + 1) % 16) for i, r in enumerate(in_order)), key=str)
     assert sorted((tuple(r) for r in got.collect()), key=str) == want
+
+
+def test_partition_report_lists_few_and_summarises_many(spark):
+    from tallyframe.operators.layout import LISTED_PARTITIONS, report_partition_profile
+
+    few, many = [], []
+    report_partition_profile(spark.range(0, 30, numPartitions=3), "few", few.append)
+    report_partition_profile(spark.range(0, 1000, numPartitions=LISTED_PARTITIONS + 10), "many", many.append)
+    assert few[0] == "few: 3 partitions" and len(few) == 4
+    assert many[0] == f"many: {LISTED_PARTITIONS + 10} partitions"
+    assert "rows per partition" in many[1] and len(many) == 12
