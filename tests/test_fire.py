@@ -67,6 +67,7 @@ def test_iso_week_one_holds_new_years_eve(spark):
 
 
 def test_bad_dates_drop_without_error(spark):
+    # Deliberately unreadable dates, made up for the test.
     bad = ["junk", "02/30/2018", "1/5/2018", "", None, "2018-03-04", "01/05/20180", " 01/05/2018"]
     raw = _raw(spark, [(i, "A", d, "N", 1.0) for i, d in enumerate(bad)] + [(99, "A", "03/04/2018", "N", 1.0)])
     assert fire.calls_in_year(raw).count() == 1

@@ -32,6 +32,7 @@ def test_csv_round_trip_keeps_odd_text(spark, tmp_path):
 
 
 def test_declared_csv_turns_misfits_into_null(spark, tmp_path):
+    # A deliberately malformed line, made up for the test.
     path = tmp_path / "bad.csv"
     header = ",".join(f.name for f in fire_call_raw_schema().fields)
     row = ["x"] * 28
@@ -53,6 +54,7 @@ def test_range_predicates_cover_every_row_once(spark, lower, upper, n):
 
 
 def test_jdbc_store_hides_credentials():
+    # The address and credentials are made up for the test.
     store = JdbcStore("jdbc:postgresql://db:5432/app?ssl=true", {"user": "u", "password": "made-up-secret"})
     assert "made-up-secret" not in repr(store) and "ssl" not in repr(store)
 
