@@ -20,6 +20,8 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyframe.operators.lineage import cut_lineage
+
 DEFAULT_BUCKETS = 16
 BUCKET = "key_bucket"
 _ORIGIN = "_origin"
@@ -79,7 +81,7 @@ def merge_into(
         combined = incoming.unionByName(stored.withColumn(_ORIGIN, F.lit(1)), allowMissingColumns=True)
     order = F.struct(*preference, F.col(_ORIGIN)) if preference else F.struct(F.col(_ORIGIN))
     merged = pick_per_key(combined, [*keys, BUCKET], order).drop(_ORIGIN)
-    merged = merged.checkpoint(eager=True)
+    merged = cut_lineage(merged, required=True)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.operators.joins import join_dimension
+from tallyframe.operators.lineage import cut_lineage
 from tallyframe.operators.merge import merge_into, read_keyed_table
 from tallyframe.plans.ratings import title_copies
 from tallyframe.streaming.common import latest_snapshot, publish_snapshot, run_to_completion
@@ -44,7 +45,7 @@ def stream_rating_histogram(
     re-read it; each arriving vote counts ``copies`` times and votes for unknown titles drop.
     The state is one row per rating value; the full table is published after every batch.
     """
-    copies = title_copies(movies).checkpoint(eager=True)
+    copies = cut_lineage(title_copies(movies))
     votes = _votes_stream(spark, input_dir, files_per_batch)
     joined = join_dimension(votes, copies, F.col("movieid") == F.col("mid"))
     counts = joined.groupBy("rating").agg(F.sum("copies").alias("count"))

@@ -190,3 +190,13 @@ def test_partition_report_lists_few_and_summarises_many(spark):
     assert few[0] == "few: 3 partitions" and len(few) == 4
     assert many[0] == f"many: {LISTED_PARTITIONS + 10} partitions"
     assert "rows per partition" in many[1] and len(many) == 12
+
+
+def test_cut_lineage_reads_back_the_same_rows(spark):
+    from tallyframe.operators.lineage import checkpoint_dir, cut_lineage
+
+    df = spark.range(0, 100).selectExpr("id", "id % 7 AS k")
+    assert checkpoint_dir(spark)
+    cut = cut_lineage(df, required=True)
+    assert sorted(tuple(r) for r in cut.collect()) == sorted(tuple(r) for r in df.collect())
+    assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
