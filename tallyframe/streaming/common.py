@@ -32,6 +32,12 @@ def latest_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
     return snapshots.join(F.broadcast(newest), F.col(SNAPSHOT) == F.col("_newest")).drop(SNAPSHOT, "_newest")
 
 
+def limit_files(reader, files_per_batch: int | None):
+    """Cap the files taken per micro-batch when asked; by default each batch takes every file
+    that has arrived, which keeps batches few and large."""
+    return reader.option("maxFilesPerTrigger", str(files_per_batch)) if files_per_batch else reader
+
+
 def run_to_completion(writer: DataStreamWriter, checkpoint_dir: str, once: bool = True) -> None:
     """Start the query with its checkpoint and, with ``once``, process every file available now
     (in as many micro-batches as the source options allow) and stop."""

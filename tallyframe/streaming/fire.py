@@ -10,7 +10,7 @@ from tallyframe.operators.merge import merge_into, read_keyed_table
 from tallyframe.operators.schemas import fire_call_raw_schema
 from tallyframe.plans.fire import DEFAULT_YEAR, calls_in_year, month_of
 from tallyframe.sources.files import CSV_OPTIONS
-from tallyframe.streaming.common import latest_snapshot, publish_snapshot, run_to_completion
+from tallyframe.streaming.common import latest_snapshot, limit_files, publish_snapshot, run_to_completion
 
 
 def stream_calls_by_month(
@@ -19,7 +19,7 @@ def stream_calls_by_month(
     checkpoint_dir: str,
     output_path: str,
     year: int = DEFAULT_YEAR,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Responses per month of ``year`` over CSV export files arriving in ``input_dir``.
@@ -28,12 +28,8 @@ def stream_calls_by_month(
     per-month counts (at most twelve rows of state) are published after every batch.  Returns
     the newest published table once every available file is processed.
     """
-    stream = (
-        spark.readStream.options(**CSV_OPTIONS)
-        .option("maxFilesPerTrigger", str(files_per_batch))
-        .schema(fire_call_raw_schema())
-        .csv(input_dir)
-    )
+    reader = limit_files(spark.readStream.options(**CSV_OPTIONS), files_per_batch)
+    stream = reader.schema(fire_call_raw_schema()).csv(input_dir)
     counts = calls_in_year(stream, year).groupBy(month_of().alias("month")).agg(
         F.count(F.lit(1)).alias("fire_calls")
     )
@@ -48,12 +44,12 @@ def stream_upsert_by_row_id(
     schema: T.StructType,
     checkpoint_dir: str,
     target_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Merge fire-call rows arriving as Parquet files into a table keyed by ``RowID``: new
     responses are inserted, re-sent ones replace the stored row.  Returns the target table."""
-    stream = spark.readStream.option("maxFilesPerTrigger", str(files_per_batch)).schema(schema).parquet(input_dir)
+    stream = limit_files(spark.readStream, files_per_batch).schema(schema).parquet(input_dir)
 
     def merge(batch: DataFrame, batch_id: int) -> None:
         merge_into(batch, target_path, ["RowID"])

@@ -10,7 +10,7 @@ from tallyframe.operators.joins import join_dimension
 from tallyframe.operators.lineage import cut_lineage
 from tallyframe.operators.merge import merge_into, read_keyed_table
 from tallyframe.plans.ratings import title_copies
-from tallyframe.streaming.common import latest_snapshot, publish_snapshot, run_to_completion
+from tallyframe.streaming.common import latest_snapshot, limit_files, publish_snapshot, run_to_completion
 
 RATINGS_SCHEMA = T.StructType(
     [
@@ -22,12 +22,8 @@ RATINGS_SCHEMA = T.StructType(
 )
 
 
-def _votes_stream(spark: SparkSession, input_dir: str, files_per_batch: int) -> DataFrame:
-    return (
-        spark.readStream.option("maxFilesPerTrigger", str(files_per_batch))
-        .schema(RATINGS_SCHEMA)
-        .parquet(input_dir)
-    )
+def _votes_stream(spark: SparkSession, input_dir: str, files_per_batch: int | None) -> DataFrame:
+    return limit_files(spark.readStream, files_per_batch).schema(RATINGS_SCHEMA).parquet(input_dir)
 
 
 def stream_rating_histogram(
@@ -36,7 +32,7 @@ def stream_rating_histogram(
     movies: DataFrame,
     checkpoint_dir: str,
     output_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Votes per rating value while ratings arrive, joined to the fixed title catalogue.
@@ -64,7 +60,7 @@ def stream_latest_votes(
     input_dir: str,
     checkpoint_dir: str,
     target_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Keep each user's current vote per title in a table keyed by (userid, movieid): a

@@ -9,14 +9,14 @@ from pyspark.sql import types as T
 from tallyframe.functions.epoch import epoch_millis_to_utc
 from tallyframe.operators.merge import merge_into, read_keyed_table
 from tallyframe.plans.sensors import HOT_ABOVE, LATEST_COLUMNS
-from tallyframe.streaming.common import latest_snapshot, publish_snapshot, run_to_completion
+from tallyframe.streaming.common import latest_snapshot, limit_files, publish_snapshot, run_to_completion
 
 WINDOW = "10 minutes"
 LATENESS = "30 minutes"
 
 
-def _documents(spark: SparkSession, input_dir: str, schema: T.StructType, files_per_batch: int) -> DataFrame:
-    return spark.readStream.option("maxFilesPerTrigger", str(files_per_batch)).schema(schema).parquet(input_dir)
+def _documents(spark: SparkSession, input_dir: str, schema: T.StructType, files_per_batch: int | None) -> DataFrame:
+    return limit_files(spark.readStream, files_per_batch).schema(schema).parquet(input_dir)
 
 
 def stream_hot_countries(
@@ -26,7 +26,7 @@ def stream_hot_countries(
     checkpoint_dir: str,
     output_path: str,
     above: int = HOT_ABOVE,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Per country, the mean temperature and battery level of hot readings, kept up to date.
@@ -56,7 +56,7 @@ def stream_windowed_temperature(
     output_path: str,
     window: str = WINDOW,
     lateness: str = LATENESS,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Mean temperature and readings per country and event-time window.
@@ -92,7 +92,7 @@ def stream_latest_per_device(
     schema: T.StructType,
     checkpoint_dir: str,
     target_path: str,
-    files_per_batch: int = 1,
+    files_per_batch: int | None = None,
     once: bool = True,
 ) -> DataFrame:
     """Keep each device's most recent reading in a table keyed by ``device_id``.
