@@ -5,14 +5,15 @@ each vote twice and a vote for an unknown title is lost.  Vote times are epoch s
 UTC, whatever the session time zone.
 
 Scale.  Ratings are the largest table and their title ids are heavily skewed (one title holds
-about a tenth of all votes).  Every summary that does not need single votes therefore
-aggregates ratings by title *before* the join: the partial aggregate collapses each task's
-votes to one row per title (and rating or year), so the join sees at most one row per title
-per task and the hot title never reaches a single join task.  Counts are then multiplied by the
-number of catalogue rows per title, which keeps the join's multiplicity exactly.  Only the
-per-vote outputs (the enriched votes and the per-genre median) join single votes, through
-:func:`~tallyframe.operators.joins.join_dimension`, which broadcasts the catalogue only
-after checking its size.
+about a tenth of all votes).  Summaries by title attributes go through :func:`weighted_votes`:
+when the per-title side is checked small it is broadcast, single votes meet it inside the scan
+tasks, and each task reduces to its final groups before anything is shuffled; otherwise votes
+are first reduced to one row per title (the partial aggregate absorbs the hot title) and that
+table takes a shuffle join.  Counts are weighted by the number of catalogue rows per title,
+which keeps the join's multiplicity exact.  The per-vote outputs (the enriched votes, the
+per-genre median, the orphan votes) join through
+:func:`~tallyframe.operators.joins.join_dimension`, which broadcasts the catalogue only after
+checking its size and otherwise splits hot keys off the shuffle join.
 """
 
 from __future__ import annotations
