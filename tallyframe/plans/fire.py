@@ -74,9 +74,9 @@ def calls_in_year(raw: DataFrame, year: int = DEFAULT_YEAR) -> DataFrame:
             raw = raw.where(F.col("year") == year)
         return raw.where(year_range("CallDate", year))
     text_year = F.col("CallDate").endswith(f"/{year:04d}")
-    return raw.where(text_year).withColumn("CallDate", parse_call_date("CallDate")).where(
-        year_range("CallDate", year)
-    )
+    parsed = parse_call_date("CallDate")
+    columns = [parsed.alias(c) if c == "CallDate" else F.col(f"`{c}`") for c in raw.columns]
+    return raw.where(text_year & year_range(parsed, year)).select(*columns)
 
 
 def month_of(c: str = "CallDate"):
