@@ -48,7 +48,8 @@ def main(argv: list[str] | None = None) -> int:
     jobs = available_jobs()
     if args.list or not args.job:
         for name in sorted(jobs):
-            print(name)
+            doc = (inspect.getdoc(jobs[name]) or "").split("\n")[0]
+            print(f"{name:45s} {doc}")
         return 0
     if args.job not in jobs:
         parser.error(f"unknown job {args.job!r}; use --list")

@@ -420,112 +420,144 @@ def _raw(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def _year(spark: SparkSession, tables_dir: str, year: int) -> DataFrame:
+    """Responses of one calendar year, ``CallDate`` as a date, all other columns unchanged."""
     return calls_in_year(_raw(spark, tables_dir), year)
 
 
 def fire_calls_in_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Responses of one calendar year, ``CallDate`` as a date, all other columns unchanged."""
     return _year(spark, tables_dir, year)
 
 
 def fire_calls_count_in_year(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """One row: the number of responses (0 for none)."""
     return count_calls(_year(spark, tables_dir, year))
 
 
 def fire_call_types(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Distinct call types; NULL is one of them."""
     return call_types(_year(spark, tables_dir, year))
 
 
 def fire_calls_by_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Responses per month, busiest first."""
     return calls_by_month(_year(spark, tables_dir, year))
 
 
 def fire_calls_by_neighborhood(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Responses per neighborhood, busiest first."""
     return calls_by_neighborhood(_year(spark, tables_dir, year))
 
 
 def fire_delay_by_neighborhood(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Mean delay per neighborhood, slowest first; an all-NULL group has a NULL mean, last."""
     return delay_by_neighborhood(_year(spark, tables_dir, year))
 
 
 def fire_calls_by_week(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Responses per ISO week number, busiest first."""
     return calls_by_week(_year(spark, tables_dir, year))
 
 
 def fire_types_by_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Responses per month and call type; a NULL type counts its rows."""
     return types_by_month(_year(spark, tables_dir, year))
 
 
 def fire_types_by_month_non_null(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """As :func:`types_by_month` but counting non-NULL call types, as ``count(CallType)`` does in
+    SQL: the NULL-type group is kept and shows 0."""
     return types_by_month_non_null(_year(spark, tables_dir, year))
 
 
 def fire_delay_by_type(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Mean delay per call type, slowest first."""
     return delay_by_type(_year(spark, tables_dir, year))
 
 
 def fire_delay_by_year_type(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Mean delay per call type and call year; year, then delay, descending."""
     return delay_by_year_type(_year(spark, tables_dir, year))
 
 
 def fire_top_type_per_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """The most frequent call type(s) of each month; ties all kept."""
     return top_type_per_month(_year(spark, tables_dir, year))
 
 
 def fire_slowest_type_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each year, the call type(s) with the highest mean delay; ties all kept. A year whose
+    means are all NULL returns all its types."""
     return slowest_type_per_year(readable_calls(_raw(spark, tables_dir)))
 
 
 def fire_distinct_calls_by_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Per month, unit responses and distinct call numbers."""
     return distinct_calls_by_month(_year(spark, tables_dir, year))
 
 
 def fire_calls_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Responses per calendar year, year ascending."""
     return calls_by_year(readable_calls(_raw(spark, tables_dir)))
 
 
 def fire_busiest_week_per_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """For each year, the ISO week(s) with the most responses; ties all kept. Late-December days in
+    ISO week 1 stay in their calendar year and join its week 1."""
     return busiest_week_per_year(readable_calls(_raw(spark, tables_dir)))
 
 
 def fire_top_neighborhoods_per_type(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR, k: int = 3
 ) -> DataFrame:
+    """For each call type, the neighborhoods ranked ``k`` or better by responses, with their rank
+    as ``place``; ties at the boundary all kept."""
     return top_neighborhoods_per_type(_year(spark, tables_dir, year), k)
 
 
 def fire_delay_by_neighborhood_month(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Responses and mean delay per neighborhood and month."""
     return delay_by_neighborhood_month(_year(spark, tables_dir, year))
 
 
 def fire_delay_quantiles_by_neighborhood(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """Approximate median and 90th-percentile delay per neighborhood, over non-NULL delays."""
     return delay_quantiles_by_neighborhood(_year(spark, tables_dir, year))
 
 
 def fire_approx_distinct_calls_by_neighborhood(
     spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR
 ) -> DataFrame:
+    """Estimated distinct call numbers per neighborhood (HyperLogLog++, mergeable sketches)."""
     return approx_distinct_calls_by_neighborhood(_year(spark, tables_dir, year))
 
 
 def fire_delay_by_unit_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per unit type and call year: responses, mean delay and approximate 90th-percentile delay
+    (over non-NULL delays), to compare how fast engines, medics and chiefs arrive."""
     return delay_by_unit_type(readable_calls(_raw(spark, tables_dir)))
 
 
 def fire_calls_dedup_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each distinct row once; NULLs compare equal. The partial aggregate removes copies inside
+    every task before the shuffle, so a heavily repeated row never piles up."""
     return dedup_rows(_raw(spark, tables_dir))
 
 
 def fire_bad_call_dates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows whose ``CallDate`` is NULL or not a strict MM/dd/yyyy day, with the raw text."""
     return bad_call_dates(_raw(spark, tables_dir))
 
 
 def fire_calls_schema_bind(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All rows with ``CallDate`` parsed, bound to the 28-field record by column name."""
     return bind_fire_call_record(_raw(spark, tables_dir))
 
 
 def fire_calls_describe(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Register the calls as a temporary view and describe its columns."""
     return describe_calls(spark, _year(spark, tables_dir, year))
 
 
@@ -545,6 +577,7 @@ def fire_calls_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def fire_calls_report(spark: SparkSession, tables_dir: str, year: int = DEFAULT_YEAR) -> DataFrame:
+    """Read the export once, keep ``year``, cache it and answer the seven questions."""
     return report_answers(_raw(spark, tables_dir), year)
 
 

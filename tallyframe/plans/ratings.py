@@ -353,14 +353,17 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
 
 
 def ratings_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every vote with its title, genres and UTC time (one row per matching catalogue row)."""
     return votes(*_tables(spark, tables_dir))
 
 
 def ratings_histogram(spark: SparkSession, tables_dir: str, k: int | None = 20) -> DataFrame:
+    """Votes per rating value, highest rating first; the first ``k`` rows (``None``: all)."""
     return rating_histogram(*_tables(spark, tables_dir), k=k)
 
 
 def ratings_by_genres(spark: SparkSession, tables_dir: str, k: int | None = 10) -> DataFrame:
+    """Votes per whole genre string (not split), most first; the first ``k`` rows."""
     return votes_by_genres(*_tables(spark, tables_dir), k=k)
 
 
@@ -368,6 +371,7 @@ def ratings_genre_by_year(
     spark: SparkSession, tables_dir: str, genre: str = DEFAULT_GENRE, since: int = DEFAULT_SINCE,
     k: int | None = 10,
 ) -> DataFrame:
+    """Mean rating and votes per genre string containing ``genre`` and vote year from ``since``."""
     return genre_by_year(*_tables(spark, tables_dir), genre=genre, since=since, k=k)
 
 
@@ -375,6 +379,8 @@ def ratings_genre_average(
     spark: SparkSession, tables_dir: str, genre: str = DEFAULT_GENRE, since: int = DEFAULT_SINCE,
     until: int = DEFAULT_UNTIL,
 ) -> DataFrame:
+    """One row: mean rating and vote count of ``genre`` titles over closed years [``since``,
+    ``until``]; ``(NULL, 0)`` when no vote qualifies."""
     return genre_average(*_tables(spark, tables_dir), genre=genre, since=since, until=until)
 
 
@@ -408,60 +414,80 @@ def votes_by_user_bucket(ratings: DataFrame, n: int = 16) -> DataFrame:
 
 
 def ratings_genre_votes_since(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Single votes from ``since`` on for titles whose genre list contains ``genre``: a test on the
+    votes (time, pushed to the scan) and one on the catalogue (genre), joined."""
     return genre_votes_since(*_tables(spark, tables_dir))
 
 
 def ratings_vote_times_text(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vote with its time written as UTC text."""
     return vote_times_as_text(read_table(spark, tables_dir, "ratings"))
 
 
 def ratings_vote_times_parsed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Each vote with its time written as UTC text and parsed back: the round trip of epoch seconds
+    through text, which gives exactly the UTC wall-clock time."""
     return vote_times_parsed(read_table(spark, tables_dir, "ratings"))
 
 
 def ratings_votes_by_user_bucket(spark: SparkSession, tables_dir: str, n: int = 16) -> DataFrame:
+    """Votes per bucket ``abs(userid) % n``: how evenly a modulo split of users spreads votes."""
     return votes_by_user_bucket(read_table(spark, tables_dir, "ratings"), n)
 
 
 def ratings_by_single_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes and mean rating per single genre: a title's genre list is split on ``|`` and its votes
+    count once for each genre it lists. Titles with no genre list give no genre."""
     return votes_by_single_genre(*_tables(spark, tables_dir))
 
 
 def ratings_orphan_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per title id absent from the catalogue: its votes and distinct voters."""
     return orphan_votes(*_tables(spark, tables_dir))
 
 
 def movies_duplicate_ids(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Title ids listed more than once, with their number of rows."""
     return duplicate_ids(read_table(spark, tables_dir, "movies"))
 
 
 def ratings_per_movie(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Votes and mean rating per catalogue row (``movieid, movie, type``); titles without votes
+    give no row. A title listed twice shows doubled votes and the same mean."""
     return ratings_by_title(*_tables(spark, tables_dir))
 
 
 def ratings_top_movies(
     spark: SparkSession, tables_dir: str, min_votes: int = 100, k: int | None = 10
 ) -> DataFrame:
+    """The best-rated titles with at least ``min_votes`` votes; the first ``k``."""
     return top_titles(*_tables(spark, tables_dir), min_votes=min_votes, k=k)
 
 
 def ratings_votes_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC vote year: votes, distinct voters, mean rating; year ascending. No join, so votes
+    for unknown titles count."""
     return votes_by_year(read_table(spark, tables_dir, "ratings"))
 
 
 def ratings_monthly_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC calendar month of voting: votes, distinct voters and mean rating, in month order. No
+    join, so votes for unknown titles count."""
     return monthly_activity(read_table(spark, tables_dir, "ratings"))
 
 
 def ratings_user_activity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user: votes, distinct titles, mean rating, first and last vote time (UTC)."""
     return user_activity(read_table(spark, tables_dir, "ratings"))
 
 
 def ratings_approx_distinct_users_by_year(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct voters per UTC vote year (HyperLogLog++)."""
     return approx_distinct_users_by_year(read_table(spark, tables_dir, "ratings"))
 
 
 def ratings_median_by_genres(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per whole genre string: exact vote count and approximate median rating."""
     return median_by_genres(*_tables(spark, tables_dir))
 
 

@@ -78,14 +78,18 @@ def preview_store_table(
 
 
 def realestate_preview(spark: SparkSession, tables_dir: str, k: int = 5) -> DataFrame:
+    """Load the sales table from a store, report its schema, return the first ``k`` by number."""
     return preview_store_table(spark, FolderStore(tables_dir, ".parquet"), "realestate", k)
 
 
 def realestate_price_by_stores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per count of nearby stores: sales, mean, lowest and highest price per unit area."""
     return price_by_stores(read_table(spark, tables_dir, "realestate"))
 
 
 def realestate_price_regression(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fit on sales whose number is not divisible by 5, predict the others: ``No, price,
+    prediction``. ``No`` is never a feature; held-out labels are never seen."""
     return predict_held_out(read_table(spark, tables_dir, "realestate"))
 
 

@@ -166,34 +166,43 @@ def iot_readings_by_country_name(spark: SparkSession, tables_dir: str) -> DataFr
 
 
 def iot_hot_countries(spark: SparkSession, tables_dir: str, above: int = HOT_ABOVE, k: int | None = 20) -> DataFrame:
+    """Per country, mean temperature and battery level of readings hotter than ``above``."""
     return hot_countries(_iot(spark, tables_dir), above, k)
 
 
 def iot_hourly_country_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Readings, mean and highest temperature per country and UTC hour of reading time."""
     return hourly_country_stats(_iot(spark, tables_dir))
 
 
 def iot_resent_readings_dedup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One document per (device, reading time): the one with the smallest ``_id``."""
     return drop_resent_readings(_iot(spark, tables_dir))
 
 
 def iot_low_battery_devices(spark: SparkSession, tables_dir: str, at_most: int = 1) -> DataFrame:
+    """Devices whose most recent reading reports a battery level of at most ``at_most``, with that
+    reading (a reading without a battery level does not count as low)."""
     return low_battery_devices(_iot(spark, tables_dir), at_most)
 
 
 def iot_temp_quantiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per country: non-NULL temperature readings, approximate median and 95th percentile."""
     return temp_quantiles_by_country(_iot(spark, tables_dir))
 
 
 def iot_partition_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Rows per non-empty partition; reports the total partition count, empty ones included."""
     return profile_partitions(_iot(spark, tables_dir))
 
 
 def iot_split_by_size(spark: SparkSession, tables_dir: str, target_bytes: int = DEFAULT_CHUNK_BYTES) -> DataFrame:
+    """``_id, chunk``: contiguous ``_id`` ranges of about ``target_bytes`` each."""
     return split_collection_by_size(_iot(spark, tables_dir), target_bytes)
 
 
 def iot_split_by_sample(spark: SparkSession, tables_dir: str, n: int = DEFAULT_SAMPLE_CHUNKS) -> DataFrame:
+    """``_id, chunk``: ``n`` balanced ``_id`` ranges with sampled boundaries."""
     return split_collection_by_sample(_iot(spark, tables_dir), n)
 
 
