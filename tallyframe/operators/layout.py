@@ -12,7 +12,9 @@ that:
 4. A window partitioned by range index numbers rows inside each range; adding the offset gives
    the global value.
 
-The result does not depend on how the input is laid out or split.
+The result does not depend on how the input is laid out or split.  The number of ranges follows
+``spark.sql.shuffle.partitions`` up to ``MAX_RANGES``, so each window task sees about
+1/``MAX_RANGES`` of the rows at most (ten million rows per task for a ten-billion-row table).
 """
 
 from __future__ import annotations
