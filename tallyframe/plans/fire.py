@@ -15,7 +15,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -247,6 +247,14 @@ def delay_quantiles_by_neighborhood(calls: DataFrame) -> DataFrame:
     )
 
 
+def city_spellings(raw: DataFrame) -> DataFrame:
+    """Per zip code, each spelling of ``City`` as entered (``Bay City``, ``BAY CITY``, ``BC``,
+    NULL) with its rows and the number of spellings of that zip code: input for a cleaning map."""
+    counted = raw.groupBy("Zipcode", "City").agg(F.count(F.lit(1)).alias("rows"))
+    spellings = F.count(F.lit(1)).over(Window.partitionBy("Zipcode"))
+    return counted.withColumn("spellings", spellings)
+
+
 def delay_by_unit_type(readable: DataFrame) -> DataFrame:
     """Per unit type and call year: responses, mean delay and approximate 90th-percentile delay
     (over non-NULL delays), to compare how fast engines, medics and chiefs arrive."""
@@ -534,6 +542,11 @@ def fire_approx_distinct_calls_by_neighborhood(
     return approx_distinct_calls_by_neighborhood(_year(spark, tables_dir, year))
 
 
+def fire_city_spellings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per zip code, each spelling of ``City`` with its rows and the zip code's spelling count."""
+    return city_spellings(_raw(spark, tables_dir))
+
+
 def fire_delay_by_unit_type(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per unit type and call year: responses, mean delay and approximate 90th-percentile delay
     (over non-NULL delays), to compare how fast engines, medics and chiefs arrive."""
@@ -663,6 +676,10 @@ FIRE_DELAY_BY_NEIGHBORHOOD_MONTH_SQL = (
     f"avg(Delay) AS avg_delay FROM ({CALLS_IN_2018_SQL}) AS c GROUP BY 1, 2"
 )
 FIRE_CALLS_DEDUP_ROWS_SQL = "SELECT DISTINCT * FROM fire_calls"
+FIRE_CITY_SPELLINGS_SQL = (
+    "SELECT Zipcode, City, count(*) AS rows, count(*) OVER (PARTITION BY Zipcode) AS spellings "
+    "FROM fire_calls GROUP BY Zipcode, City"
+)
 FIRE_CALL_ESSENTIALS_SQL = "SELECT CallType, CallDate, Neighborhood, Delay FROM fire_calls"
 FIRE_BAD_CALL_DATES_SQL = (
     f"SELECT RowID, CallNumber, CallDate FROM fire_calls WHERE ({CALL_DATE_SQL}) IS NULL"

@@ -33,6 +33,7 @@ EXACT = [
     (fire.fire_bad_call_dates, fire.FIRE_BAD_CALL_DATES_SQL),
     (fire.fire_calls_schema_bind, fire.FIRE_CALLS_SCHEMA_BIND_SQL),
     (fire.fire_call_essentials, fire.FIRE_CALL_ESSENTIALS_SQL),
+    (fire.fire_city_spellings, fire.FIRE_CITY_SPELLINGS_SQL),
     (fire.fire_calls_parsed, fire.PARSED_CALLS_SQL),
     (fire.fire_calls_by_month_sql, fire.FIRE_CALLS_BY_MONTH_SQL),
 ]
