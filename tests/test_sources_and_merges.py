@@ -200,3 +200,21 @@ def test_cut_lineage_reads_back_the_same_rows(spark):
     cut = cut_lineage(df, required=True)
     assert sorted(tuple(r) for r in cut.collect()) == sorted(tuple(r) for r in df.collect())
     assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
+
+
+def test_replayed_file_leaves_upserted_table_unchanged(spark, tmp_path):
+    from tallyframe.streaming.fire import stream_upsert_by_row_id
+
+    schema = "RowID string, CallType string, Delay float"
+    arriving, out = str(tmp_path / "in"), str(tmp_path / "out")
+    first = [("1-A", "Fire", 1.5), ("2-B", None, None), ("2-B", None, None)]
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(arriving)
+    spark.createDataFrame([("3-C", "Medical", 2.0)], schema).coalesce(1).write.mode("append").parquet(arriving)
+    struct = spark.createDataFrame([], schema).schema
+    before = stream_upsert_by_row_id(spark, arriving, struct, f"{out}/ck", f"{out}/table")
+    want = sorted(map(str, [tuple(r) for r in before.collect()]))
+    assert len(want) == 3
+    # The first file arrives again under a new name, as a replay after a stop would.
+    spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(arriving)
+    after = stream_upsert_by_row_id(spark, arriving, struct, f"{out}/ck", f"{out}/table")
+    assert sorted(map(str, [tuple(r) for r in after.collect()])) == want
