@@ -83,13 +83,6 @@ def default_ranges(spark: SparkSession) -> int:
     return max(1, min(MAX_RANGES, shuffle))
 
 
-def _sort_key(value):
-    """Python order matching Spark's ascending order with NULL first, also inside tuples."""
-    if isinstance(value, tuple):
-        return tuple(_sort_key(v) for v in value)
-    return (value is not None, value if value is not None else 0)
-
-
 def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
     """Up to ``ranges - 1`` increasing key values that cut the key into balanced ranges.
 
@@ -103,14 +96,17 @@ def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
     if total == 0:
         return []
     fraction = min(1.0, max(ranges * SAMPLE_PER_RANGE, MIN_SAMPLE) / total)
-    sample = sorted(
-        (tuple(v) if isinstance(v, Row) else v for v in (r[0] for r in keys.sample(False, fraction, SAMPLE_SEED).collect())),
-        key=_sort_key,
-    )
+    # Spark sorts the bounded sample, so the boundaries follow Spark's own ordering of the key.
+    picked = keys.sample(False, fraction, SAMPLE_SEED).orderBy(F.asc_nulls_first(key)).collect()
+    sample = [tuple(r[0]) if isinstance(r[0], Row) else r[0] for r in picked]
     if not sample:
         return []
-    picks = [sample[(i * len(sample)) // ranges] for i in range(1, ranges)]
-    return sorted(set(picks), key=_sort_key)
+    bounds: list = []
+    for i in range(1, ranges):
+        value = sample[(i * len(sample)) // ranges]
+        if not bounds or value != bounds[-1]:
+            bounds.append(value)
+    return bounds
 
 
 def _literal(value) -> Column:
