@@ -200,6 +200,31 @@ def votes_by_single_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per user and single genre: the user's votes for titles listing the genre, the mean rating
+    they give it, and ``share``, those votes over all of the user's votes for catalogue titles
+    (a title with several genres counts toward each, so shares can sum past 1).
+
+    Both sides are reduced per user first (per user and genre, and per user), so even a user
+    with a large share of all votes meets the join as one row per genre.
+    """
+    per_genre = titles(movies).select(
+        "mid", F.explode(F.split(F.col("type"), r"\|")).alias("genre"), "copies"
+    )
+    by_genre = weighted_votes(ratings, per_genre, [F.col("userid")]).groupBy("userid", "genre").agg(
+        F.sum("w_n").alias("votes"), F.sum("w_s").alias("_s")
+    )
+    totals = weighted_votes(ratings, title_copies(movies), [F.col("userid")], movies).groupBy("userid").agg(
+        F.sum("w_n").alias("_total")
+    )
+    joined = by_genre.join(totals, "userid")
+    return joined.select(
+        "userid", "genre", "votes",
+        (F.col("_s") / F.col("votes")).alias("avg_rating"),
+        (F.col("votes") / F.col("_total")).alias("share"),
+    )
+
+
 def orphan_votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per title id absent from the catalogue: its votes and distinct voters.
 
@@ -441,6 +466,11 @@ def ratings_by_single_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes_by_single_genre(*_tables(spark, tables_dir))
 
 
+def ratings_user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per user and single genre: votes, mean rating and share of the user's votes."""
+    return user_genre_affinity(*_tables(spark, tables_dir))
+
+
 def ratings_orphan_votes(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per title id absent from the catalogue: its votes and distinct voters."""
     return orphan_votes(*_tables(spark, tables_dir))
@@ -564,6 +594,13 @@ RATINGS_BY_SINGLE_GENRE_SQL = (
     f"SELECT g AS genre, count(*) AS votes, avg(rating) AS avg_rating FROM ({VOTES_SQL}) AS v, "
     "unnest(string_split(type, '|')) AS u(g) GROUP BY 1"
 )
+RATINGS_USER_GENRE_AFFINITY_SQL = (
+    f"WITH v AS ({VOTES_SQL}), "
+    "g AS (SELECT userid, u.g AS genre, count(*) AS votes, avg(rating) AS avg_rating "
+    "FROM v, unnest(string_split(type, '|')) AS u(g) GROUP BY 1, 2), "
+    "t AS (SELECT userid, count(*) AS total FROM v GROUP BY 1) "
+    "SELECT g.userid, genre, votes, avg_rating, votes / total AS share FROM g JOIN t ON g.userid = t.userid"
+)
 RATINGS_ORPHAN_VOTES_SQL = (
     "SELECT movieid, count(*) AS votes, count(DISTINCT userid) AS users FROM ratings "
     "WHERE movieid NOT IN (SELECT mid FROM movies) GROUP BY 1"
