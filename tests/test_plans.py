@@ -71,3 +71,9 @@ def test_global_numbering_windows_are_partitioned(spark, sf001):
 def test_top_per_group_limits_before_the_window(spark, sf001):
     plan = _plan(fire.fire_top_neighborhoods_per_type(spark, sf001))
     assert "WindowGroupLimit" in plan
+
+
+def test_sensor_means_read_only_three_columns(spark, sf001):
+    plan = _plan(sensors.iot_hot_countries(spark, sf001))
+    assert "ReadSchema: struct<cn:string,temp:int,battery_level:int>" in plan
+    assert "PushedFilters: [IsNotNull(temp), GreaterThan(temp,25)]" in plan
