@@ -174,6 +174,34 @@ def ordered_running_sum(
     return numbered.drop("_range", "_value", "_offset")
 
 
+def previous_in_order(df: DataFrame, order: Sequence[str], carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
+    """Add, for each row, the ``carry`` columns of the row just before it in ``order`` (NULL for
+    the first row), without a window over the whole table or over one hot group.
+
+    ``order`` must make rows unique.  Rows are cut into sampled ranges of the order; inside a
+    range the previous row comes from a window partitioned by range, and the first row of a
+    range takes the last row of the nearest non-empty range before it, looked up in a table of
+    at most ``MAX_RANGES`` rows that is broadcast back.
+    """
+    spark = df.sparkSession
+    key = F.struct(*[F.col(c) for c in order])
+    keyed = df.withColumn("_order", key)
+    bounds = range_boundaries(keyed, "_order", default_ranges(spark))
+    ranged = keyed.withColumn("_range", range_index("_order", bounds, keyed.schema["_order"].dataType))
+    within = Window.partitionBy("_range").orderBy("_order")
+    carried = F.struct(*[F.col(c) for c in carry])
+    with_prev = ranged.withColumn("_prev", F.lag(carried).over(within))
+    lasts = ranged.groupBy("_range").agg(F.max_by(carried, F.col("_order")).alias("_last"))
+    shifted = lasts.select(
+        "_range", F.lag("_last").over(Window.orderBy("_range")).alias("_from_before")
+    )
+    joined = with_prev.join(F.broadcast(shifted), "_range", "left")
+    prev = F.coalesce(F.col("_prev"), F.col("_from_before"))
+    return joined.select(
+        *df.columns, *[prev[c].alias(f"{prefix}{c}") for c in carry]
+    )
+
+
 def row_number_buckets(
     df: DataFrame, key: str, n: int, out: str = "bucket", unique_key: bool = True
 ) -> DataFrame:

@@ -82,6 +82,23 @@ def low_battery_devices(iot: DataFrame, at_most: int = 1) -> DataFrame:
     return latest_per_device(iot).where(F.col("battery_level") <= at_most)
 
 
+GAP_MILLIS = 3_600_000
+
+
+def reading_gaps(iot: DataFrame, longer_than_ms: int = GAP_MILLIS) -> DataFrame:
+    """Per device, the gaps longer than ``longer_than_ms`` between consecutive readings (in
+    reading-time order, ties by ``_id``): ``device_id, _id, timestamp, previous_timestamp,
+    gap_ms``.  Found without gathering a device's readings in one task, so a device that sends
+    far more than others is still spread out."""
+    readings = iot.select("device_id", "_id", "timestamp")
+    paired = layout.previous_in_order(readings, ["device_id", "timestamp", "_id"], ["device_id", "timestamp"])
+    same_device = F.col("prev_device_id") == F.col("device_id")
+    gap = F.col("timestamp") - F.col("prev_timestamp")
+    return paired.where(same_device & (gap > longer_than_ms)).select(
+        "device_id", "_id", "timestamp", F.col("prev_timestamp").alias("previous_timestamp"), gap.alias("gap_ms")
+    )
+
+
 def temp_quantiles_by_country(iot: DataFrame) -> DataFrame:
     """Per country: non-NULL temperature readings, approximate median and 95th percentile."""
     q = F.percentile_approx("temp", [0.5, 0.95], QUANTILE_ACCURACY)
@@ -186,6 +203,11 @@ def iot_low_battery_devices(spark: SparkSession, tables_dir: str, at_most: int =
     return low_battery_devices(_iot(spark, tables_dir), at_most)
 
 
+def iot_reading_gaps(spark: SparkSession, tables_dir: str, longer_than_ms: int = GAP_MILLIS) -> DataFrame:
+    """Per device, the gaps of more than an hour between consecutive readings."""
+    return reading_gaps(_iot(spark, tables_dir), longer_than_ms)
+
+
 def iot_temp_quantiles_by_country(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per country: non-NULL temperature readings, approximate median and 95th percentile."""
     return temp_quantiles_by_country(_iot(spark, tables_dir))
@@ -236,6 +258,12 @@ IOT_LOW_BATTERY_DEVICES_SQL = (
     "SELECT *, row_number() OVER (PARTITION BY device_id ORDER BY timestamp DESC, _id) AS place "
     "FROM iot) AS r WHERE place = 1 AND battery_level <= 1"
 )
+IOT_READING_GAPS_SQL = (
+    "SELECT device_id, _id, timestamp, previous_timestamp, timestamp - previous_timestamp AS gap_ms "
+    "FROM (SELECT device_id, _id, timestamp, lag(timestamp) OVER (PARTITION BY device_id "
+    "ORDER BY timestamp, _id) AS previous_timestamp FROM iot) AS r "
+    "WHERE timestamp - previous_timestamp > 3600000"
+)
 IOT_SPLIT_BY_SIZE_SQL = (
     "SELECT _id, CAST(floor(coalesce(sum(size) OVER (ORDER BY _id ROWS BETWEEN UNBOUNDED "
     "PRECEDING AND 1 PRECEDING), 0) / 4194304) AS BIGINT) AS chunk FROM ("

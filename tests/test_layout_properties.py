@@ -75,3 +75,22 @@ def test_hot_keys_are_few_and_really_hot(spark, counts, share):
     total = len(rows)
     assert len(got) <= share
     assert got == {k for k, n in enumerate(counts) if n * share > total}
+
+
+@SETTINGS
+@given(
+    rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 10_000)), min_size=0, max_size=150, unique=True),
+    ranges=st.integers(min_value=1, max_value=12),
+)
+def test_previous_in_order_matches_brute_force(spark, rows, ranges):
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", str(ranges))
+    try:
+        # Group 0 gets most rows, so one group spans several ranges.
+        df = spark.createDataFrame(rows, "g bigint, t bigint").repartition(3)
+        got = {(r.g, r.t): (r.prev_g, r.prev_t) for r in layout.previous_in_order(df, ["g", "t"], ["g", "t"]).collect()}
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    ordered = sorted(rows)
+    want = {row: (ordered[i - 1] if i else (None, None)) for i, row in enumerate(ordered)}
+    assert got == want

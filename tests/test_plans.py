@@ -77,3 +77,9 @@ def test_sensor_means_read_only_three_columns(spark, sf001):
     plan = _plan(sensors.iot_hot_countries(spark, sf001))
     assert "ReadSchema: struct<cn:string,temp:int,battery_level:int>" in plan
     assert "PushedFilters: [IsNotNull(temp), GreaterThan(temp,25)]" in plan
+
+
+def test_reading_gaps_never_window_over_a_device(spark, sf001):
+    plan = _plan(sensors.iot_reading_gaps(spark, sf001))
+    windows = [line for line in plan.splitlines() if "Window [" in line]
+    assert windows and not any("], [device_id#" in w for w in windows)

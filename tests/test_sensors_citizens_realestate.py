@@ -19,6 +19,7 @@ EXACT = [
     (S.iot_split_by_size, S.IOT_SPLIT_BY_SIZE_SQL),
     (S.iot_hot_readings, S.IOT_HOT_READINGS_SQL),
     (S.iot_low_battery_devices, S.IOT_LOW_BATTERY_DEVICES_SQL),
+    (S.iot_reading_gaps, S.IOT_READING_GAPS_SQL),
     (S.iot_readings_by_country_name, S.IOT_READINGS_BY_COUNTRY_NAME_SQL),
     (RE.realestate_preview, RE.REALESTATE_PREVIEW_SQL),
     (C.citizens_by_country, C.CITIZENS_BY_COUNTRY_SQL),
