@@ -200,6 +200,28 @@ def votes_by_single_genre(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     )
 
 
+def genre_trend(ratings: DataFrame, movies: DataFrame) -> DataFrame:
+    """Per single genre and UTC vote year: votes, mean rating and ``share``, those votes over
+    all of that year's votes for catalogue titles (a title with several genres counts toward
+    each), to see genres rise and fall."""
+    per_genre = titles(movies).select(
+        "mid", F.explode(F.split(F.col("type"), r"\|")).alias("genre"), "copies"
+    )
+    year = [vote_year().alias("year")]
+    by_genre = weighted_votes(ratings, per_genre, year).groupBy("genre", "year").agg(
+        F.sum("w_n").alias("votes"), F.sum("w_s").alias("_s")
+    )
+    totals = weighted_votes(ratings, title_copies(movies), year, movies).groupBy("year").agg(
+        F.sum("w_n").alias("_total")
+    )
+    joined = by_genre.join(totals, "year")
+    return joined.select(
+        "genre", "year", "votes",
+        (F.col("_s") / F.col("votes")).alias("avg_rating"),
+        (F.col("votes") / F.col("_total")).alias("share"),
+    )
+
+
 def user_genre_affinity(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Per user and single genre: the user's votes for titles listing the genre, the mean rating
     they give it, and ``share``, those votes over all of the user's votes for catalogue titles
@@ -466,6 +488,11 @@ def ratings_by_single_genre(spark: SparkSession, tables_dir: str) -> DataFrame:
     return votes_by_single_genre(*_tables(spark, tables_dir))
 
 
+def ratings_genre_trend(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per single genre and UTC year: votes, mean rating and share of the year's votes."""
+    return genre_trend(*_tables(spark, tables_dir))
+
+
 def ratings_user_genre_affinity(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per user and single genre: votes, mean rating and share of the user's votes."""
     return user_genre_affinity(*_tables(spark, tables_dir))
@@ -594,6 +621,13 @@ RATINGS_BY_SINGLE_GENRE_SQL = (
     f"SELECT g AS genre, count(*) AS votes, avg(rating) AS avg_rating FROM ({VOTES_SQL}) AS v, "
     "unnest(string_split(type, '|')) AS u(g) GROUP BY 1"
 )
+RATINGS_GENRE_TREND_SQL = (
+    f"WITH v AS ({VOTES_SQL}), "
+    "g AS (SELECT u.g AS genre, CAST(year(time) AS INT) AS year, count(*) AS votes, "
+    "avg(rating) AS avg_rating FROM v, unnest(string_split(type, '|')) AS u(g) GROUP BY 1, 2), "
+    "t AS (SELECT CAST(year(time) AS INT) AS year, count(*) AS total FROM v GROUP BY 1) "
+    "SELECT genre, g.year, votes, avg_rating, votes / total AS share FROM g JOIN t ON g.year = t.year"
+)
 RATINGS_USER_GENRE_AFFINITY_SQL = (
     f"WITH v AS ({VOTES_SQL}), "
     "g AS (SELECT userid, u.g AS genre, count(*) AS votes, avg(rating) AS avg_rating "

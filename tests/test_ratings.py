@@ -19,6 +19,7 @@ EXACT = [
     (R.ratings_orphan_votes, R.RATINGS_ORPHAN_VOTES_SQL),
     (R.ratings_by_single_genre, R.RATINGS_BY_SINGLE_GENRE_SQL),
     (R.ratings_user_genre_affinity, R.RATINGS_USER_GENRE_AFFINITY_SQL),
+    (R.ratings_genre_trend, R.RATINGS_GENRE_TREND_SQL),
     (R.movies_duplicate_ids, R.MOVIES_DUPLICATE_IDS_SQL),
     (R.ratings_per_movie, R.RATINGS_PER_MOVIE_SQL),
     (R.ratings_top_movies, R.RATINGS_TOP_MOVIES_SQL),
@@ -142,6 +143,7 @@ LARGE_CATALOGUE = [
     (R.ratings_genre_average, R.RATINGS_GENRE_AVERAGE_SQL),
     (R.ratings_by_single_genre, R.RATINGS_BY_SINGLE_GENRE_SQL),
     (R.ratings_user_genre_affinity, R.RATINGS_USER_GENRE_AFFINITY_SQL),
+    (R.ratings_genre_trend, R.RATINGS_GENRE_TREND_SQL),
     (R.ratings_enriched, R.RATINGS_ENRICHED_SQL),
     (R.ratings_orphan_votes, R.RATINGS_ORPHAN_VOTES_SQL),
 ]
