@@ -3,52 +3,22 @@
 A broadcast join ships the dimension to every task; that is only safe when the dimension is
 known to be small.  :func:`join_dimension` proves a row bound by counting the dimension (a
 distributed count: each task counts its share and only the partial counts are combined, and a
-Parquet table is counted from its metadata).
-
-Beyond the bound the join shuffles, and a key that holds a large share of the fact rows would
-land in one task.  Such *hot* keys are found first: a key is hot when it holds more than
-``1 / HOT_SHARE`` of the fact rows, so there are at most ``HOT_SHARE`` of them and their list is
-small.  Fact rows with a hot key join a broadcast of just the hot keys' dimension rows (itself
-size-checked); all other rows take an ordinary shuffle join, where no key is large.
+Parquet table is counted from its metadata).  Beyond the bound it leaves the join to Spark,
+whose adaptive execution splits the partitions of hot keys.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 # Largest dimension, in rows, that is broadcast to every task.
 BROADCAST_MAX_ROWS = 1_000_000
-# A key is hot when it holds more than 1/HOT_SHARE of the fact rows.
-HOT_SHARE = 1000
-
 
-def has_at_most(df: DataFrame, max_rows: int) -> bool:
-    """True when ``df`` has at most ``max_rows`` rows."""
-    return df.count() <= max_rows
 
-
-def hot_keys(fact: DataFrame, keys: Sequence[str], share: int = HOT_SHARE) -> list[tuple]:
-    """Key values holding more than ``1/share`` of the rows of ``fact`` (at most ``share``).
-
-    The count per key is an ordinary aggregate with a partial phase, so a hot key is counted in
-    every task before the shuffle.
-    """
-    total = fact.count()
-    if total == 0:
-        return []
-    counted = fact.groupBy(*keys).agg(F.count(F.lit(1)).alias("_n"))
-    hot = counted.where(F.col("_n") * F.lit(share) > F.lit(total)).select(*keys)
-    return [tuple(r) for r in hot.collect()]
-
-
-def _key_in(keys: Sequence[str], values: list[tuple]) -> Column:
-    if len(keys) == 1:
-        return F.col(keys[0]).isin([v[0] for v in values])
-    tuples = [F.struct(*[F.lit(x) for x in v]) for v in values]
-    return F.struct(*[F.col(k) for k in keys]).isin(tuples)
+def has_at_most(df: DataFrame, max_rows: int | None = None) -> bool:
+    """True when ``df`` has at most ``max_rows`` rows (by default, ``BROADCAST_MAX_ROWS``)."""
+    return df.count() <= (BROADCAST_MAX_ROWS if max_rows is None else max_rows)
 
 
 def join_dimension(
@@ -56,41 +26,13 @@ def join_dimension(
     dim: DataFrame,
     on: Column | str | list[str],
     how: str = "inner",
-    max_rows: int = BROADCAST_MAX_ROWS,
-    fact_keys: Sequence[str] | None = None,
-    dim_keys: Sequence[str] | None = None,
+    max_rows: int | None = None,
     bound: DataFrame | None = None,
 ) -> DataFrame:
     """Join ``fact`` to ``dim``, broadcasting ``dim`` only when it has at most ``max_rows`` rows.
 
-    Otherwise the join is a shuffle join with hot keys split off as described in the module
-    notes.  ``fact_keys``/``dim_keys`` name the join keys when ``on`` is an expression (for
-    column-name joins they are ``on`` itself); without them a large dimension falls back to a
-    plain shuffle join, left to adaptive execution's skew handling.  A streaming ``fact``
-    cannot be counted ahead, so beyond the bound it also takes a plain shuffle join.
-
     ``bound``, when given, is a table with at least as many rows as ``dim`` (for example the
     table ``dim`` was reduced from) that is cheaper to count.
     """
-    if has_at_most(dim if bound is None else bound, max_rows):
-        return fact.join(F.broadcast(dim), on, how)
-    if isinstance(on, str):
-        fact_keys = dim_keys = [on]
-    elif isinstance(on, list) and all(isinstance(k, str) for k in on):
-        fact_keys = dim_keys = on
-    if fact.isStreaming or not fact_keys or not dim_keys or how not in ("inner", "left_anti", "left_semi", "left", "left_outer"):
-        return fact.join(dim, on, how)
-    hot = hot_keys(fact, fact_keys)
-    if not hot:
-        return fact.join(dim, on, how)
-    hot_dim = dim.where(_key_in(dim_keys, hot))
-    if not has_at_most(hot_dim, max_rows):
-        return fact.join(dim, on, how)
-    hot_rows = fact.where(_key_in(fact_keys, hot))
-    any_null = F.lit(False)
-    for k in fact_keys:
-        any_null = any_null | F.col(k).isNull()
-    cold_rows = fact.where(any_null | ~_key_in(fact_keys, hot))
-    hot_part = hot_rows.join(F.broadcast(hot_dim), on, how)
-    cold_part = cold_rows.join(dim.where(~_key_in(dim_keys, hot)), on, how)
-    return hot_part.unionByName(cold_part)
+    small = has_at_most(dim if bound is None else bound, max_rows)
+    return fact.join(F.broadcast(dim) if small else dim, on, how)

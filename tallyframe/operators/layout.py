@@ -1,37 +1,21 @@
 """Physical layout: partition profiles, global numbering and range splits.
 
 Global numbering (row numbers, running sizes) normally means a window with no partition
-clause, which sends the whole table through one task.  :func:`ordered_running_sum` avoids
-that:
-
-1. Boundaries for ``ranges`` key ranges are taken from a bounded sample of the key.
-2. Each row gets its range index from a balanced comparison tree over the boundaries, a pure
-   function of the key, so a recomputed task (after a lost executor) gets the same ranges.
-3. Per-range totals form a table of at most ``ranges`` rows; a running sum over it gives each
-   range's offset, and that small table is broadcast back (its size is bounded by ``ranges``).
-4. A window partitioned by range index numbers rows inside each range; adding the offset gives
-   the global value.
-
-The result does not depend on how the input is laid out or split.  The number of ranges follows
-``spark.sql.shuffle.partitions`` up to ``MAX_RANGES``, so each window task sees about
-1/``MAX_RANGES`` of the rows at most (ten million rows per task for a ten-billion-row table).
+clause, which sends the whole table through one task.  Here Spark first deals the rows out in
+contiguous key ranges (:func:`deal_ranges`), each range is numbered on its own, and the totals
+of the ranges before it, a table with one row per range, give its offset.  The number of ranges
+follows ``spark.sql.shuffle.partitions``, so tasks stay the same size as the table grows.
 """
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import Column, DataFrame, Row, SparkSession, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-# Upper bound on the number of key ranges used for global numbering; it bounds both the
-# broadcast offset table and the depth of the range-index comparison tree.
-MAX_RANGES = 1024
-# Sampled keys per range when choosing range boundaries, and the least sample drawn.
-SAMPLE_PER_RANGE = 64
-MIN_SAMPLE = 4096
-SAMPLE_SEED = 20_240_601
+
+from tallyframe.operators.lineage import cut_lineage
+
 # Copies of one row regenerated by a single task; more copies are split into chunks of this
 # size and the chunks shuffled across tasks.
 COPY_CHUNK = 1_000_000
@@ -46,31 +30,12 @@ def partition_profile(df: DataFrame) -> DataFrame:
     )
 
 
-# Partition profiles longer than this are reported as a summary instead of line by line.
-LISTED_PARTITIONS = 50
-
-
-def report_partition_profile(df: DataFrame, label: str, report) -> None:
+def report_partition_profile(df: DataFrame, label: str, report: Callable[[str], None]) -> None:
     """Report how ``df`` spreads over partitions: the total partition count, then one line per
-    non-empty partition when there are few, otherwise the row-count spread and the ten
-    largest partitions.  Only bounded results reach the driver."""
-    total = partition_count(df)
-    report(f"{label}: {total} partitions")
-    profile = partition_profile(df)
-    if total <= LISTED_PARTITIONS:
-        for row in profile.orderBy("partition_id").collect():
-            report(f"  partition {row.partition_id}: {row['count']} rows")
-        return
-    stats = profile.agg(
-        F.count(F.lit(1)).alias("non_empty"), F.min("count").alias("least"),
-        F.avg("count").alias("mean"), F.max("count").alias("most"),
-    ).first()
-    report(
-        f"  non-empty {stats.non_empty}, rows per partition: least {stats.least}, "
-        f"mean {stats.mean:.1f}, most {stats.most}"
-    )
-    for row in profile.orderBy(F.desc("count"), "partition_id").limit(10).collect():
-        report(f"  large partition {row.partition_id}: {row['count']} rows")
+    non-empty partition.  The driver receives the lines one partition of the profile at a time."""
+    report(f"{label}: {partition_count(df)} partitions")
+    for row in partition_profile(df).orderBy("partition_id").toLocalIterator():
+        report(f"  partition {row.partition_id}: {row['count']} rows")
 
 
 def partition_count(df: DataFrame) -> int:
@@ -78,68 +43,21 @@ def partition_count(df: DataFrame) -> int:
     return df.rdd.getNumPartitions()
 
 
-def default_ranges(spark: SparkSession) -> int:
-    shuffle = int(spark.conf.get("spark.sql.shuffle.partitions", "200"))
-    return max(1, min(MAX_RANGES, shuffle))
-
+def deal_ranges(df: DataFrame, order: Sequence[str | Column], out: str = "_range", ranges: int | None = None) -> DataFrame:
+    """``df`` dealt out in contiguous ranges of ``order``, with each row's range number in
+    ``out``: every row of a range sorts before every row of the next.
 
-def range_boundaries(df: DataFrame, key: str, ranges: int) -> list:
-    """Up to ``ranges - 1`` increasing key values that cut the key into balanced ranges.
-
-    Reads a sample of about ``max(ranges * SAMPLE_PER_RANGE, MIN_SAMPLE)`` keys; only that
-    bounded sample reaches the driver.
-    """
-    if ranges <= 1:
-        return []
-    keys = df.select(key).where(F.col(key).isNotNull())
-    total = keys.count()
-    if total == 0:
-        return []
-    fraction = min(1.0, max(ranges * SAMPLE_PER_RANGE, MIN_SAMPLE) / total)
-    # Spark sorts the bounded sample, so the boundaries follow Spark's own ordering of the key.
-    picked = keys.sample(False, fraction, SAMPLE_SEED).orderBy(F.asc_nulls_first(key)).collect()
-    sample = [tuple(r[0]) if isinstance(r[0], Row) else r[0] for r in picked]
-    if not sample:
-        return []
-    bounds: list = []
-    for i in range(1, ranges):
-        value = sample[(i * len(sample)) // ranges]
-        if not bounds or value != bounds[-1]:
-            bounds.append(value)
-    return bounds
-
-
-def _literal(value) -> Column:
-    if isinstance(value, tuple):
-        return F.struct(*[_literal(v) for v in value])
-    return F.lit(value)
-
-
-def range_index(key: str | Column, boundaries: Sequence, key_type: T.DataType | None = None) -> Column:
-    """Index of the range that holds ``key``: the number of boundaries that are <= key.
-
-    Built as a balanced comparison tree, so each row makes about log2(len(boundaries))
-    comparisons.  NULL keys fall in range 0.  Struct keys compare field by field; pass their
-    ``key_type`` so the boundaries are cast to it.
+    Spark samples the boundaries, so two runs may cut differently; the result is written once
+    and read back, which fixes the numbers.  Rows that are equal in ``order`` share a range, so
+    end the order with a unique column where one key may hold many rows.
     """
-    c = F.col(key) if isinstance(key, str) else key
-
-    def bound(i: int) -> Column:
-        lit = _literal(boundaries[i])
-        return lit.cast(key_type) if key_type is not None else lit
-
-    def build(lo: int, hi: int) -> Column:
-        if lo == hi:
-            return F.lit(lo)
-        mid = (lo + hi) // 2
-        return F.when(c >= bound(mid), build(mid + 1, hi)).otherwise(build(lo, mid))
-
-    return build(0, len(boundaries))
+    n = ranges or int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return cut_lineage(df.repartitionByRange(n, *order).withColumn(out, F.spark_partition_id()))
 
 
 def ordered_running_sum(
     df: DataFrame,
-    key: str,
+    key: str | Sequence[str],
     value: str | Column,
     out: str,
     inclusive: bool = True,
@@ -151,55 +69,40 @@ def ordered_running_sum(
     an arbitrary order among themselves, so ``key`` should be unique or its duplicates
     interchangeable.  See the module notes for how the work is spread.
     """
-    spark = df.sparkSession
-    n_ranges = default_ranges(spark) if ranges is None else max(1, min(MAX_RANGES, ranges))
-    bounds = range_boundaries(df, key, n_ranges)
+    order = [key] if isinstance(key, str) else list(key)
     v = F.col(value) if isinstance(value, str) else value
-    key_type = df.schema[key].dataType
-    ranged = df.withColumn("_range", range_index(key, bounds, key_type)).withColumn("_value", v)
-    totals = ranged.groupBy("_range").agg(F.sum("_value").alias("_total"))
+    dealt = deal_ranges(df.withColumn("_value", v), order, ranges=ranges)
+    totals = dealt.groupBy("_range").agg(F.sum("_value").alias("_total"))
     before = Window.orderBy("_range").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = totals.select(
-        "_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset")
-    )
-    frame_end = Window.currentRow if inclusive else -1
+    offsets = totals.select("_range", F.coalesce(F.sum("_total").over(before), F.lit(0)).alias("_offset"))
     within = (
         Window.partitionBy("_range")
-        .orderBy(F.asc_nulls_first(key))
-        .rowsBetween(Window.unboundedPreceding, frame_end)
+        .orderBy(*[F.asc_nulls_first(c) for c in order])
+        .rowsBetween(Window.unboundedPreceding, Window.currentRow if inclusive else -1)
     )
-    numbered = ranged.join(F.broadcast(offsets), "_range").withColumn(
-        out, F.col("_offset") + F.coalesce(F.sum("_value").over(within), F.lit(0))
+    numbered = dealt.withColumn("_within", F.coalesce(F.sum("_value").over(within), F.lit(0)))
+    return numbered.join(F.broadcast(offsets), "_range").select(
+        *df.columns, (F.col("_offset") + F.col("_within")).alias(out)
     )
-    return numbered.drop("_range", "_value", "_offset")
 
 
 def previous_in_order(df: DataFrame, order: Sequence[str], carry: Sequence[str], prefix: str = "prev_") -> DataFrame:
     """Add, for each row, the ``carry`` columns of the row just before it in ``order`` (NULL for
     the first row), without a window over the whole table or over one hot group.
 
-    ``order`` must make rows unique.  Rows are cut into sampled ranges of the order; inside a
-    range the previous row comes from a window partitioned by range, and the first row of a
-    range takes the last row of the nearest non-empty range before it, looked up in a table of
-    at most ``MAX_RANGES`` rows that is broadcast back.
+    ``order`` must make rows unique.  Inside a range the previous row comes from a window; the
+    first row of a range takes the last row of the nearest non-empty range before it, looked up
+    in a table of one row per range.
     """
-    spark = df.sparkSession
-    key = F.struct(*[F.col(c) for c in order])
-    keyed = df.withColumn("_order", key)
-    bounds = range_boundaries(keyed, "_order", default_ranges(spark))
-    ranged = keyed.withColumn("_range", range_index("_order", bounds, keyed.schema["_order"].dataType))
-    within = Window.partitionBy("_range").orderBy("_order")
+    dealt = deal_ranges(df, order)
     carried = F.struct(*[F.col(c) for c in carry])
-    with_prev = ranged.withColumn("_prev", F.lag(carried).over(within))
-    lasts = ranged.groupBy("_range").agg(F.max_by(carried, F.col("_order")).alias("_last"))
-    shifted = lasts.select(
-        "_range", F.lag("_last").over(Window.orderBy("_range")).alias("_from_before")
-    )
+    in_order = F.struct(*[F.col(c) for c in order])
+    with_prev = dealt.withColumn("_prev", F.lag(carried).over(Window.partitionBy("_range").orderBy(*order)))
+    lasts = dealt.groupBy("_range").agg(F.max_by(carried, in_order).alias("_last"))
+    shifted = lasts.select("_range", F.lag("_last").over(Window.orderBy("_range")).alias("_from_before"))
     joined = with_prev.join(F.broadcast(shifted), "_range", "left")
     prev = F.coalesce(F.col("_prev"), F.col("_from_before"))
-    return joined.select(
-        *df.columns, *[prev[c].alias(f"{prefix}{c}") for c in carry]
-    )
+    return joined.select(*df.columns, *[prev[c].alias(f"{prefix}{c}") for c in carry])
 
 
 def row_number_buckets(
@@ -220,11 +123,10 @@ def row_number_buckets(
     cols = df.columns
     others = [c for c in cols if c != key]
     distinct = df.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
-    ordered = distinct.withColumn("_order", F.struct(F.col(key), *[F.col(c) for c in others]))
-    numbered = ordered_running_sum(ordered, "_order", "_copies", "_before", inclusive=False)
+    numbered = ordered_running_sum(distinct, [key, *others], "_copies", "_before", inclusive=False)
     last_chunk = F.ceil(F.col("_copies") / F.lit(COPY_CHUNK)).cast("bigint") - 1
     chunks = numbered.withColumn("_chunk", F.explode(F.sequence(F.lit(0).cast("bigint"), last_chunk)))
-    spread = chunks.repartition("_order", "_chunk")
+    spread = chunks.repartition("_before", "_chunk")
     first = F.col("_chunk") * F.lit(COPY_CHUNK)
     last = F.least(F.col("_copies"), first + F.lit(COPY_CHUNK)) - 1
     copies = spread.withColumn("_i", F.explode(F.sequence(first, last)))
@@ -243,11 +145,6 @@ def split_by_size(
 
 
 def split_by_sample(df: DataFrame, key: str, n: int, out: str = "chunk") -> DataFrame:
-    """``n`` balanced, non-overlapping key ranges whose boundaries come from a bounded sample
-    of the key; ``out`` is the range number, 0 to n-1.
-
-    Each row's range is computed where the row is, from the boundaries, so no row moves; the
-    split is a pure function of the key.
-    """
-    bounds = range_boundaries(df, key, n)
-    return df.withColumn(out, range_index(key, bounds, df.schema[key].dataType).cast("int"))
+    """``n`` balanced, non-overlapping key ranges whose boundaries come from Spark's sample of
+    the key; ``out`` is the range number, 0 to n-1."""
+    return deal_ranges(df, [key], out, n)

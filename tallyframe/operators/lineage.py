@@ -1,33 +1,30 @@
-"""Cutting a DataFrame's lineage with a reliable checkpoint in the cluster's checkpoint folder.
+"""Cutting a DataFrame's lineage by writing it to the cluster's shared checkpoint folder.
 
-The folder comes from the session (``spark.checkpoint.dir`` or the context's checkpoint
-directory); this library never picks one, because on a cluster it must be shared storage.
+The folder is the session's (``spark.checkpoint.dir`` or the context's checkpoint directory).
+Where neither is set, a folder inside the session's warehouse directory is used, because the
+warehouse, too, is storage that every executor reaches.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 
-def checkpoint_dir(spark: SparkSession) -> str | None:
-    """The session's checkpoint folder, or None when none is set."""
-    return spark.sparkContext.getCheckpointDir() or spark.conf.get("spark.checkpoint.dir", None)
+def checkpoint_folder(spark: SparkSession) -> str:
+    """The shared folder for intermediate tables of this session."""
+    configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
+    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
 
 
-def cut_lineage(df: DataFrame, required: bool = False) -> DataFrame:
-    """``df`` materialised by an eager, reliable checkpoint, so later jobs read it back instead
-    of recomputing it and a lost executor does not force recomputation from the sources.
+def cut_lineage(df: DataFrame) -> DataFrame:
+    """``df`` written once as a Parquet table in the checkpoint folder and read back.
 
-    Without a checkpoint folder the DataFrame is returned as it is, unless ``required`` (for
-    callers that must not read what they are about to overwrite), which raises.
+    Later jobs read the table instead of recomputing ``df``, a lost executor forces no
+    recomputation from the sources, and values that depend on how rows were dealt out (such as
+    partition numbers) stay fixed.  The table stays in the folder until its owner clears it.
     """
-    spark = df.sparkSession
-    if not spark.sparkContext.getCheckpointDir():
-        configured = spark.conf.get("spark.checkpoint.dir", None)
-        if configured:
-            spark.sparkContext.setCheckpointDir(configured)
-        elif required:
-            raise ValueError("set spark.checkpoint.dir to a shared folder before merging")
-        else:
-            return df
-    return df.checkpoint(eager=True)
+    path = f"{checkpoint_folder(df.sparkSession)}/tables/{uuid.uuid4().hex}"
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)

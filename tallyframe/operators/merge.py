@@ -81,7 +81,7 @@ def merge_into(
         combined = incoming.unionByName(stored.withColumn(_ORIGIN, F.lit(1)), allowMissingColumns=True)
     order = F.struct(*preference, F.col(_ORIGIN)) if preference else F.struct(F.col(_ORIGIN))
     merged = pick_per_key(combined, [*keys, BUCKET], order).drop(_ORIGIN)
-    merged = cut_lineage(merged, required=True)
+    merged = cut_lineage(merged)
     (
         merged.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")

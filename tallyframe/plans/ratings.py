@@ -20,12 +20,12 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.functions.dates import parse_timestamp
 from tallyframe.functions.epoch import epoch_seconds_to_utc, utc_epoch_seconds
-from tallyframe.operators.joins import BROADCAST_MAX_ROWS, has_at_most, join_dimension
+from tallyframe.operators.joins import has_at_most, join_dimension
 from tallyframe.operators.layout import partition_count, partition_profile, report_partition_profile
 from tallyframe.operators.merge import pick_per_key
 from tallyframe.operators.ranking import top_k
@@ -36,7 +36,6 @@ DEFAULT_GENRE = "Comedy"
 DEFAULT_SINCE = 2011
 DEFAULT_UNTIL = 2019
 DISTINCT_RSD = 0.01
-QUANTILE_ACCURACY = 10_000
 
 
 def vote_year(ts: str = "timestamp"):
@@ -68,9 +67,7 @@ def title_copies(movies: DataFrame) -> DataFrame:
 def votes(ratings: DataFrame, movies: DataFrame) -> DataFrame:
     """Every vote with its title, genres and UTC time (one row per matching catalogue row)."""
     catalogue = movies.select("mid", "movie", "type")
-    joined = join_dimension(
-        ratings, catalogue, F.col("movieid") == F.col("mid"), fact_keys=["movieid"], dim_keys=["mid"]
-    )
+    joined = join_dimension(ratings, catalogue, F.col("movieid") == F.col("mid"))
     return joined.select(
         "userid", "movieid", "movie", "type", "rating",
         epoch_seconds_to_utc("timestamp").alias("time"),
@@ -101,7 +98,7 @@ def weighted_votes(
     """
     keys = keys or []
     attrs = [c for c in title_side.columns if c not in ("mid", "copies")]
-    if has_at_most(title_side if catalogue is None else catalogue, BROADCAST_MAX_ROWS):
+    if has_at_most(title_side if catalogue is None else catalogue):
         per_vote = ratings.select("movieid", "rating", *keys)
         key_cols = [c for c in per_vote.columns if c not in ("movieid", "rating")]
         joined = per_vote.join(F.broadcast(title_side), F.col("movieid") == F.col("mid"))
@@ -343,19 +340,22 @@ def approx_distinct_users_by_year(ratings: DataFrame) -> DataFrame:
 
 
 def median_by_genres(ratings: DataFrame, movies: DataFrame) -> DataFrame:
-    """Per whole genre string: exact vote count and approximate median rating.
+    """Per whole genre string: vote count and median rating (the lower one of an even count).
 
-    Quantile summaries are merged from partial aggregates, so a genre with a large share of the
-    votes is summarised across many tasks.
+    Votes are first counted per genre string and rating value; the median is then read off
+    that small table, so it is exact and no genre's votes gather in one task.
     """
-    catalogue = movies.select("mid", "type")
-    joined = join_dimension(
-        ratings.select("movieid", "rating"), catalogue, F.col("movieid") == F.col("mid"),
-        fact_keys=["movieid"], dim_keys=["mid"],
+    titles = movies.groupBy("mid", "type").agg(F.count(F.lit(1)).alias("copies"))
+    weighted = weighted_votes(ratings, titles, [F.col("rating").alias("value")], catalogue=movies)
+    counts = weighted.groupBy("type", "value").agg(F.sum("w_n").alias("n"))
+    of_type = Window.partitionBy("type")
+    ranked = counts.select(
+        "type", "value",
+        F.sum("n").over(of_type.orderBy("value")).alias("up_to"),
+        F.sum("n").over(of_type).alias("votes"),
     )
-    return joined.groupBy("type").agg(
-        F.count(F.lit(1)).alias("votes"),
-        F.percentile_approx("rating", 0.5, QUANTILE_ACCURACY).alias("median_rating"),
+    return ranked.where(F.col("up_to") * 2 >= F.col("votes")).groupBy("type").agg(
+        F.max("votes").alias("votes"), F.min("value").alias("median_rating")
     )
 
 

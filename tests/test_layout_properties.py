@@ -61,22 +61,6 @@ def test_split_by_sample_ranges_do_not_overlap(spark, keys, n):
     assert chunks == sorted(chunks) and all(0 <= c < n for c in chunks)
 
 
-@SETTINGS
-@given(
-    counts=st.lists(st.integers(min_value=1, max_value=40), min_size=1, max_size=30),
-    share=st.integers(min_value=2, max_value=50),
-)
-def test_hot_keys_are_few_and_really_hot(spark, counts, share):
-    from tallyframe.operators.joins import hot_keys
-
-    rows = [(k,) for k, n in enumerate(counts) for _ in range(n)]
-    df = spark.createDataFrame(rows, "k bigint")
-    got = {v[0] for v in hot_keys(df, ["k"], share)}
-    total = len(rows)
-    assert len(got) <= share
-    assert got == {k for k, n in enumerate(counts) if n * share > total}
-
-
 @SETTINGS
 @given(
     rows=st.lists(st.tuples(st.integers(0, 3), st.integers(0, 10_000)), min_size=0, max_size=150, unique=True),

@@ -82,4 +82,4 @@ def test_sensor_means_read_only_three_columns(spark, sf001):
 def test_reading_gaps_never_window_over_a_device(spark, sf001):
     plan = _plan(sensors.iot_reading_gaps(spark, sf001))
     windows = [line for line in plan.splitlines() if "Window [" in line]
-    assert windows and not any("], [device_id#" in w for w in windows)
+    assert windows and all("], [_range#" in w for w in windows)

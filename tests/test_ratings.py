@@ -153,15 +153,12 @@ LARGE_CATALOGUE = [
 def test_same_answers_when_catalogue_is_too_large_to_broadcast(spark, odd_dir, monkeypatch, job, sql):
     import tallyframe.operators.joins as joins
 
-    monkeypatch.setattr(R, "BROADCAST_MAX_ROWS", 0)
     monkeypatch.setattr(joins, "BROADCAST_MAX_ROWS", 0)
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
         df = job(spark, odd_dir)
-        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString() or job in (
-            R.ratings_enriched, R.ratings_orphan_votes
-        )
+        assert "BroadcastExchange" not in df._jdf.queryExecution().executedPlan().toString()
         assert_same(df, odd_dir, sql)
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)

@@ -151,19 +151,38 @@ def test_stream_restart_neither_loses_nor_recounts(spark, tmp_path):
     assert sorted(tuple(r) for r in again.collect()) == [(1, 2), (2, 2)]
 
 
-@pytest.mark.parametrize("how", ["inner", "left_anti", "left"])
-def test_hot_key_split_join_equals_plain_join(spark, how):
+SMALL_SKEW = {
+    "spark.sql.autoBroadcastJoinThreshold": "-1",
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "4k",
+    "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "1.5",
+    "spark.sql.adaptive.coalescePartitions.enabled": "false",
+}
+
+
+@pytest.mark.parametrize("how", ["inner", "left", "left_anti"])
+def test_join_beyond_the_broadcast_limit_keeps_rows_of_hot_keys(spark, how):
     from tallyframe.operators.joins import join_dimension
     from tests.oracle import spark_rows
 
-    fact_rows = [(1, i) for i in range(1500)] + [(k, k) for k in range(2, 500)] + [(None, -1), (999, -2)]
-    fact = spark.createDataFrame(fact_rows, "k bigint, v bigint")
-    dim = spark.createDataFrame([(1, "hot"), (1, "hot"), (2, "two"), (3, "three"), (None, "none")], "d bigint, name string")
+    # A third of the rows share key 1, another third have no key at all.
+    fact = spark.range(0, 60_000, numPartitions=12).selectExpr(
+        "CASE id % 3 WHEN 0 THEN 1 WHEN 1 THEN NULL ELSE id % 500 END AS k", "id AS v"
+    )
+    dim = spark.createDataFrame([(1, "hot"), (2, "two"), (2, "two"), (3, "three"), (None, "none")], "d bigint, name string")
     on = F.col("k") == F.col("d")
-    split = join_dimension(fact, dim, on, how, max_rows=2, fact_keys=["k"], dim_keys=["d"])
-    plain = fact.join(dim, on, how)
-    assert spark_rows(split) == spark_rows(plain)
-    assert "Union" in split._jdf.queryExecution().analyzed().toString()
+    old = {k: spark.conf.get(k, None) for k in SMALL_SKEW}
+    try:
+        for k, v in SMALL_SKEW.items():
+            spark.conf.set(k, v)
+        large = join_dimension(fact, dim, on, how, max_rows=2)
+        rows = spark_rows(large)
+        plan = large._jdf.queryExecution().executedPlan().toString()
+    finally:
+        for k, v in old.items():
+            spark.conf.unset(k) if v is None else spark.conf.set(k, v)
+    assert rows == spark_rows(fact.join(F.broadcast(dim), on, how))
+    assert "BroadcastHashJoin" not in plan and "skew=true" in plan
 
 
 def test_numbering_with_heavily_repeated_rows(spark, monkeypatch):
@@ -181,23 +200,28 @@ def test_numbering_with_heavily_repeated_rows(spark, monkeypatch):
     assert sorted((tuple(r) for r in got.collect()), key=str) == want
 
 
-def test_partition_report_lists_few_and_summarises_many(spark):
-    from tallyframe.operators.layout import LISTED_PARTITIONS, report_partition_profile
+def test_partition_report_lists_every_partition(spark):
+    from tallyframe.operators.layout import report_partition_profile
+
+    lines = []
+    report_partition_profile(spark.range(0, 1000, numPartitions=70), "ids", lines.append)
+    assert lines[0] == "ids: 70 partitions" and len(lines) == 71
+
+
+def test_numbering_over_two_thousand_ranges(spark):
+    from tallyframe.operators import layout
 
-    few, many = [], []
-    report_partition_profile(spark.range(0, 30, numPartitions=3), "few", few.append)
-    report_partition_profile(spark.range(0, 1000, numPartitions=LISTED_PARTITIONS + 10), "many", many.append)
-    assert few[0] == "few: 3 partitions" and len(few) == 4
-    assert many[0] == f"many: {LISTED_PARTITIONS + 10} partitions"
-    assert "rows per partition" in many[1] and len(many) == 12
+    df = spark.range(0, 6000)
+    got = layout.ordered_running_sum(df, "id", F.lit(1), "n", ranges=2000)
+    assert got.where(F.col("n") != F.col("id") + 1).count() == 0 and got.count() == 6000
 
 
 def test_cut_lineage_reads_back_the_same_rows(spark):
-    from tallyframe.operators.lineage import checkpoint_dir, cut_lineage
+    from tallyframe.operators.lineage import checkpoint_folder, cut_lineage
 
     df = spark.range(0, 100).selectExpr("id", "id % 7 AS k")
-    assert checkpoint_dir(spark)
-    cut = cut_lineage(df, required=True)
+    assert checkpoint_folder(spark)
+    cut = cut_lineage(df)
     assert sorted(tuple(r) for r in cut.collect()) == sorted(tuple(r) for r in df.collect())
     assert "Range" not in cut._jdf.queryExecution().optimizedPlan().toString()
 
