@@ -66,11 +66,17 @@ def mark_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
 def drop_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``docs`` with one row of each text, the one with the largest id.
 
-    Texts never move: each task tests its rows against the table of shared texts.
+    Texts never move: each task tests its rows against the table of shared texts.  Only rows
+    that repeat both id and text are brought together, to keep one of them.
     """
     groups = duplicate_groups(docs, id_col, text_col).select(F.col("text_sha256").alias("_hash"), F.col("keep_id").alias("_keep"))
     joined = join_dimension(docs.withColumn("_hash", whole_text_hash(text_col)), groups, "_hash", "left")
-    return joined.where(F.col("_keep").isNull() | (F.col("_keep") == F.col(id_col))).select(*docs.columns)
+    kept = joined.where(F.col("_keep").isNull() | (F.col("_keep") == F.col(id_col)))
+    repeated = cut_lineage(docs.groupBy(id_col).count().where("count > 1").select(id_col))
+    if not repeated.isEmpty():
+        once = join_dimension(kept, repeated, id_col, "left_anti")
+        kept = once.unionByName(join_dimension(kept, repeated, id_col, "left_semi").dropDuplicates([id_col, "_hash"]))
+    return kept.select(*docs.columns)
 
 
 def documents_exact_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -95,9 +95,11 @@ class ContextTrees:
             total += self.bits[self.context[code], coded[ORDER:]].sum(axis=0, dtype=np.float64)
         return total
 
-    def predict(self, text: bytes) -> tuple[str, float]:
+    def identify(self, text: bytes, has_letter: bool) -> tuple[str, float]:
         """The language of the shortest code, and its share of the probability of the text when
-        all languages are equally likely beforehand."""
+        all languages are equally likely beforehand.  Without a letter there is no language."""
+        if not has_letter or not self.languages:
+            return UNDETERMINED, 0.0
         lengths = self.code_lengths(text)
         best = int(lengths.argmin())
         return self.languages[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
@@ -134,10 +136,7 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         trees = shared.value
         for batch in batches:
-            judged = [
-                trees.predict(text) if letters and trees.languages else (UNDETERMINED, 0.0)
-                for text, letters in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())
-            ]
+            judged = [trees.identify(*row) for row in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())]
             langs, scores = pa.array([j[0] for j in judged], pa.string()), pa.array([j[1] for j in judged], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), langs, scores], names)
 
@@ -148,6 +147,20 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
     )
 
 
+def drop_unidentified(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
+    """``docs``, all columns, without the rows whose text is ``UNDETERMINED``."""
+    shared = docs.sparkSession.sparkContext.broadcast(trees)
+
+    def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts, letters = text_bytes(batch.column(place)), batch.column(batch.num_columns - 1).to_pylist()
+            known = [shared.value.identify(text, letter)[0] != UNDETERMINED for text, letter in zip(texts, letters)]
+            yield batch.select(range(batch.num_columns - 1)).filter(pa.array(known, pa.bool_()))
+
+    place = docs.columns.index(text_col)
+    return docs.select("*", has_letter(text_col)).mapInArrow(keep, docs.schema)
+
+
 def held_out(id_col: str = "doc_id") -> Column:
     """A quarter of the documents, set aside to measure the model."""
     return F.crc32(F.col(id_col).cast("string")) % 4 == 2
