@@ -1,35 +1,25 @@
-"""Merging batches of rows into a keyed table kept as Parquet files.
-
-The target is split into ``buckets`` sub-folders by a hash of the key.  A merge reads only the
-buckets that the batch touches, keeps one row per key (by a preference order), and replaces
-just those buckets with Spark's dynamic partition overwrite; other buckets are not rewritten.
-Choose ``buckets`` so that one bucket is a comfortable amount to rewrite (around a gigabyte
-on a large table); adaptive execution keeps small merges from writing many tiny files.
-
-Merges are idempotent: merging the same rows again leaves the table unchanged, so a streaming
-batch that is re-run after a restart, or a replayed file, changes nothing.  The merged buckets
-are checkpointed (to the cluster's checkpoint folder) before they overwrite their own source
-files, so the write never reads what it is replacing.
+"""Merging batches of rows into a keyed table.
+
+Each batch is published as a part of its own, so a merge costs no more than the batch and a stop
+at any point leaves the stored rows as they were.  Reading keeps one row per key over all parts.
+When many parts have gathered they are merged into one complete version.
+
+Merges are idempotent: merging the last rows again leaves the table unchanged, so a streaming
+batch that is re-run after a restart changes nothing.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.operators.lineage import cut_lineage
-
-DEFAULT_BUCKETS = 16
-BUCKET = "key_bucket"
-_ORIGIN = "_origin"
-
+from tallyframe.operators.versions import finished_versions, publish
 
-def key_bucket(keys: Sequence[str], buckets: int) -> Column:
-    """Bucket of a key: a 64-bit hash of the key columns modulo ``buckets``."""
-    return F.pmod(F.xxhash64(*[F.col(k) for k in keys]), F.lit(buckets)).cast("int")
+# Parts that a table gathers before they are merged into one version.
+PARTS_TO_MERGE = 16
+_VERSION = "_version"
 
 
 def pick_per_key(df: DataFrame, keys: Sequence[str], preference: Column) -> DataFrame:
@@ -45,46 +35,41 @@ def pick_per_key(df: DataFrame, keys: Sequence[str], preference: Column) -> Data
     return picked.select(*keys, *[F.col(f"_row.`{c}`").alias(c) for c in others]).select(*df.columns)
 
 
-def read_keyed_table(spark: SparkSession, path: str) -> DataFrame | None:
-    """The merged table without its bucket column, or None if nothing was merged yet."""
-    try:
-        return spark.read.parquet(path).drop(BUCKET)
-    except AnalysisException:
+def read_keyed_table(
+    spark: SparkSession, path: str, keys: Sequence[str], preference: Sequence[Column] = ()
+) -> DataFrame | None:
+    """The merged table, or None if nothing was merged yet.
+
+    For each key the surviving row is the one that sorts first by ``preference``; among rows
+    that tie, the latest merged one.
+    """
+    versions = finished_versions(spark, path.rstrip("/"))
+    if not versions:
         return None
+    parts = [spark.read.parquet(v.folder).withColumn(_VERSION, F.lit(v.version)) for v in versions]
+    table = parts[0]
+    for part in parts[1:]:
+        table = table.unionByName(part, allowMissingColumns=True)
+    if len(parts) > 1:
+        table = pick_per_key(table, keys, F.struct(*preference, -F.col(_VERSION)))
+    return table.drop(_VERSION)
 
 
-def merge_into(
-    batch: DataFrame,
-    target_path: str,
-    keys: Sequence[str],
-    preference: Sequence[Column] = (),
-    buckets: int = DEFAULT_BUCKETS,
-) -> None:
-    """Merge ``batch`` into the keyed table at ``target_path``.
+def merge_into(batch: DataFrame, path: str, keys: Sequence[str], preference: Sequence[Column] = ()) -> None:
+    """Merge ``batch`` into the keyed table at ``path``, to be read with the same ``preference``.
 
-    For each key the surviving row is the one that sorts first by ``preference``; among rows
-    that tie, rows of the batch replace rows already stored.  With no ``preference`` this is a
-    plain upsert: new keys are inserted and known keys replaced by the batch's row.
+    With no ``preference`` this is a plain upsert: new keys are inserted and known keys replaced
+    by the batch's row.
     """
-    spark = batch.sparkSession
-    incoming = batch.withColumn(BUCKET, key_bucket(keys, buckets)).withColumn(_ORIGIN, F.lit(0))
-    touched = [r[0] for r in incoming.select(BUCKET).distinct().collect()]
-    if not touched:
-        return
-    stored = None
-    try:
-        stored = spark.read.parquet(target_path).where(F.col(BUCKET).isin(touched))
-    except AnalysisException:
-        stored = None
-    combined = incoming
-    if stored is not None:
-        combined = incoming.unionByName(stored.withColumn(_ORIGIN, F.lit(1)), allowMissingColumns=True)
-    order = F.struct(*preference, F.col(_ORIGIN)) if preference else F.struct(F.col(_ORIGIN))
-    merged = pick_per_key(combined, [*keys, BUCKET], order).drop(_ORIGIN)
-    merged = cut_lineage(merged)
-    (
-        merged.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BUCKET)
-        .parquet(target_path)
-    )
+    publish(pick_per_key(batch, keys, F.struct(*(preference or [F.lit(0)]))), path, complete=False)
+    if len(finished_versions(batch.sparkSession, path.rstrip("/"))) >= PARTS_TO_MERGE:
+        merge_parts(batch.sparkSession, path, keys, preference)
+
+
+def merge_parts(
+    spark: SparkSession, path: str, keys: Sequence[str], preference: Sequence[Column] = ()
+) -> DataFrame | None:
+    """Publish the merged table as one complete version and return it."""
+    if len(finished_versions(spark, path.rstrip("/"))) > 1:
+        publish(read_keyed_table(spark, path, keys, preference), path)
+    return read_keyed_table(spark, path, keys, preference)

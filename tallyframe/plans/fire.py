@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.dates import call_date_is_readable, parse_call_date, year_range
+from tallyframe.operators.lineage import cut_lineage
 from tallyframe.operators.ranking import measure_then_keys, top_per_group
 from tallyframe.operators.schemas import (
     bind_schema,
@@ -393,12 +394,12 @@ def report_answers(
     raw: DataFrame,
     year: int = DEFAULT_YEAR,
     report: Callable[[str], None] = print,
-    shown_rows: int = 20,
 ) -> DataFrame:
     """Read the export once, keep ``year``, cache it and answer the seven questions.
 
-    Each answer's first ``shown_rows`` rows are reported; the return value holds every answer
-    row as ``question, answer`` (the row as JSON).  The cache is released at the end.
+    Every row of each answer is reported, and returned as ``question, answer`` (the row as
+    JSON).  The answers are written before the cache is released, so reading them does not read
+    the export again.
     """
     calls = calls_in_year(raw, year).cache()
     report(f"responses in {year}: {calls.count()}")
@@ -406,7 +407,7 @@ def report_answers(
     for question, ask in REPORT_QUESTIONS:
         answer = ask(calls)
         report(f"{question}:")
-        for row in answer.limit(shown_rows).collect():
+        for row in answer.toLocalIterator():
             report("  " + ", ".join(f"{k}={v}" for k, v in row.asDict().items()))
         answers.append(
             answer.select(F.lit(question).alias("question"), F.to_json(F.struct(*answer.columns)).alias("answer"))
@@ -414,8 +415,9 @@ def report_answers(
     result = answers[0]
     for more in answers[1:]:
         result = result.unionByName(more)
+    written = cut_lineage(result)
     calls.unpersist()
-    return result
+    return written
 
 
 # ---------------------------------------------------------------------------------------------

@@ -16,7 +16,7 @@ from tallyframe.functions.epoch import utc_hour_start_from_millis
 from tallyframe.operators import layout
 from tallyframe.operators.merge import pick_per_key
 from tallyframe.operators.ranking import top_k
-from tallyframe.sources.documents import read_document_export, write_document_export
+from tallyframe.sources.documents import DocumentExports, DocumentStore
 from tallyframe.sources.tables import read_table
 
 HOT_ABOVE = 25
@@ -144,23 +144,19 @@ def profile_partitions(df: DataFrame, report: Callable[[str], None] = print) ->
 
 def store_hot_countries(
     spark: SparkSession,
-    export_path: str,
-    output_path: str,
+    source: DocumentExports | DocumentStore,
+    sink: DocumentExports | DocumentStore,
+    collection: str = "iot",
+    output: str = "hightemp_countries",
     above: int = HOT_ABOVE,
     report: Callable[[str], None] = print,
-    **read_options: str,
 ) -> DataFrame:
-    """The sensor job: load the collection export, report its partitions, compute the
-    hot-reading means for every country and replace the output collection with them.
-
-    ``read_options`` (such as the store's partitioner settings) go to the reader unchanged.
-    Returns the means that were written.
-    """
-    documents = read_document_export(spark, export_path, **read_options)
+    """The sensor job: load the collection, report its partitions, compute the hot-reading means
+    for every country and replace the output collection with them.  Returns what was written."""
+    documents = source.read(spark, collection)
     layout.report_partition_profile(documents, "documents", report)
-    means = hot_countries(documents, above, k=None)
-    write_document_export(means, output_path)
-    return means
+    sink.replace(hot_countries(documents, above, k=None), output)
+    return sink.read(spark, output)
 
 
 # ---------------------------------------------------------------------------------------------

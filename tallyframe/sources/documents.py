@@ -8,6 +8,8 @@ partitioner settings are passed through to the connector unchanged.
 
 from __future__ import annotations
 
+from dataclasses import dataclass, field
+
 from pyspark.sql import DataFrame, SparkSession
 
 
@@ -19,34 +21,39 @@ def read_document_export(
     return spark.read.options(**options).option("samplingRatio", str(sampling_ratio)).json(path)
 
 
-def read_document_store(
-    spark: SparkSession, database: str, collection: str, fmt: str = "mongodb", **options: str
-) -> DataFrame:
-    """A collection read through a document-store connector (connection URI and partitioner
-    options come from ``options`` or the session configuration)."""
-    return (
-        spark.read.format(fmt)
-        .option("database", database)
-        .option("collection", collection)
-        .options(**options)
-        .load()
-    )
-
-
 def write_document_export(df: DataFrame, path: str) -> None:
     """Replace a JSON Lines export with ``df``."""
     df.write.mode("overwrite").json(path)
 
 
-def write_document_store(
-    df: DataFrame, database: str, collection: str, fmt: str = "mongodb", **options: str
-) -> None:
-    """Replace a collection with ``df`` through a document-store connector."""
-    (
-        df.write.format(fmt)
-        .mode("overwrite")
-        .option("database", database)
-        .option("collection", collection)
-        .options(**options)
-        .save()
-    )
+@dataclass(frozen=True)
+class DocumentExports:
+    """Collections as JSON Lines exports ``<root>/<collection>``."""
+
+    root: str
+    options: dict[str, str] = field(default_factory=dict)
+
+    def read(self, spark: SparkSession, collection: str) -> DataFrame:
+        return read_document_export(spark, f"{self.root.rstrip('/')}/{collection}", **self.options)
+
+    def replace(self, df: DataFrame, collection: str) -> None:
+        write_document_export(df, f"{self.root.rstrip('/')}/{collection}")
+
+
+@dataclass(frozen=True)
+class DocumentStore:
+    """Collections of a database behind a document-store connector; the connection address and
+    partitioner settings come from ``options`` or the session configuration."""
+
+    database: str
+    options: dict[str, str] = field(default_factory=dict, repr=False)
+    fmt: str = "mongodb"
+
+    def _options(self, collection: str) -> dict[str, str]:
+        return {"database": self.database, "collection": collection} | self.options
+
+    def read(self, spark: SparkSession, collection: str) -> DataFrame:
+        return spark.read.format(self.fmt).options(**self._options(collection)).load()
+
+    def replace(self, df: DataFrame, collection: str) -> None:
+        df.write.format(self.fmt).mode("overwrite").options(**self._options(collection)).save()

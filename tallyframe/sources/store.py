@@ -66,7 +66,8 @@ class JdbcStore:
     fetchsize: int = DEFAULT_FETCHSIZE
 
     def __repr__(self) -> str:
-        return f"JdbcStore(url={self.url.split('?')[0]!r}, options=<hidden>)"
+        # An address may hold credentials anywhere, so only the driver's name is shown.
+        return f"JdbcStore({self.url.split(':')[1] if ':' in self.url else ''!r})"
 
     def _reader(self, spark: SparkSession):
         return (
@@ -95,10 +96,6 @@ class JdbcStore:
             .load()
         )
 
-    def read_query(self, spark: SparkSession, query: str) -> DataFrame:
-        """Rows of a query that the database evaluates."""
-        return self._reader(spark).option("dbtable", f"({query}) AS q").load()
-
     def read_bucketed(self, spark: SparkSession, name: str, key: str, n: int) -> DataFrame:
         """The table plus ``bucket``, numbered by ``key`` inside the database and read as ``n``
         parallel bucket ranges."""
@@ -113,16 +110,13 @@ class JdbcStore:
             .load()
         )
 
+    def write_options(self, name: str) -> dict[str, str]:
+        """Spark drops and creates the table anew unless told to truncate it, which lets the new
+        rows have other columns than the old."""
+        return {"url": self.url, "dbtable": name} | self.options
+
     def replace(self, df: DataFrame, name: str) -> None:
-        (
-            df.write.format("jdbc")
-            .mode("overwrite")
-            .option("url", self.url)
-            .option("dbtable", name)
-            .option("truncate", "true")
-            .options(**self.options)
-            .save()
-        )
+        df.write.format("jdbc").mode("overwrite").options(**self.write_options(name)).save()
 
 
 def bucketed_query(table: str, key: str, n: int) -> str:

@@ -2,34 +2,27 @@
 
 Progress lives in the query's checkpoint folder, so a restart after a stop resumes with the
 next unprocessed file: no file is lost and none is counted twice.  Aggregations run in
-``complete`` mode and publish the full current table after every micro-batch as a snapshot
-folder ``<output>/batch=<id>``; readers take the newest complete snapshot.  Re-running a batch
-after a failure rewrites the same snapshot with the same rows.
+``complete`` mode and publish the full current table after every micro-batch; readers take the
+newest snapshot whose write has finished.  Re-running a batch after a failure publishes the same
+rows again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-SNAPSHOT = "batch"
+from tallyframe.operators.versions import finished_versions, publish
 
 
 def publish_snapshot(output_path: str):
-    """A ``foreachBatch`` function writing each batch's full table to its own snapshot folder."""
-
-    def publish(df: DataFrame, batch_id: int) -> None:
-        df.write.mode("overwrite").parquet(f"{output_path.rstrip('/')}/{SNAPSHOT}={batch_id:012d}")
-
-    return publish
+    """A ``foreachBatch`` function publishing each batch's full table as the newest snapshot."""
+    return lambda df, batch_id: publish(df, output_path)
 
 
 def latest_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
-    """The newest published snapshot (without its batch column)."""
-    snapshots = spark.read.parquet(output_path)
-    newest = snapshots.agg(F.max(SNAPSHOT).alias("_newest"))
-    return snapshots.join(F.broadcast(newest), F.col(SNAPSHOT) == F.col("_newest")).drop(SNAPSHOT, "_newest")
+    """The newest published snapshot."""
+    return spark.read.parquet(finished_versions(spark, output_path.rstrip("/"))[-1].folder)
 
 
 def limit_files(reader, files_per_batch: int | None):

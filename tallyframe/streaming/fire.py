@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from tallyframe.operators.merge import merge_into, read_keyed_table
+from tallyframe.operators.merge import merge_into, merge_parts
 from tallyframe.operators.schemas import fire_call_raw_schema
 from tallyframe.plans.fire import DEFAULT_YEAR, calls_in_year, month_of
 from tallyframe.sources.files import CSV_OPTIONS
@@ -55,4 +55,4 @@ def stream_upsert_by_row_id(
         merge_into(batch, target_path, ["RowID"])
 
     run_to_completion(stream.writeStream.foreachBatch(merge), checkpoint_dir, once)
-    return read_keyed_table(spark, target_path)
+    return merge_parts(spark, target_path, ["RowID"])

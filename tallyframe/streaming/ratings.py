@@ -8,7 +8,7 @@ from pyspark.sql import types as T
 
 from tallyframe.operators.joins import join_dimension
 from tallyframe.operators.lineage import cut_lineage
-from tallyframe.operators.merge import merge_into, read_keyed_table
+from tallyframe.operators.merge import merge_into, merge_parts
 from tallyframe.plans.ratings import title_copies
 from tallyframe.streaming.common import latest_snapshot, limit_files, publish_snapshot, run_to_completion
 
@@ -72,4 +72,4 @@ def stream_latest_votes(
         merge_into(batch, target_path, ["userid", "movieid"], latest_vote_preference())
 
     run_to_completion(votes.writeStream.foreachBatch(merge), checkpoint_dir, once)
-    return read_keyed_table(spark, target_path)
+    return merge_parts(spark, target_path, ["userid", "movieid"], latest_vote_preference())

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from tallyframe.functions.epoch import epoch_millis_to_utc
-from tallyframe.operators.merge import merge_into, read_keyed_table
+from tallyframe.operators.merge import merge_into, merge_parts
 from tallyframe.plans.sensors import HOT_ABOVE, LATEST_COLUMNS
 from tallyframe.streaming.common import latest_snapshot, limit_files, publish_snapshot, run_to_completion
 
@@ -107,4 +107,4 @@ def stream_latest_per_device(
         merge_into(batch.select(*LATEST_COLUMNS), target_path, ["device_id"], [-F.col("timestamp"), F.col("_id")])
 
     run_to_completion(docs.writeStream.foreachBatch(merge), checkpoint_dir, once)
-    return read_keyed_table(spark, target_path).select(*LATEST_COLUMNS)
+    return merge_parts(spark, target_path, ["device_id"], [-F.col("timestamp"), F.col("_id")]).select(*LATEST_COLUMNS)

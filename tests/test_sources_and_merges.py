@@ -8,11 +8,13 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from tallyframe.operators.merge import merge_into, read_keyed_table
+from tallyframe.operators.merge import merge_into, merge_parts, read_keyed_table
+from tallyframe.operators.versions import finished_versions
 from tallyframe.operators.schemas import fire_call_raw_schema
 from tallyframe.plans import citizens
 from tallyframe.sources.documents import read_document_export, write_document_export
 from tallyframe.sources.files import read_csv_declared, write_csv, write_partitions_replacing
+from tallyframe.streaming.common import latest_snapshot, publish_snapshot
 from tallyframe.sources.store import FolderStore, JdbcStore, range_predicates
 from tallyframe.streaming.fire import stream_calls_by_month
 
@@ -63,31 +65,60 @@ def _votes(spark, rows):
     return spark.createDataFrame(rows, "userid bigint, movieid bigint, rating double, timestamp bigint")
 
 
-def test_merge_is_idempotent_and_order_free(spark, tmp_path):
+def test_merge_is_idempotent_and_order_free(spark, tmp_path, monkeypatch):
+    monkeypatch.setattr("tallyframe.operators.merge.PARTS_TO_MERGE", 3)
     a = [(1, 10, 3.0, 100), (1, 10, 4.0, 200), (2, 10, 5.0, 100)]
     b = [(1, 10, 1.0, 150), (2, 10, 2.0, 100), (3, 11, 2.5, 50), (3, 11, 2.5, 50)]
-    pref = [-F.col("timestamp"), -F.col("rating")]
-    first, second = str(tmp_path / "ab"), str(tmp_path / "ba")
-    merge_into(_votes(spark, a), first, ["userid", "movieid"], pref, buckets=4)
-    merge_into(_votes(spark, b), first, ["userid", "movieid"], pref, buckets=4)
-    merge_into(_votes(spark, b), second, ["userid", "movieid"], pref, buckets=4)
-    merge_into(_votes(spark, a), second, ["userid", "movieid"], pref, buckets=4)
-    merge_into(_votes(spark, a), second, ["userid", "movieid"], pref, buckets=4)
+    how = ["userid", "movieid"], [-F.col("timestamp"), -F.col("rating")]
     want = [(1, 10, 4.0, 200), (2, 10, 5.0, 100), (3, 11, 2.5, 50)]
-    for path in (first, second):
-        got = sorted(tuple(r) for r in read_keyed_table(spark, path).select("userid", "movieid", "rating", "timestamp").collect())
-        assert got == want
+    for path, batches in ((str(tmp_path / "ab"), [a, b]), (str(tmp_path / "ba"), [b, a, a, b, a])):
+        for batch in batches:
+            merge_into(_votes(spark, batch), path, *how)
+        for table in (read_keyed_table(spark, path, *how), merge_parts(spark, path, *how)):
+            assert sorted(tuple(r) for r in table.select("userid", "movieid", "rating", "timestamp").collect()) == want
+        assert len(finished_versions(spark, path)) == 1
 
 
-def test_upsert_replaces_known_keys(spark, tmp_path):
-    target = str(tmp_path / "t")
-    schema = "RowID string, v string"
+def test_upsert_replaces_known_keys_and_survives_a_stop(spark, tmp_path):
+    target, schema = str(tmp_path / "t"), "RowID string, v string"
     merge_into(spark.createDataFrame([("a", "old"), ("b", "old")], schema), target, ["RowID"])
     merge_into(spark.createDataFrame([("a", "new"), ("c", "new")], schema), target, ["RowID"])
-    got = sorted(tuple(r) for r in read_keyed_table(spark, target).collect())
+    # A write that stopped before it was listed, as a lost job leaves it.
+    spark.createDataFrame([("a", "lost")], schema).write.parquet(f"{target}/versions/stopped")
+    got = sorted(tuple(r) for r in read_keyed_table(spark, target, ["RowID"]).collect())
     assert got == [("a", "new"), ("b", "old"), ("c", "new")]
 
 
+def test_merge_refuses_a_folder_with_another_table(spark, tmp_path):
+    spark.range(3).write.parquet(str(tmp_path / "t"))
+    with pytest.raises(ValueError):
+        merge_into(spark.range(2), str(tmp_path / "t"), ["id"])
+
+
+def test_half_written_snapshot_is_not_read(spark, tmp_path):
+    out = str(tmp_path / "out")
+    publish_snapshot(out)(spark.range(3), 0)
+    publish_snapshot(out)(spark.range(5), 1)
+    spark.range(9).write.parquet(f"{out}/versions/stopped")
+    assert latest_snapshot(spark, out).count() == 5
+
+
+def test_database_store_hides_its_address_and_recreates_tables():
+    for url in ("jdbc:sqlserver://db:1433;user=u;password=made-up-secret", "jdbc:postgresql://u:made-up-secret@db/x?a=b", "made-up-secret"):
+        store = JdbcStore(url, {"password": "made-up-secret"})
+        assert "made-up-secret" not in repr(store) and "truncate" not in store.write_options("t")
+        assert store.write_options("t")["dbtable"] == "t"
+
+
+def test_report_is_complete_and_reads_the_export_once(spark, sf001):
+    from tallyframe.plans import fire
+
+    lines = []
+    answers = fire.report_answers(spark.read.parquet(f"{sf001}/fire_calls.parquet"), report=lines.append)
+    assert "fire_calls.parquet" not in "".join(answers.inputFiles())
+    assert len(lines) == 1 + len(fire.REPORT_QUESTIONS) + answers.count()
+
+
 def test_replace_with_counts_never_counts_twice(spark, tmp_path):
     store = FolderStore(str(tmp_path / "store"))
     store.replace(spark.createDataFrame([(1, "A"), (2, "A"), (3, "B"), (4, None)], "id bigint, country string"), "citizens")
