@@ -10,11 +10,14 @@ import pyarrow as pa
 # The six ASCII white-space characters, which separate words everywhere in this package.
 SPACE = re.compile(rb"[\x09-\x0d\x20]")
 BLOCK_BYTES = 1 << 20
+ROWS_AT_A_TIME = 128
 
 
-def text_bytes(column: pa.Array) -> list[bytes]:
-    """The texts of an Arrow string column as UTF-8; a null text is empty."""
-    return [t or b"" for t in column.cast(pa.large_binary()).to_pylist()]
+def text_bytes(column: pa.Array) -> Iterator[bytes]:
+    """The texts of an Arrow string column as UTF-8, a few at a time; a null text is empty."""
+    for start in range(0, len(column), ROWS_AT_A_TIME):
+        for text in column.slice(start, ROWS_AT_A_TIME).cast(pa.large_binary()).to_pylist():
+            yield text or b""
 
 
 def word_blocks(text: bytes, size: int = BLOCK_BYTES) -> Iterator[list[bytes]]:

@@ -34,7 +34,7 @@ MAX_TOKENS = 2048
 CHUNK_BYTES = 1 << 18
 # When so many states or word counts are held, they are dropped and built anew.
 MAX_STATES = 400_000
-MAX_WORDS = 1_000_000
+MAX_WORDS = 500_000
 MAX_WORD_BYTES = 64
 # ASCII letters with punctuation after them; an apostrophe may start a contraction instead.
 PUNCTUATED = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
@@ -219,9 +219,9 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = transducer(tokenizer_file).text_tokens
         for batch in batches:
-            texts = text_bytes(batch.column(1))
-            sizes = pa.array(map(len, texts), pa.int64())
-            yield pa.RecordBatch.from_arrays([batch.column(0), sizes, pa.array(map(tokens, texts), pa.int64())], names)
+            counted = [(len(text), tokens(text)) for text in text_bytes(batch.column(1))]
+            sizes = [pa.array([c[i] for c in counted], pa.int64()) for i in (0, 1)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *sizes], names)
 
     kind = docs.schema[id_col].dataType.simpleString()
     names = [id_col, "n_bytes", "n_tokens"]
