@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyframe.llm.texts import text_bytes
+from tallyframe.llm.texts import map_texts, text_bytes
 from tallyframe.sources.tables import read_table
 
 UNDETERMINED = "und"
@@ -142,8 +142,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
 
     kind = docs.schema[id_col].dataType.simpleString()
     names = [id_col, "lang_pred", "score"]
-    return docs.select(id_col, text_col, has_letter(text_col).alias("letters")).mapInArrow(
-        identify, f"`{id_col}` {kind}, lang_pred string, score double"
+    return map_texts(
+        docs.select(id_col, text_col, has_letter(text_col).alias("letters")), identify, f"`{id_col}` {kind}, lang_pred string, score double"
     )
 
 
@@ -158,7 +158,7 @@ def drop_unidentified(docs: DataFrame, trees: ContextTrees, text_col: str = "tex
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(known, pa.bool_()))
 
     place = docs.columns.index(text_col)
-    return docs.select("*", has_letter(text_col)).mapInArrow(keep, docs.schema)
+    return map_texts(docs.select("*", has_letter(text_col)), keep, docs.schema)
 
 
 def held_out(id_col: str = "doc_id") -> Column:

@@ -13,7 +13,7 @@ from collections.abc import Iterable, Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 
-from tallyframe.llm.texts import text_bytes
+from tallyframe.llm.texts import map_texts, text_bytes
 from tallyframe.sources.tables import read_table
 
 # SPDX identifiers, each with the names that notices use for the licence.
@@ -150,7 +150,7 @@ def find_licences(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text
 
     columns = [id_col, "licences", "licence_sentences"]
     kind = docs.schema[id_col].dataType.simpleString()
-    return docs.select(id_col, text_col).mapInArrow(scan, f"`{id_col}` {kind}, licences array<string>, licence_sentences bigint")
+    return map_texts(docs.select(id_col, text_col), scan, f"`{id_col}` {kind}, licences array<string>, licence_sentences bigint")
 
 
 def documents_licences(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyframe.llm.components import connected_components
-from tallyframe.llm.texts import text_bytes, word_blocks
+from tallyframe.llm.texts import map_texts, text_bytes, word_blocks
 from tallyframe.operators.joins import join_dimension
 from tallyframe.operators.lineage import cut_lineage
 from tallyframe.sources.tables import read_table
@@ -68,7 +68,7 @@ def fingerprints(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text"
             prints = np.array([fingerprint(t, shingle_words) for t in text_bytes(batch.column(1))], np.uint64)
             yield pa.RecordBatch.from_arrays([batch.column(0), pa.array(prints.view(np.int64))], ["id", "fingerprint"])
 
-    return docs.select(F.col(id_col).cast("bigint"), text_col).mapInArrow(hash_texts, "id bigint, fingerprint bigint")
+    return map_texts(docs.select(F.col(id_col).cast("bigint"), text_col), hash_texts, "id bigint, fingerprint bigint")
 
 
 def close_pairs(left: np.ndarray, right: np.ndarray, radius: int) -> tuple[np.ndarray, np.ndarray]:

@@ -3,14 +3,28 @@
 from __future__ import annotations
 
 import re
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import pyarrow as pa
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 # The six ASCII white-space characters, which separate words everywhere in this package.
 SPACE = re.compile(rb"[\x09-\x0d\x20]")
 BLOCK_BYTES = 1 << 20
 ROWS_AT_A_TIME = 128
+# Texts can be long, so Spark hands over fewer at a time than its default of 10,000 rows.
+BATCH_LIMITS = {"spark.sql.execution.arrow.maxRecordsPerBatch": "1000", "spark.sql.execution.arrow.maxBytesPerBatch": "16m"}
+
+
+def map_texts(table: DataFrame, function: Callable, schema: str | StructType) -> DataFrame:
+    """``table.mapInArrow`` with ``BATCH_LIMITS``, which are set in the session where it has no
+    limits of its own."""
+    conf = table.sparkSession.conf
+    for option, limit in BATCH_LIMITS.items():
+        if conf.get(option, None) is None:
+            conf.set(option, limit)
+    return table.mapInArrow(function, schema)
 
 
 def text_bytes(column: pa.Array) -> Iterator[bytes]:

@@ -26,7 +26,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from tokenizers import Tokenizer
 
-from tallyframe.llm.texts import text_bytes
+from tallyframe.llm.texts import map_texts, text_bytes
 from tallyframe.sources.tables import read_table
 
 TOKENIZER_FILE = "word_bpe_49k.json"
@@ -225,7 +225,7 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     kind = docs.schema[id_col].dataType.simpleString()
     names = [id_col, "n_bytes", "n_tokens"]
-    return docs.select(id_col, text_col).mapInArrow(count, f"`{id_col}` {kind}, n_bytes bigint, n_tokens bigint")
+    return map_texts(docs.select(id_col, text_col), count, f"`{id_col}` {kind}, n_bytes bigint, n_tokens bigint")
 
 
 def documents_token_counts(spark: SparkSession, tables_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
