@@ -16,9 +16,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tallyframe.plans import citizens, fire, ratings, realestate, recommend, sensors
+from tallyframe.plans import citizens, fire, incidents, people, profile, ratings, realestate, recommend, sensor_history, sensors
 
-PLAN_MODULES = [fire, ratings, sensors, citizens, realestate, recommend]
+PLAN_MODULES = [fire, incidents, ratings, sensors, sensor_history, citizens, people, realestate, recommend, profile]
 
 
 def available_jobs() -> dict[str, Callable]:

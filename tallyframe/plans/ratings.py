@@ -33,6 +33,8 @@ from tallyframe.sources.store import FolderStore, Store
 from tallyframe.sources.tables import read_table
 
 DEFAULT_GENRE = "Comedy"
+# Votes that make up a title's early reception.
+EARLY_VOTES = 100
 DEFAULT_SINCE = 2011
 DEFAULT_UNTIL = 2019
 DISTINCT_RSD = 0.01
@@ -332,6 +334,26 @@ def current_votes(ratings: DataFrame) -> DataFrame:
     return pick_per_key(ratings, ["userid", "movieid"], F.struct(-F.col("timestamp"), -F.col("rating")))
 
 
+def rating_drift(ratings: DataFrame, first: int = EARLY_VOTES) -> DataFrame:
+    """Per title the mean rating of its ``first`` votes, that of all later ones, and the drift
+    from one to the other (NULL without later votes).
+
+    Only the first votes are put in order: every task trims its share of a title's votes before
+    they are shuffled, and the later votes are what the title's totals leave over.
+    """
+    in_order = Window.partitionBy("movieid").orderBy("timestamp", "userid", "rating")
+    early = ratings.withColumn("_place", F.row_number().over(in_order)).where(F.col("_place") <= first)
+    early = early.groupBy("movieid").agg(F.count("*").alias("early_votes"), F.sum("rating").alias("_early"))
+    totals = ratings.groupBy("movieid").agg(F.count("*").alias("_votes"), F.sum("rating").alias("_sum"))
+    later_votes = F.col("_votes") - F.col("early_votes")
+    early_avg = F.col("_early") / F.col("early_votes")
+    later_avg = F.try_divide(F.col("_sum") - F.col("_early"), later_votes)
+    return totals.join(early, "movieid").select(
+        "movieid", "early_votes", later_votes.alias("later_votes"), early_avg.alias("early_avg"), later_avg.alias("later_avg"),
+        (later_avg - early_avg).alias("drift"),
+    )
+
+
 def approx_distinct_users_by_year(ratings: DataFrame) -> DataFrame:
     """Estimated distinct voters per UTC vote year (HyperLogLog++)."""
     return ratings.groupBy(vote_year().alias("year")).agg(
@@ -399,6 +421,11 @@ def _tables(spark: SparkSession, tables_dir: str) -> tuple[DataFrame, DataFrame]
     return read_table(spark, tables_dir, "ratings"), read_table(spark, tables_dir, "movies")
 
 
+def ratings_rating_drift(spark: SparkSession, tables_dir: str, first: int = EARLY_VOTES) -> DataFrame:
+    """Per title, the mean rating of its first hundred votes against that of its later votes."""
+    return rating_drift(read_table(spark, tables_dir, "ratings"), first)
+
+
 def ratings_enriched(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every vote with its title, genres and UTC time (one row per matching catalogue row)."""
     return votes(*_tables(spark, tables_dir))
@@ -672,3 +699,9 @@ RATINGS_USER_ACTIVITY_SQL = (
     "avg(rating) AS avg_rating, make_timestamp(min(timestamp) * 1000000) AS first_vote, "
     "make_timestamp(max(timestamp) * 1000000) AS last_vote FROM ratings GROUP BY 1"
 )
+RATINGS_RATING_DRIFT_SQL = """
+SELECT movieid, count(*) FILTER (place <= 100) AS early_votes, count(*) FILTER (place > 100) AS later_votes,
+  avg(rating) FILTER (place <= 100) AS early_avg, avg(rating) FILTER (place > 100) AS later_avg,
+  avg(rating) FILTER (place > 100) - avg(rating) FILTER (place <= 100) AS drift
+FROM (SELECT *, row_number() OVER (PARTITION BY movieid ORDER BY timestamp, userid, rating) AS place FROM ratings) AS r GROUP BY 1
+"""

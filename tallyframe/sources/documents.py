@@ -14,11 +14,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 
 def read_document_export(
-    spark: SparkSession, path: str, sampling_ratio: float = 1.0, **options: str
+    spark: SparkSession, path: str, sampling_ratio: float = 1.0, schema: str | None = None, **options: str
 ) -> DataFrame:
     """A JSON Lines export.  ``sampling_ratio`` is the share of documents used to infer the
-    schema (1.0 reads every document, so no rare field is missed)."""
-    return spark.read.options(**options).option("samplingRatio", str(sampling_ratio)).json(path)
+    schema (1.0 reads every document, so no rare field is missed); a given ``schema`` saves
+    that pass."""
+    return spark.read.options(**options).option("samplingRatio", str(sampling_ratio)).json(path, schema=schema)
 
 
 def write_document_export(df: DataFrame, path: str) -> None:
@@ -33,8 +34,8 @@ class DocumentExports:
     root: str
     options: dict[str, str] = field(default_factory=dict)
 
-    def read(self, spark: SparkSession, collection: str) -> DataFrame:
-        return read_document_export(spark, f"{self.root.rstrip('/')}/{collection}", **self.options)
+    def read(self, spark: SparkSession, collection: str, schema: str | None = None) -> DataFrame:
+        return read_document_export(spark, f"{self.root.rstrip('/')}/{collection}", schema=schema, **self.options)
 
     def replace(self, df: DataFrame, collection: str) -> None:
         write_document_export(df, f"{self.root.rstrip('/')}/{collection}")
@@ -52,8 +53,8 @@ class DocumentStore:
     def _options(self, collection: str) -> dict[str, str]:
         return {"database": self.database, "collection": collection} | self.options
 
-    def read(self, spark: SparkSession, collection: str) -> DataFrame:
-        return spark.read.format(self.fmt).options(**self._options(collection)).load()
+    def read(self, spark: SparkSession, collection: str, schema: str | None = None) -> DataFrame:
+        return spark.read.format(self.fmt).options(**self._options(collection)).load(schema=schema)
 
     def replace(self, df: DataFrame, collection: str) -> None:
         df.write.format(self.fmt).mode("overwrite").options(**self._options(collection)).save()
