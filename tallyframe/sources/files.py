@@ -54,9 +54,12 @@ def write_partitions_replacing(df: DataFrame, path: str, column: str) -> None:
     Only the sub-folders whose values occur in ``df`` are replaced; the others are left as
     they are.  Spark writes the new files aside and swaps whole partitions in at commit, so a
     job that stops part-way leaves earlier partitions intact and a rerun writes the same files.
+    Rows are first brought together by ``column``, in tasks of even size, so that a sub-folder
+    gets a few large files rather than one from every task.
     """
     (
-        df.write.mode("overwrite")
+        df.hint("rebalance", column)
+        .write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(column)
         .parquet(path)
