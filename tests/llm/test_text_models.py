@@ -98,7 +98,7 @@ def test_distributions_of_the_tree_add_up_to_one(spark):
         last = [tree.score(tree.numbers([*before, w]))[-1] for w in words]
         rare = tree.score(tree.numbers([*before, b"never seen"]))[-1]
         assert sum(10**p for p in last) + 10**rare * unseen == pytest.approx(1, abs=1e-6)
-    assert len(tree.levels[0].contexts) and len(tree.levels[1].contexts)
+    assert tree.levels[0].kept.any() and tree.levels[1].kept.any()
 
 
 def test_scores_of_odd_rows(docs, no_docs):
