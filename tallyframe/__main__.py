@@ -16,7 +16,9 @@ import inspect
 import sys
 from collections.abc import Callable
 
-from tallyframe.plans import citizens, fire, incidents, people, profile, ratings, realestate, recommend, sensor_history, sensors
+from tallyframe.plans import (
+    citizens, comparable_sales, fire, incidents, people, profile, ratings, realestate, recommend, sensor_history, sensors,
+)
 
 PLAN_MODULES = [fire, incidents, ratings, sensors, sensor_history, citizens, people, realestate, recommend, profile]
 
