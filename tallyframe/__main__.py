@@ -20,7 +20,7 @@ from tallyframe.plans import (
     citizens, comparable_sales, fire, incidents, people, profile, ratings, realestate, recommend, sensor_history, sensors,
 )
 
-PLAN_MODULES = [fire, incidents, ratings, sensors, sensor_history, citizens, people, realestate, recommend, profile]
+PLAN_MODULES = [fire, incidents, ratings, sensors, sensor_history, citizens, people, realestate, comparable_sales, recommend, profile]
 
 
 def available_jobs() -> dict[str, Callable]:
