@@ -22,6 +22,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.operators.layout import ordered_running_sum
+from tallyframe.operators.lineage import cut_lineage
 from tallyframe.sources.tables import read_table
 
 NEIGHBOURS = 20
@@ -104,19 +105,26 @@ def place_on_curves(vectors: DataFrame, longest: float, curves: int, seed: int =
 
 
 def best_of_tile(table: pa.Table, k: int) -> pa.Table:
-    """The ``k`` nearest vectors of a tile to each query in it, ties to the smaller id."""
+    """The ``k`` nearest vectors of a tile to each query in it, ties to the smaller id.  Of the
+    rows that share an id, the nearest counts."""
     table = table.combine_chunks()
     is_query = table.column("is_query").to_numpy()
     ids, rows = table.column("id").to_numpy(), matrix(table.column("vector").combine_chunks())
     queries, query_ids, rows, ids = rows[is_query], ids[is_query], rows[~is_query], ids[~is_query]
+    by_id = np.argsort(ids, kind="stable")
+    rows, ids = rows[by_id], ids[by_id]
+    starts = np.flatnonzero(np.diff(ids, prepend=ids[:1] - 1))
     found = [(np.zeros(0, np.int64), np.zeros(0, np.int64), np.zeros(0))]
     for start in range(0, len(queries) if len(ids) else 0, QUERIES_AT_A_TIME):
         part, part_ids = queries[start : start + QUERIES_AT_A_TIME], query_ids[start : start + QUERIES_AT_A_TIME]
         scores = np.where(part_ids[:, None] == ids, -np.inf, part @ rows.T)
-        last = np.partition(scores, -k, axis=1)[:, -k] if len(ids) > k else np.full(len(part), -np.inf)
+        best = np.maximum.reduceat(scores, starts, axis=1) if len(starts) < len(ids) else scores
+        last = np.partition(best, -k, axis=1)[:, -k] if len(starts) > k else np.full(len(part), -np.inf)
         q, v = np.nonzero((scores >= last[:, None] - MARGIN) & np.isfinite(scores))
         exact = np.einsum("ij,ij->i", part[q], rows[v])
-        order = np.lexsort((ids[v], -exact, q))
+        order = np.lexsort((-exact, ids[v], q))
+        order = order[np.diff(q[order], prepend=-1).astype(bool) | np.diff(ids[v[order]], prepend=0).astype(bool)]
+        order = order[np.lexsort((ids[v[order]], -exact[order], q[order]))]
         q, v, exact = q[order], v[order], exact[order]
         first = np.searchsorted(q, q)
         kept = np.arange(len(q)) - first < k
@@ -134,7 +142,9 @@ def nearest_neighbours(
     Unusable vectors (see :func:`usable_vectors`) take no part.  Rows with a query's own id are
     not its neighbours, and rows that repeat an id count once.  Other columns are not read.
     """
-    sound = usable_vectors(vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), queries.alias("chosen")), "vector")
+    named = vectors.select(F.col(id_col).cast("bigint").alias("id"), F.col(vector_col).alias("vector"), queries.alias("chosen"))
+    # Copies of a row would fill the windows in place of other vectors.
+    sound = cut_lineage(usable_vectors(named, "vector").distinct())
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
     rows, longest = sound.agg(F.count("*"), F.max(F.sqrt(square))).first()
     roles = sound.withColumn("is_query", F.explode(F.when(F.col("chosen"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))

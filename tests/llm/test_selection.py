@@ -6,13 +6,14 @@ import os
 from collections import defaultdict
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyframe.llm.licences import SENTENCES, find_licences, licences_of, sentence_names
 from tallyframe.llm.mixing import mix_documents, mixing_plan, words_taken
-from tallyframe.llm.neighbours import hilbert_key, nearest_neighbours
+from tallyframe.llm.neighbours import best_of_tile, hilbert_key, nearest_neighbours
 from tallyframe.llm.packing import CAPACITIES, pack
 from tallyframe.llm.url_rules import CRAWL_RULES, judge_urls
 
@@ -125,6 +126,16 @@ def test_neighbours_of_odd_vectors(spark):
     assert nearest_neighbours(table.limit(0), F.col("vec_id") % 20 == 0).count() == 0
 
 
+def test_repeated_rows_take_no_neighbours_place(spark):
+    # Made-up vectors: every row stands twice, the nearest one 30 times more, and id 2 also has a worse vector.
+    rows = [(i, [1.0, 1 - i / 100]) for i in range(60)] * 2 + [(1, [1.0, 0.99])] * 30 + [(2, [0.5, 0.0])]
+    table = spark.createDataFrame(rows, "vec_id bigint, embedding array<double>")
+    got = nearest_neighbours(table, F.col("vec_id") == 0).orderBy("rank").collect()
+    assert [(r.rank, r.vec_id) for r in got] == [(i, i) for i in range(1, 21)]
+    columns = {"id": [0] + [r[0] for r in rows], "is_query": [True] + [False] * len(rows), "vector": [[1.0, 1.0]] + [r[1] for r in rows]}
+    assert best_of_tile(pa.table(columns), 20).column("vec_id").to_pylist() == list(range(1, 21))
+
+
 def test_pipeline_stages_on_odd_rows_and_no_rows(spark, docs, no_docs, data_root):
     counts = []
     for table in (docs.union(docs), no_docs):
