@@ -9,12 +9,15 @@ Where vectors spread evenly over many dimensions, neighbours are barely nearer t
 any curve, so the window is a share of the table rather than a fixed number of rows.
 
 Longer vectors have larger inner products.  An added coordinate brings all vectors to one
-length, after which the nearest by angle are those with the largest inner product.
+length, after which the nearest by angle are those with the largest inner product.  Beside a much
+longer vector, that coordinate would leave the others little room on the curves.  So vectors are
+put in bands by length, each with its own curves, and a query searches every band.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Callable, Iterable, Iterator
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
@@ -29,7 +32,7 @@ NEIGHBOURS = 20
 CURVES = 10
 # Dimensions of a curve and bits for each; their product fits a signed bigint.
 DIMENSIONS, BITS = 8, 7
-# A query's window on each curve: this share of the vectors, and this many at least.
+# A query's window on each curve: this share of the band's vectors, and this many at least.
 WINDOW_SHARE, LEAST_WINDOW = 0.2, 2_000
 # Vectors and queries that meet in one group, and queries scored at a time.
 TILE_ROWS, TILE_QUERIES, QUERIES_AT_A_TIME = 4_096, 16_384, 256
@@ -78,30 +81,58 @@ def matrix(column: pa.Array) -> np.ndarray:
     return column.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(len(column), -1)
 
 
-def place_on_curves(vectors: DataFrame, longest: float, curves: int, seed: int = 7) -> DataFrame:
-    """``curve, key`` added to each row of ``id, is_query, vector``, once for each curve."""
+class Band(NamedTuple):
+    """Vectors whose lengths differ by less than a factor of two: how many, the longest one's
+    length, the curves they are put on, and how many places all earlier bands' curves have."""
+
+    rows: int
+    longest: float
+    curves: int
+    start: int
+
+
+def half_window(rows: int, window_share: float) -> int:
+    return max(LEAST_WINDOW, int(rows * window_share)) // 2
+
+
+def bands_of(vectors: DataFrame, curves: int, window_share: float) -> dict[int, Band]:
+    """The bands of a table with ``band, length``.  One that fits in half a window needs a single
+    curve, on which every query meets all of it."""
+    bands, start = {}, 0
+    for band, rows, longest in vectors.groupBy("band").agg(F.count("*"), F.max("length")).orderBy("band").collect():
+        bands[band] = Band(rows, longest, curves if rows > half_window(rows, window_share) else 1, start)
+        start += rows * bands[band].curves
+    return bands
+
+
+def place_on_curves(vectors: DataFrame, bands: dict[int, Band], seed: int = 7) -> DataFrame:
+    """``curve, key`` added to each row of ``id, is_query, vector, band``, once for each curve of
+    its band; a query is put on the curves of all bands."""
 
     def place(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             if not batch.num_rows:
                 continue
-            rows = matrix(batch.column(2)) / longest
-            square = np.einsum("ij,ij->i", rows, rows)
+            rows, own_band = matrix(batch.column(2)), batch.column(3).to_numpy()
             query = batch.column(1).to_numpy(zero_copy_only=False)
-            added = np.where(query, 0, np.sqrt(np.maximum(0, 1 - square)))
-            rows = np.column_stack([rows / np.where(query, np.sqrt(square), 1)[:, None], added])
+            rows /= np.where(query, np.linalg.norm(rows, axis=1), [bands[band].longest for band in own_band])[:, None]
+            added = np.where(query, 0, np.sqrt(np.maximum(0, 1 - np.einsum("ij,ij->i", rows, rows))))
+            rows = np.column_stack([rows, added])
             random = np.random.default_rng(seed)
-            for curve in range(curves):
+            for curve in range(max(band.curves for band in bands.values())):
                 turn = np.linalg.qr(random.standard_normal((rows.shape[1], rows.shape[1])))[0][:, :DIMENSIONS]
                 shift = random.uniform(0, 2, turn.shape[1])
                 # Coordinates have about unit variance; six of their eight units are in use.
                 cells = (rows @ turn * np.sqrt(rows.shape[1]) + 3 + shift) * (2**BITS / 8)
                 key = hilbert_key(np.clip(cells, 0, 2**BITS - 1))
-                curve_column = pa.array(np.full(len(key), curve, np.int32))
-                yield pa.RecordBatch.from_arrays([*batch.columns, curve_column, pa.array(key)], [*batch.schema.names, "curve", "key"])
+                for band in (band for band in bands if curve < bands[band].curves):
+                    here = np.flatnonzero(query | (own_band == band))
+                    columns = [column.take(pa.array(here)) for column in batch.columns[:3]]
+                    columns += [pa.array(np.full(len(here), value, np.int32)) for value in (band, curve)]
+                    yield pa.RecordBatch.from_arrays([*columns, pa.array(key[here])], [*batch.schema.names, "curve", "key"])
 
     kind = vectors.schema["vector"].dataType.simpleString()
-    return vectors.mapInArrow(place, f"id bigint, is_query boolean, vector {kind}, curve int, key bigint")
+    return vectors.mapInArrow(place, f"id bigint, is_query boolean, vector {kind}, band int, curve int, key bigint")
 
 
 def best_of_tile(table: pa.Table, k: int) -> pa.Table:
@@ -146,22 +177,35 @@ def nearest_neighbours(
     # Copies of a row would fill the windows in place of other vectors.
     sound = cut_lineage(usable_vectors(named, "vector").distinct())
     square = F.aggregate("vector", F.lit(0.0), lambda total, x: total + x.cast("double") * x.cast("double"))
-    rows, longest = sound.agg(F.count("*"), F.max(F.sqrt(square))).first()
-    roles = sound.withColumn("is_query", F.explode(F.when(F.col("chosen"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
-    placed = place_on_curves(roles.select("id", "is_query", "vector"), longest or 1.0, curves)
-    passed = ordered_running_sum(placed, ["curve", "key", "id", "is_query"], F.when(F.col("is_query"), 0).otherwise(1), "passed", inclusive=False)
-    # Every curve holds all vectors, so a vector's place on its curve is what is left over.
-    place = F.col("passed") - F.col("curve") * rows
-    reach = max(LEAST_WINDOW, int(rows * window_share)) // 2
-    last_tile = max(0, rows - 1) // TILE_ROWS
-    shares = reach // (10 * TILE_QUERIES) + 1
-    tile = F.floor(place / TILE_ROWS).cast("bigint")
-    first = F.greatest(F.lit(0), F.floor((place - reach) / TILE_ROWS)).cast("bigint")
-    last = F.least(F.lit(last_tile), F.floor((place + reach) / TILE_ROWS)).cast("bigint")
+    # The bounds keep the length of extreme vectors, whose square is no double, a number.
+    measured = sound.withColumn("length", F.greatest(F.lit(1e-162), F.least(F.lit(1e154), F.sqrt(square))))
+    longest, asking = measured.agg(F.max("length"), F.count_if("chosen")).first()
+    measured = measured.withColumn("band", F.floor(F.greatest(F.lit(0.0), F.log2(F.lit(longest or 1.0)) - F.log2("length"))).cast("int"))
+    bands = bands_of(measured, curves, window_share) or {0: Band(0, 1.0, 1, 0)}
+    roles = measured.withColumn("is_query", F.explode(F.when(F.col("chosen"), F.array(F.lit(False), F.lit(True))).otherwise(F.array(F.lit(False)))))
+    placed = place_on_curves(roles.select("id", "is_query", "vector", "band"), bands)
+    passed = ordered_running_sum(placed, ["band", "curve", "key", "id", "is_query"], F.when(F.col("is_query"), 0).otherwise(1), "passed", inclusive=False)
+
+    def of_band(value: Callable[[Band], int]) -> Column:
+        known = F.create_map(*[F.lit(x) for band in bands for x in (band, value(bands[band]))])
+        return F.element_at(known, F.col("band")).cast("bigint")
+
+    def shares_of(band: Band) -> int:
+        """In how many groups the queries that meet at one tile are dealt."""
+        met = min(1, (2 * half_window(band.rows, window_share) + TILE_ROWS) / max(1, band.rows))
+        return int(asking * met) // TILE_QUERIES + 1
+
+    # Every curve holds all vectors of its band, so a vector's place on its curve is what is left over.
+    place = F.col("passed") - of_band(lambda band: band.start) - F.col("curve") * of_band(lambda band: band.rows)
+    reach, shares = of_band(lambda band: half_window(band.rows, window_share)), of_band(shares_of)
+    last_tile = of_band(lambda band: max(0, band.rows - 1) // TILE_ROWS)
+    tile = F.floor(F.col("place") / TILE_ROWS).cast("bigint")
+    first = F.greatest(F.lit(0), F.floor((F.col("place") - reach) / TILE_ROWS)).cast("bigint")
+    last = F.least(last_tile, F.floor((F.col("place") + reach) / TILE_ROWS)).cast("bigint")
     tiles = F.when(F.col("is_query"), F.sequence(first, last)).otherwise(F.array(tile))
-    share = F.when(F.col("is_query"), F.array(F.pmod(F.xxhash64("id"), F.lit(shares)))).otherwise(F.sequence(F.lit(0), F.lit(shares - 1)).cast("array<bigint>"))
-    meeting = passed.withColumn("tile", F.explode(tiles)).withColumn("share", F.explode(share))
-    near = meeting.select("id", "is_query", "vector", "curve", "tile", "share").groupBy("curve", "tile", "share").applyInArrow(
+    share = F.when(F.col("is_query"), F.array(F.pmod(F.xxhash64("id"), shares))).otherwise(F.sequence(F.lit(0).cast("bigint"), shares - 1))
+    meeting = passed.withColumn("place", place).withColumn("tile", F.explode(tiles)).withColumn("share", F.explode(share))
+    near = meeting.select("id", "is_query", "vector", "band", "curve", "tile", "share").groupBy("band", "curve", "tile", "share").applyInArrow(
         lambda table: best_of_tile(table, k), "query_id bigint, vec_id bigint, score double"
     )
     merged = near.groupBy("query_id", "vec_id").agg(F.max("score").alias("score"))

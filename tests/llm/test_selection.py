@@ -98,10 +98,13 @@ def test_hilbert_curve_visits_every_cell_through_neighbours():
     assert sorted(keys) == list(range(512)) and (np.abs(np.diff(path, axis=0)).sum(axis=1) == 1).all()
 
 
-def test_neighbours_reach_nine_tenths_of_brute_force(spark, data_root, monkeypatch):
+@pytest.mark.parametrize("lengths", ["equal", "one long", "uneven"])
+def test_neighbours_reach_nine_tenths_of_brute_force(spark, data_root, monkeypatch, lengths):
     monkeypatch.setattr("tallyframe.llm.neighbours.LEAST_WINDOW", 10)
     monkeypatch.setattr("tallyframe.llm.neighbours.TILE_ROWS", 64)
     table = spark.read.parquet(os.path.join(data_root, "sf0.1", "embeddings.parquet"))
+    factor = {"equal": F.lit(1.0), "one long": F.when(F.col("vec_id") == 7, 100.0).otherwise(1.0), "uneven": F.exp(F.col("vec_id") % 101 / 50)}[lengths]
+    table = table.select("vec_id", F.transform("embedding", lambda x: x * factor).alias("embedding"))
     rows = table.toPandas()
     ids, vectors = rows.vec_id.to_numpy(), np.stack(rows.embedding).astype(float)
     found = defaultdict(set)
