@@ -42,6 +42,9 @@ NAMES = {
 SUBJECTS = ("", "this work is ", "this software is ", "this file is ", "this program is ", "this project is ", "this code is ", "the source code is ")
 ACTS = ("licensed under ", "released under ", "distributed under ", "available under ", "published under ")
 TERMS = ("", "the ", "a ", "the terms of the ", "the terms of ")
+# Where a sentence below says HOLDER, a text may have any name of up to LONGEST_NAME bytes.
+HOLDER, LONGEST_NAME = "the copyright holder", 1_000
+GNU_NOTICE = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
 # Sentences of whole licence texts, by the names that LICENCE_SEQUENCES uses.
 SENTENCES = {
     "permission": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
@@ -50,22 +53,36 @@ SENTENCES = {
     "redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "source form": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "binary form": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
-    "no endorsement": "Neither the name of the copyright holder nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "no endorsement": f"Neither the name of {HOLDER} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
+    "no use of name": f"The name of {HOLDER} may not be used to endorse or promote products derived from this software without specific prior written permission",
     "apache notice": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
     "gpl 2 notice": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
     "gpl 3 notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
+    "lgpl 2.1 notice": GNU_NOTICE.format("This library", "Lesser", "2.1"),
+    "lgpl 2.1 program notice": GNU_NOTICE.format("This program", "Lesser", "2.1"),
+    "lgpl 3 notice": GNU_NOTICE.format("This library", "Lesser", "3"),
+    "lgpl 3 program notice": GNU_NOTICE.format("This program", "Lesser", "3"),
+    "agpl 3 notice": GNU_NOTICE.format("This program", "Affero", "3"),
+    "agpl 3 library notice": GNU_NOTICE.format("This library", "Affero", "3"),
     "mpl notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "public domain": "This is free and unencumbered software released into the public domain",
 }
 # Tried in this order at each place of a text's sequence.  A notice's own name is its licence.
 LICENCE_SEQUENCES = (
     (("redistribution", "source form", "binary form", "no endorsement"), "BSD-3-Clause"),
+    (("redistribution", "source form", "binary form", "no use of name"), "BSD-3-Clause"),
     (("redistribution", "source form", "binary form"), "BSD-2-Clause"),
     (("permission", "keep notice"), "MIT"),
     (("isc permission",), "ISC"),
     (("apache notice",), "Apache-2.0"),
     (("gpl 2 notice",), "GPL-2.0"),
     (("gpl 3 notice",), "GPL-3.0"),
+    (("lgpl 2.1 notice",), "LGPL-2.1"),
+    (("lgpl 2.1 program notice",), "LGPL-2.1"),
+    (("lgpl 3 notice",), "LGPL-3.0"),
+    (("lgpl 3 program notice",), "LGPL-3.0"),
+    (("agpl 3 notice",), "AGPL-3.0"),
+    (("agpl 3 library notice",), "AGPL-3.0"),
     (("mpl notice",), "MPL-2.0"),
     (("public domain",), "Unlicense"),
     *(((name,), name) for name in NAMES),
@@ -95,6 +112,22 @@ def known_sentences() -> dict[bytes, str]:
 KNOWN = known_sentences()
 # Every beginning of a known sentence, in whole words.
 BEGINNINGS = {b" ".join(words[:i]) for words in map(bytes.split, KNOWN) for i in range(1, len(words) + 1)}
+# What stands before a holder's name, and the three words after it.
+AROUND_HOLDER = [
+    (before + b" ", b" " + b" ".join(after.split()[:3]) + b" ")
+    for before, _, after in (sentence.partition(b" " + normalised(HOLDER) + b" ") for sentence in KNOWN) if after
+]
+
+
+def with_known_holder(run: bytes) -> bytes:
+    """``run`` with HOLDER in place of the name where a sentence has one.  While the name may still
+    go on, the words before it."""
+    for before, after in AROUND_HOLDER:
+        if run.startswith(before):
+            name, found, rest = (run[len(before) :] + b" ").partition(after)
+            if len(name) <= LONGEST_NAME:
+                return (before + normalised(HOLDER) + after + rest).strip() if found else before.strip()
+    return run
 
 
 def sentence_names(text: bytes) -> list[str]:
@@ -108,9 +141,9 @@ def sentence_names(text: bytes) -> list[str]:
     while place < len(fragments):
         run, name, end = fragments[place], None, place + 1
         after = end
-        while run in BEGINNINGS:
-            if run in KNOWN:
-                name, end = KNOWN[run], after
+        while (known := with_known_holder(run)) in BEGINNINGS:
+            if known in KNOWN:
+                name, end = KNOWN[known], after
             if after == len(fragments):
                 break
             run, after = (run + b" " + fragments[after]).strip(), after + 1

@@ -54,6 +54,48 @@ def test_licences_from_notices_and_wrapped_texts(docs, no_docs):
     assert find_licences(no_docs).count() == 0
 
 
+BSD = """Redistribution and use in source and binary forms, with or without
+modification, are permitted provided that the following conditions are
+met:
+
+   * Redistributions of source code must retain the above copyright
+notice, this list of conditions and the following disclaimer.
+   * Redistributions in binary form must reproduce the above
+copyright notice, this list of conditions and the following disclaimer
+in the documentation and/or other materials provided with the
+distribution.
+"""
+GOOGLE = """   * Neither the name of Google Inc. nor the names of its
+contributors may be used to endorse or promote products derived from
+this software without specific prior written permission.
+"""
+AUTHOR = """3. The name of the author may not be used to endorse or promote products
+   derived from this software without specific prior written permission.
+"""
+LGPL_2 = """ * This library is free software; you can redistribute it and/or
+ * modify it under the terms of the GNU Lesser General Public
+ * License as published by the Free Software Foundation; either
+ * version 2.1 of the License, or (at your option) any later version.
+"""
+LGPL_3 = """# This program is free software: you can redistribute it and/or modify
+# it under the terms of the GNU Lesser General Public License as published by
+# the Free Software Foundation, either version 3 of the License, or
+# (at your option) any later version.
+"""
+
+
+@pytest.mark.parametrize(("text", "licence"), [
+    (BSD + GOOGLE, "BSD-3-Clause"),
+    (BSD + GOOGLE.replace("Google Inc.", "the University of\nCalifornia, Berkeley"), "BSD-3-Clause"),
+    (BSD + AUTHOR, "BSD-3-Clause"),
+    (BSD + "Neither the name of the project nor its logo matters.\n" * 50, "BSD-2-Clause"),
+    (LGPL_2, "LGPL-2.1"), (LGPL_3, "LGPL-3.0"), (LGPL_3.replace("program", "library"), "LGPL-3.0"),
+    (LGPL_3.replace("Lesser", "Affero"), "AGPL-3.0"),
+])
+def test_licences_from_standard_texts(text, licence):
+    assert licences_of(sentence_names(text.encode())) == [licence]
+
+
 def test_mix_meets_targets_exactly(spark, docs, documents, no_docs):
     for table in (docs, documents):
         taken = words_taken(table, mixing_plan(table)).select("source", "_size", "_taken", "_plan.target", "_plan.source_size").collect()
