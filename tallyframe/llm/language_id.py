@@ -14,6 +14,7 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -22,45 +23,54 @@ from tallyframe.sources.tables import read_table
 
 UNDETERMINED = "und"
 ORDER = 3
-# The labelled sample: about this many rows of each language, and this many bytes of each text.
+# The labelled sample: about this many rows of each language, with their whole texts.
 SAMPLE_ROWS = 400
-SAMPLE_BYTES = 4_000
 # A context is kept when the sample shows it this often; bytes beyond the commonest share a code.
 LEAST_COUNT = 8
 MOST_SYMBOLS = 128
 SLICE_BYTES = 1 << 20
+# Runs a task gathers before it passes their counts on.
+RUNS_AT_A_TIME = 2_000_000
 # Stands before the first byte of every text.
 LEAD = b"\n" * ORDER
 
 
+def byte_runs(text: bytes) -> Iterator[np.ndarray]:
+    """For each byte of a text the number that it and the ``ORDER`` bytes before it form."""
+    text = LEAD + text.lower()
+    for start in range(0, len(text) - ORDER, SLICE_BYTES):
+        part = np.frombuffer(text[start : start + SLICE_BYTES + ORDER], np.uint8).astype(np.int64)
+        yield sum(part[i : len(part) - ORDER + i] << 8 * (ORDER - i) for i in range(ORDER + 1))
+
+
 class ContextTrees:
     """Frozen byte statistics of several languages: ``bits[context, symbol, language]``."""
 
-    def __init__(self, samples: dict[str, list[bytes]]):
+    def __init__(self, samples: dict[str, tuple[np.ndarray, np.ndarray]]):
+        """``samples`` has the distinct :func:`byte_runs` of each language and their counts."""
         self.languages = sorted(samples)
-        joined = [np.frombuffer(b"".join(LEAD + t.lower() for t in samples[name]), np.uint8) for name in self.languages]
-        counts = sum((np.bincount(text, minlength=256) for text in joined), np.zeros(256, np.int64))
+        runs = [samples[name] for name in self.languages]
+        places = [8 * (ORDER - i) for i in range(ORDER + 1)]
+        counts = sum((np.bincount(run >> place & 255, n, 256) for run, n in runs for place in places), np.zeros(256))
         common = np.argsort(-counts, kind="stable")[: MOST_SYMBOLS - 1]
         self.symbol = np.zeros(256, np.int32)
         self.symbol[common[counts[common] > 0]] = 1 + np.arange((counts[common] > 0).sum())
         self.size = int(self.symbol.max()) + 1
-        coded = [self.symbol[text] for text in joined]
+        coded = [(sum(self.symbol[run >> place & 255].astype(np.int64) * self.size ** (place // 8) for place in places), n) for run, n in runs]
         self.bits = np.full((1, self.size, len(coded)), 8.0)
         self.context = np.zeros(1, np.int32)
         for order in range(ORDER + 1):
             self.grow(coded, order)
         self.bits = self.bits.astype(np.float32)
 
-    def grow(self, coded: list[np.ndarray], order: int) -> None:
+    def grow(self, coded: list[tuple[np.ndarray, np.ndarray]], order: int) -> None:
         """Add the contexts of ``order`` bytes to the trees.  ``context`` maps every string of
         that many bytes to its longest kept suffix."""
         size, width = self.size, self.size**order
         grams = []
-        for text in coded:
-            code = np.zeros(max(0, len(text) - order), np.int64)
-            for i in range(order + 1):
-                code = code * size + text[i : len(text) - order + i]
-            grams.append(np.unique(code, return_counts=True))
+        for run, n in coded:
+            code, same = np.unique(run % size ** (order + 1), return_inverse=True)
+            grams.append((code, np.bincount(same, n, len(code)).astype(np.int64)))
         seen = np.zeros(width, np.int64)
         for code, count in grams:
             np.add.at(seen, code // size, count)
@@ -108,17 +118,36 @@ class ContextTrees:
 def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ContextTrees:
     """Context trees from about ``SAMPLE_ROWS`` rows of each language, chosen by a hash of the id.
 
-    Rows without text or label are left out.
+    Rows without text or label are left out.  Texts are counted whole, where they are read.
     """
+
+    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        found: dict[str, list[np.ndarray]] = {}
+        size = 0
+
+        def counted() -> Iterator[pa.RecordBatch]:
+            for lang, runs in found.items():
+                run, n = np.unique(np.concatenate(runs), return_counts=True)
+                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(run), pa.string()), pa.array(run), pa.array(n)], ["lang", "run", "n"])
+            found.clear()
+
+        for batch in batches:
+            for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+                for runs in byte_runs(text):
+                    found.setdefault(lang, []).append(runs)
+                    size += len(runs)
+                    if size > RUNS_AT_A_TIME:
+                        yield from counted()
+                        size = 0
+        yield from counted()
+
     usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     rows = usable.groupBy(lang_col).count()
     draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) * F.col("count") < SAMPLE_ROWS * 1_000_000
-    start = F.encode(F.substring(text_col, 1, SAMPLE_BYTES), "UTF-8")
-    picked = usable.join(F.broadcast(rows), lang_col).where(draw).select(F.col(lang_col).alias("lang"), start.alias("text"))
-    samples: dict[str, list[bytes]] = {}
-    for lang, text in sorted(tuple(r) for r in picked.collect()):
-        samples.setdefault(lang, []).append(bytes(text))
-    return ContextTrees(samples)
+    picked = usable.join(F.broadcast(rows), lang_col).where(draw).select(F.col(lang_col).alias("lang"), text_col)
+    runs = map_texts(picked, count, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow()
+    samples = {lang: runs.filter(pc.equal(runs.column("lang"), lang)) for lang in runs.column("lang").unique().to_pylist()}
+    return ContextTrees({lang: (part.column("run").to_numpy(), part.column("n").to_numpy()) for lang, part in samples.items()})
 
 
 def has_letter(text_col: str = "text") -> Column:

@@ -57,6 +57,14 @@ def test_languages_of_held_out_documents(documents):
     assert predicted.where("score < 0 OR score > 1 OR score IS NULL").count() == 0
 
 
+def test_languages_are_learned_from_whole_texts(spark):
+    # Made-up texts that differ only after a long common start.
+    start, fox, hund = "12 34 " * 2000, "the quick brown fox jumps ", "der schnelle braune fuchs springt "
+    labelled = spark.createDataFrame([(1, start + fox * 50, "en"), (2, start + hund * 50, "de")], "doc_id bigint, text string, lang string")
+    texts = spark.createDataFrame([(1, fox), (2, hund)], "doc_id bigint, text string")
+    assert {r.doc_id: r.lang_pred for r in identify_languages(texts, learn_languages(labelled)).collect()} == {1: "en", 2: "de"}
+
+
 def test_languages_of_odd_rows(docs, no_docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs, learn_languages(docs)).collect()}
     assert got[1][0] == "en" and got[4][0] == "de" and got[9][0] == "en"
