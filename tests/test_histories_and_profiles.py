@@ -94,6 +94,17 @@ def test_profile_of_an_empty_table(spark):
     assert [tuple(r) for r in rows] == [("nothing", "a", 0, 0, 0, 0), ("nothing", "b", 0, 0, 0, 0)]
 
 
+def test_titles_are_ranked_for_a_bucket_in_several_ranges(spark):
+    titles = spark.createDataFrame([(i, [float(i % 50), 1.0]) for i in range(400)], "item int, features array<float>")
+    users = spark.createDataFrame([(3, [1.0, 0.0]), (3, [3.0, 0.0]), (9, [-1.0, 5.0])], "bucket int, features array<float>")
+    ranked = recommend.rank_for_buckets(titles, users, 2)
+    places = {(r.bucket, r.item): r.place for r in ranked.collect()}
+    for bucket, sign in ((3, -1), (9, 1)):
+        best_first = sorted(range(400), key=lambda i: (sign * (i % 50), i))
+        assert [places[bucket, item] for item in best_first] == list(range(1, 401))
+    assert "windowspecdefinition(bucket" not in ranked._jdf.queryExecution().toString()
+
+
 def test_recommendations_follow_taste_rather_than_popularity(spark):
     # Votes made up for the test: two groups of users, each fond of its own half of the titles.
     pick = random.Random(1)
