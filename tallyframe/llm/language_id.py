@@ -2,10 +2,12 @@
 
 Each language has a tree of byte contexts up to three bytes long, learned from a sample of
 labelled texts.  A byte is coded from the longest context that has seen it; each shorter context
-costs an escape.  ASCII capitals count as small letters.  A text's language is the one whose frozen tree codes its bytes in fewest bits.
+costs an escape.  ASCII capitals count as small letters.  A text's language is the one whose
+frozen tree codes its bytes in fewest bits.
 
-The trees of all languages are laid out as one table of bits per (context, byte, language), so
-a whole text is scored with array lookups.
+A tree stores only what its language has seen, so it stays small however many languages there
+are.  Texts share most of their runs of four bytes, so many texts are scored at once: each
+different run is looked up once in each tree.
 """
 
 from __future__ import annotations
@@ -14,21 +16,21 @@ from collections.abc import Iterable, Iterator
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.texts import map_texts, text_bytes
+from tallyframe.operators.lineage import cut_lineage
 from tallyframe.sources.tables import read_table
 
 UNDETERMINED = "und"
 ORDER = 3
 # The labelled sample: about this many rows of each language, with their whole texts.
 SAMPLE_ROWS = 400
-# A context is kept when the sample shows it this often; bytes beyond the commonest share a code.
-LEAST_COUNT = 8
-MOST_SYMBOLS = 128
-SLICE_BYTES = 1 << 20
+# A context is kept when the language's sample shows it this often, and a run of bytes when it
+# makes up this share of the sample, which bounds a tree to a million runs of each length.
+LEAST_COUNT, LEAST_SHARE = 8, 1e-6
+SLICE_BYTES = 1 << 18
 # Runs a task gathers before it passes their counts on.
 RUNS_AT_A_TIME = 2_000_000
 # Stands before the first byte of every text.
@@ -39,115 +41,129 @@ def byte_runs(text: bytes) -> Iterator[np.ndarray]:
     """For each byte of a text the number that it and the ``ORDER`` bytes before it form."""
     text = LEAD + text.lower()
     for start in range(0, len(text) - ORDER, SLICE_BYTES):
-        part = np.frombuffer(text[start : start + SLICE_BYTES + ORDER], np.uint8).astype(np.int64)
-        yield sum(part[i : len(part) - ORDER + i] << 8 * (ORDER - i) for i in range(ORDER + 1))
-
-
-class ContextTrees:
-    """Frozen byte statistics of several languages: ``bits[context, symbol, language]``."""
-
-    def __init__(self, samples: dict[str, tuple[np.ndarray, np.ndarray]]):
-        """``samples`` has the distinct :func:`byte_runs` of each language and their counts."""
-        self.languages = sorted(samples)
-        runs = [samples[name] for name in self.languages]
-        places = [8 * (ORDER - i) for i in range(ORDER + 1)]
-        counts = sum((np.bincount(run >> place & 255, n, 256) for run, n in runs for place in places), np.zeros(256))
-        common = np.argsort(-counts, kind="stable")[: MOST_SYMBOLS - 1]
-        self.symbol = np.zeros(256, np.int32)
-        self.symbol[common[counts[common] > 0]] = 1 + np.arange((counts[common] > 0).sum())
-        self.size = int(self.symbol.max()) + 1
-        coded = [(sum(self.symbol[run >> place & 255].astype(np.int64) * self.size ** (place // 8) for place in places), n) for run, n in runs]
-        self.bits = np.full((1, self.size, len(coded)), 8.0)
-        self.context = np.zeros(1, np.int32)
-        for order in range(ORDER + 1):
-            self.grow(coded, order)
-        self.bits = self.bits.astype(np.float32)
-
-    def grow(self, coded: list[tuple[np.ndarray, np.ndarray]], order: int) -> None:
-        """Add the contexts of ``order`` bytes to the trees.  ``context`` maps every string of
-        that many bytes to its longest kept suffix."""
-        size, width = self.size, self.size**order
-        grams = []
-        for run, n in coded:
-            code, same = np.unique(run % size ** (order + 1), return_inverse=True)
-            grams.append((code, np.bincount(same, n, len(code)).astype(np.int64)))
-        seen = np.zeros(width, np.int64)
-        for code, count in grams:
-            np.add.at(seen, code // size, count)
-        kept = np.flatnonzero(seen >= LEAST_COUNT) if order else np.zeros(1, np.int64)
-        shorter = np.tile(self.context, size) if order else self.context
-        row = np.full(width, -1, np.int64)
-        row[kept] = np.arange(len(kept))
-        bits = self.bits[shorter[kept]].copy()
-        for language, (code, count) in enumerate(grams):
-            here = row[code // size] >= 0
-            at, symbol, count = row[code[here] // size], code[here] % size, count[here]
-            total = np.bincount(at, count, len(kept))
-            distinct = np.bincount(at, minlength=len(kept))
-            known = total > 0
-            bits[known, :, language] -= np.log2(distinct[known] / (total + distinct)[known])[:, None]
-            bits[at, symbol, language] = -np.log2(count / (total + distinct)[at])
-        if order:
-            self.context = np.where(row >= 0, row + len(self.bits), shorter).astype(np.int32)
-            self.bits = np.concatenate([self.bits, bits])
-        else:
-            self.bits = bits
-
-    def code_lengths(self, text: bytes) -> np.ndarray:
-        """Bits that each language's tree takes for the whole text."""
-        total = np.zeros(len(self.languages))
-        text = LEAD + text.lower()
-        for start in range(0, len(text) - ORDER, SLICE_BYTES):
-            coded = self.symbol[np.frombuffer(text[start : start + SLICE_BYTES + ORDER], np.uint8)]
-            code = coded[:-ORDER]
-            for i in range(1, ORDER):
-                code = code * self.size + coded[i : len(coded) - ORDER + i]
-            total += self.bits[self.context[code], coded[ORDER:]].sum(axis=0, dtype=np.float64)
-        return total
+        part = np.frombuffer(text[start : start + SLICE_BYTES + ORDER], np.uint8).astype(np.uint32)
+        yield sum(part[i : len(part) - ORDER + i] << np.uint32(8 * (ORDER - i)) for i in range(ORDER + 1))
 
-    def identify(self, text: bytes, has_letter: bool) -> tuple[str, float]:
-        """The language of the shortest code, and its share of the probability of the text when
-        all languages are equally likely beforehand.  Without a letter there is no language."""
-        if not has_letter or not self.languages:
-            return UNDETERMINED, 0.0
-        lengths = self.code_lengths(text)
-        best = int(lengths.argmin())
-        return self.languages[best], float(1 / np.exp2(np.maximum(lengths[best] - lengths, -1000)).sum())
 
+def found(table: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Which keys a sorted table has, and where those stand in it."""
+    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
+    there = table[at] == keys
+    return there, at[there]
 
-def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ContextTrees:
-    """Context trees from about ``SAMPLE_ROWS`` rows of each language, chosen by a hash of the id.
 
-    Rows without text or label are left out.  Texts are counted whole, where they are read.
-    """
+class ContextTree:
+    """Frozen byte statistics of one language."""
 
-    def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        found: dict[str, list[np.ndarray]] = {}
+    def __init__(self, orders: np.ndarray, runs: np.ndarray, counts: np.ndarray):
+        """``runs`` of order + 1 bytes each and their ``counts``, sorted by order and run."""
+        self.levels = []
+        for order in range(ORDER + 1):
+            here = orders == order
+            run, count = runs[here].astype(np.uint32), counts[here]
+            context, first, distinct = np.unique(run >> 8, return_index=True, return_counts=True)
+            if not len(run):
+                break
+            total = np.add.reduceat(count, first) + distinct
+            bits = -np.log2(count / np.repeat(total, distinct))
+            self.levels.append((context, -np.log2(distinct / total).astype(np.float32), run, bits.astype(np.float32)))
+
+    def bits(self, runs: np.ndarray) -> np.ndarray:
+        """What the last byte of each run costs after the bytes before it."""
+        cost = np.full(len(runs), 8.0)
+        for order, (contexts, escapes, known, bits) in enumerate(self.levels):
+            run = runs & np.uint32((1 << 8 * (order + 1)) - 1)
+            there, at = found(contexts, run >> np.uint32(8))
+            cost[there] += escapes[at]
+            there, at = found(known, run)
+            cost[there] = bits[at]
+        return cost
+
+
+class ContextTrees(dict):
+    """A :class:`ContextTree` for each language."""
+
+    def code_lengths(self, texts: list[bytes]) -> np.ndarray:
+        """Bits that each language's tree takes for each whole text."""
+        total = np.zeros((len(texts), len(self)))
+        waiting: list[tuple[int, np.ndarray]] = []
         size = 0
 
-        def counted() -> Iterator[pa.RecordBatch]:
-            for lang, runs in found.items():
-                run, n = np.unique(np.concatenate(runs), return_counts=True)
-                yield pa.RecordBatch.from_arrays([pa.array([lang] * len(run), pa.string()), pa.array(run), pa.array(n)], ["lang", "run", "n"])
-            found.clear()
+        def add_up() -> None:
+            runs, place = np.unique(np.concatenate([r for _, r in waiting]), return_inverse=True)
+            starts = np.cumsum([0, *(len(r) for _, r in waiting[:-1])])
+            for language, tree in enumerate(self.values()):
+                np.add.at(total[:, language], [text for text, _ in waiting], np.add.reduceat(tree.bits(runs)[place], starts))
+
+        for number, text in enumerate(texts):
+            for runs in byte_runs(text):
+                waiting.append((number, runs))
+                size += len(runs)
+                if size > SLICE_BYTES:
+                    add_up()
+                    waiting, size = [], 0
+        if waiting:
+            add_up()
+        return total
 
-        for batch in batches:
-            for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
-                for runs in byte_runs(text):
-                    found.setdefault(lang, []).append(runs)
-                    size += len(runs)
-                    if size > RUNS_AT_A_TIME:
-                        yield from counted()
-                        size = 0
-        yield from counted()
+    def identify(self, texts: list[bytes], letters: list[bool]) -> list[tuple[str, float]]:
+        """For each text the language of the shortest code, and its share of the probability of
+        the text when all languages are equally likely beforehand.  A text without a letter has
+        no language."""
+        if not self:
+            return [(UNDETERMINED, 0.0)] * len(texts)
+        lengths = self.code_lengths([text if letter else b"" for text, letter in zip(texts, letters)])
+        best = lengths.argmin(axis=1)
+        shares = 1 / np.exp2(np.maximum(lengths.min(axis=1, keepdims=True) - lengths, -1000)).sum(axis=1)
+        names = list(self)
+        return [(names[i], float(s)) if letter else (UNDETERMINED, 0.0) for i, s, letter in zip(best, shares, letters)]
+
+
+def count_runs(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``lang, run, n`` over batches of languages and texts."""
+    seen: dict[str, list[np.ndarray]] = {}
+    size = 0
+
+    def counted() -> Iterator[pa.RecordBatch]:
+        for lang, runs in seen.items():
+            run, n = np.unique(np.concatenate(runs), return_counts=True)
+            yield pa.RecordBatch.from_arrays([pa.array([lang] * len(run), pa.string()), pa.array(run.astype(np.int64)), pa.array(n)], ["lang", "run", "n"])
+        seen.clear()
+
+    for batch in batches:
+        for lang, text in zip(batch.column(0).to_pylist(), text_bytes(batch.column(1))):
+            for runs in byte_runs(text):
+                seen.setdefault(lang, []).append(runs)
+                size += len(runs)
+                if size > RUNS_AT_A_TIME:
+                    yield from counted()
+                    size = 0
+    yield from counted()
+
+
+def learn_languages(labelled: DataFrame, id_col: str = "doc_id", text_col: str = "text", lang_col: str = "lang") -> ContextTrees:
+    """Context trees from about ``SAMPLE_ROWS`` rows of each language, chosen by a hash of the id.
 
+    Rows without text or label are left out.  Texts are counted whole, where they are read, and
+    only the runs that the trees keep reach Spark's driver.
+    """
     usable = labelled.where(F.col(lang_col).isNotNull() & (F.length(text_col) > 0))
     rows = usable.groupBy(lang_col).count()
     draw = F.pmod(F.xxhash64(id_col), F.lit(1_000_000)) * F.col("count") < SAMPLE_ROWS * 1_000_000
     picked = usable.join(F.broadcast(rows), lang_col).where(draw).select(F.col(lang_col).alias("lang"), text_col)
-    runs = map_texts(picked, count, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n")).toArrow()
-    samples = {lang: runs.filter(pc.equal(runs.column("lang"), lang)) for lang in runs.column("lang").unique().to_pylist()}
-    return ContextTrees({lang: (part.column("run").to_numpy(), part.column("n").to_numpy()) for lang, part in samples.items()})
+    runs = cut_lineage(map_texts(picked, count_runs, "lang string, run bigint, n bigint").groupBy("lang", "run").agg(F.sum("n").alias("n")))
+    sizes = runs.groupBy("lang").agg(F.sum("n").alias("size"))
+    order = F.explode(F.sequence(F.lit(0), F.lit(ORDER)))
+    shorter = runs.select("lang", order.alias("order"), "run", "n").withColumn("run", F.expr("run & (shiftleft(1L, 8 * (order + 1)) - 1)"))
+    counted = shorter.groupBy("lang", "order", "run").agg(F.sum("n").alias("n"))
+    in_context = Window.partitionBy("lang", "order", F.shiftright("run", 8))  # 256 runs at most
+    kept = counted.withColumn("total", F.sum("n").over(in_context)).where(F.col("total") >= LEAST_COUNT)
+    frequent = kept.join(F.broadcast(sizes), "lang").where(F.col("n") >= LEAST_SHARE * F.col("size"))
+    table = frequent.select("lang", "order", "run", "n").toArrow().sort_by([(c, "ascending") for c in ("lang", "order", "run")])
+    langs, first = np.unique(table.column("lang").to_numpy(), return_index=True)
+    columns = [table.column(c).to_numpy() for c in ("order", "run", "n")]
+    parts = [np.split(column, first[1:]) for column in columns]
+    return ContextTrees({str(lang): ContextTree(*part) for lang, *part in zip(langs, *parts)})
 
 
 def has_letter(text_col: str = "text") -> Column:
@@ -163,9 +179,8 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def identify(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        trees = shared.value
         for batch in batches:
-            judged = [trees.identify(*row) for row in zip(text_bytes(batch.column(1)), batch.column(2).to_pylist())]
+            judged = shared.value.identify(list(text_bytes(batch.column(1))), batch.column(2).to_pylist())
             langs, scores = pa.array([j[0] for j in judged], pa.string()), pa.array([j[1] for j in judged], pa.float64())
             yield pa.RecordBatch.from_arrays([batch.column(0), langs, scores], names)
 
@@ -177,13 +192,14 @@ def identify_languages(docs: DataFrame, trees: ContextTrees, id_col: str = "doc_
 
 
 def drop_unidentified(docs: DataFrame, trees: ContextTrees, text_col: str = "text") -> DataFrame:
-    """``docs``, all columns, without the rows whose text is ``UNDETERMINED``."""
+    """``docs``, all columns, without the rows whose text is ``UNDETERMINED``: null texts, those
+    without any letter, and all when nothing was learned.  Repeated rows are judged each."""
     shared = docs.sparkSession.sparkContext.broadcast(trees)
 
     def keep(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            texts, letters = text_bytes(batch.column(place)), batch.column(batch.num_columns - 1).to_pylist()
-            known = [shared.value.identify(text, letter)[0] != UNDETERMINED for text, letter in zip(texts, letters)]
+            texts, letters = list(text_bytes(batch.column(place))), batch.column(batch.num_columns - 1).to_pylist()
+            known = [lang != UNDETERMINED for lang, _ in shared.value.identify(texts, letters)]
             yield batch.select(range(batch.num_columns - 1)).filter(pa.array(known, pa.bool_()))
 
     place = docs.columns.index(text_col)

@@ -4,8 +4,10 @@ from __future__ import annotations
 
 import math
 import os
-from collections import Counter
+import pickle
+from collections import Counter, defaultdict
 
+import numpy as np
 import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
@@ -13,7 +15,7 @@ from tokenizers import Tokenizer
 
 from tallyframe.llm import suffix_tree as trees
 from tallyframe.llm import token_counts
-from tallyframe.llm.language_id import drop_unidentified, held_out, identify_languages, learn_languages
+from tallyframe.llm.language_id import LEAST_COUNT, ContextTree, byte_runs, drop_unidentified, held_out, identify_languages, learn_languages
 
 PATH = os.path.join(os.environ["TOKENIZER_DIR"], token_counts.TOKENIZER_FILE)
 LIBRARY = Tokenizer.from_file(PATH)
@@ -65,6 +67,53 @@ def test_languages_are_learned_from_whole_texts(spark):
     assert {r.doc_id: r.lang_pred for r in identify_languages(texts, learn_languages(labelled)).collect()} == {1: "en", 2: "de"}
 
 
+def plain_code_length(samples, text):
+    """Bits for a text after counting all contexts of the samples, one byte at a time."""
+    after = defaultdict(Counter)
+    for sample in samples:
+        data = b"\n" * 3 + sample.encode().lower()
+        for i in range(3, len(data)):
+            for order in range(4):
+                after[data[i - order : i]][data[i]] += 1
+    bits, data = 0.0, b"\n" * 3 + text.encode().lower()
+    for i in range(3, len(data)):
+        for order in (3, 2, 1, 0, None):
+            if order is None:
+                bits += 8
+                break
+            seen = after[data[i - order : i]]
+            if seen.total() < LEAST_COUNT:
+                continue
+            if seen[data[i]]:
+                bits -= math.log2(seen[data[i]] / (seen.total() + len(seen)))
+                break
+            bits -= math.log2(len(seen) / (seen.total() + len(seen)))
+    return bits
+
+
+def test_code_lengths_equal_a_plain_version(spark, monkeypatch):
+    # Made-up texts; all byte values must be told apart.
+    rare = "".join(map(chr, range(160, 700)))
+    samples = {"en": ["The quick brown fox jumps. " * 9, "a the"], "xx": [rare, "Жук ел мёд " * 5], "yy": ["aaa"]}
+    rows = [(i, text, lang) for i, (lang, text) in enumerate((lang, t) for lang, texts in samples.items() for t in texts)]
+    trees = learn_languages(spark.createDataFrame(rows, "doc_id bigint, text string, lang string"))
+    monkeypatch.setattr("tallyframe.llm.language_id.SLICE_BYTES", 50)
+    texts = ["the fox", "", "ёжик Ж", rare, "漢字 x", "The quick " * 40]
+    got = trees.code_lengths([t.encode() for t in texts])
+    for place, lang in enumerate(trees):
+        assert got[:, place] == pytest.approx([plain_code_length(samples[lang], t) for t in texts], rel=1e-5)
+
+
+def test_many_languages_stay_small(documents):
+    texts = [r.text.encode() for r in documents.where("lang = 'en' AND text IS NOT NULL").limit(400).collect()]
+    runs, n = np.unique(np.concatenate([r for t in texts for r in byte_runs(t)]), return_counts=True)
+    grams = [np.unique(runs & np.uint32((1 << 8 * (o + 1)) - 1), return_inverse=True) for o in range(4)]
+    orders = np.concatenate([np.full(len(run), o) for o, (run, _) in enumerate(grams)])
+    counts = np.concatenate([np.bincount(place, n).astype(int) for _, place in grams])
+    tree = ContextTree(orders, np.concatenate([run for run, _ in grams]), counts)
+    assert 200 * len(pickle.dumps(tree)) < 200_000_000
+
+
 def test_languages_of_odd_rows(docs, no_docs):
     got = {r.doc_id: (r.lang_pred, r.score) for r in identify_languages(docs, learn_languages(docs)).collect()}
     assert got[1][0] == "en" and got[4][0] == "de" and got[9][0] == "en"
