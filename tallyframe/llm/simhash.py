@@ -20,6 +20,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyframe.operators.components import connected_components
+from tallyframe.llm.exact_dedup import measured, once_each
 from tallyframe.llm.texts import map_texts, text_bytes, word_blocks
 from tallyframe.operators.joins import join_dimension
 from tallyframe.operators.lineage import cut_lineage
@@ -31,9 +32,11 @@ HASH_SEED = 42
 QUARTERS = 4
 # Population counts of a quarter run from 0 to 16.
 COUNTS = 17
-# Distinct fingerprints per group of tiles, and rows compared at a time.
-GROUP_ROWS = 20_000
+# Rows of a tile that form a block, rows that a task compares in all, and rows compared at a time.
+BLOCK_ROWS = 20_000
+GROUP_ROWS = 400_000
 ROWS_AT_A_TIME = 1024
+FIRST_BLOCK = (1 << 20) - 1
 
 
 def fingerprint(text: bytes, shingle_words: int = SHINGLE_WORDS) -> int:
@@ -97,28 +100,36 @@ def linked_fingerprints(classes: DataFrame, radius: int = MAX_DISTANCE) -> DataF
     tile = sum((c * COUNTS**i for i, c in enumerate(counts)), F.lit(0)).cast("int")
     inside = F.greatest(*counts) < COUNTS
     lives = F.forall("_step", lambda x: x == 0)
-    groups = max(1, classes.count() // GROUP_ROWS)
-    tiles = placed.where(inside & (F.least(*counts) >= 0)).select(
-        "fingerprint", "id", tile.alias("tile"), lives.alias("lives"), F.pmod(F.xxhash64(tile), F.lit(groups)).alias("_group")
-    )
+    tiles = placed.where(inside & (F.least(*counts) >= 0)).select("fingerprint", "id", tile.alias("tile"), lives.alias("lives"))
+    # A crowded tile is cut into blocks, and every two blocks meet in a group of their own.
+    # There are at most COUNTS ** QUARTERS tiles.
+    sizes = cut_lineage(tiles.groupBy("tile").agg(F.count("*").alias("rows"), F.ceil(F.count("*") / BLOCK_ROWS).cast("int").alias("blocks")))
+    groups = (sizes.agg(F.sum(F.col("rows") * F.col("blocks"))).first()[0] or 0) // GROUP_ROWS + 1
+    own = F.pmod(F.xxhash64("fingerprint"), F.col("blocks")).cast("int")
+    meeting = tiles.join(F.broadcast(sizes), "tile").withColumn("own", own).withColumn("other", F.explode(F.expr("sequence(0, blocks - 1)")))
+    unit = (F.col("tile").cast("bigint") * F.lit(1 << 20) + F.least("own", "other")) * F.lit(1 << 20) + F.greatest("own", "other")
+    units = meeting.select("fingerprint", "id", "lives", unit.alias("unit"), (F.col("own") > F.col("other")).alias("second"))
 
     def compare(table: pa.Table) -> pa.Table:
-        prints, ids, tile, lives = (table.column(c).to_numpy() for c in ("fingerprint", "id", "tile", "lives"))
-        order = np.lexsort((~lives, tile))
-        prints, ids, tile, lives = prints[order].view(np.uint64), ids[order], tile[order], lives[order]
-        borders = np.flatnonzero(np.diff(tile, prepend=-1, append=-1))
+        prints, ids, unit, lives, second = (table.column(c).to_numpy() for c in ("fingerprint", "id", "unit", "lives", "second"))
+        order = np.lexsort((~lives, second, unit))
+        prints, ids, unit, lives, second = prints[order].view(np.uint64), ids[order], unit[order], lives[order], second[order]
+        borders = np.flatnonzero(np.diff(unit, prepend=-1, append=-1))
         pairs = [np.zeros((2, 0), np.int64)]
         for start, end in zip(borders, borders[1:]):
-            home = start + int(lives[start:end].sum())
-            if home == start or end == start + 1:
+            middle = end - int(second[start:end].sum())
+            home, other_home = start + int(lives[start:middle].sum()), middle + int(lives[middle:end].sum())
+            if unit[start] >> 20 & FIRST_BLOCK == unit[start] & FIRST_BLOCK:  # A block meets itself.
+                a, b = close_pairs(prints[start:home], prints[start:end], radius)
+                pairs.append(np.stack([ids[start + a], ids[start + b]])[:, a < b])
                 continue
-            a, b = close_pairs(prints[start:home], prints[start:end], radius)
-            once = a < b
-            pairs.append(np.stack([ids[start + a[once]], ids[start + b[once]]]))
+            for left, left_end, right, right_end in ((start, home, middle, end), (home, middle, middle, other_home)):
+                a, b = close_pairs(prints[left:left_end], prints[right:right_end], radius)
+                pairs.append(np.stack([ids[left + a], ids[right + b]]))
         a, b = np.concatenate(pairs, axis=1)
         return pa.table({"a": a, "b": b})
 
-    return tiles.groupBy("_group").applyInArrow(compare, "a bigint, b bigint")
+    return units.groupBy(F.pmod(F.xxhash64("unit"), F.lit(groups))).applyInArrow(compare, "a bigint, b bigint")
 
 
 def near_duplicates(
@@ -129,21 +140,25 @@ def near_duplicates(
     fingerprints at most ``radius`` bits apart, its own id included.
 
     Rows with equal fingerprints, repeated rows and texts without words among them, reach each
-    other.  Ids must be whole numbers; other columns are not read.
+    other.  A null text is empty.  Ids must be whole numbers; a row without one links no others.
+    Other columns are not read.
     """
     prints = cut_lineage(fingerprints(docs, id_col, text_col, shingle_words))
     classes = cut_lineage(prints.groupBy("fingerprint").agg(F.min("id").alias("id")))
-    roots = connected_components(linked_fingerprints(classes, radius))
+    roots = connected_components(linked_fingerprints(classes.where("id IS NOT NULL"), radius))
     rooted = join_dimension(classes.withColumnRenamed("id", "node"), cut_lineage(roots), "node", "left")
     reached = cut_lineage(rooted.select("fingerprint", F.coalesce("root", "node").alias("component_id")))
     return join_dimension(prints, reached, "fingerprint").select("id", "fingerprint", "component_id")
 
 
 def drop_near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
-    """``docs`` with one row of each group of near duplicates, the one with the smallest id."""
+    """``docs``, all columns, with one row of each group of near duplicates, the one with the
+    smallest id.  Null texts equal empty ones.  Of rows that repeat id and text one stays.  Rows
+    without an id stay."""
     found = near_duplicates(docs, id_col, text_col)
-    dropped = cut_lineage(found.where("id > component_id").select(F.col("id").alias("_id")).distinct())
-    return join_dimension(docs, dropped, F.col(id_col) == F.col("_id"), "left_anti")
+    dropped = cut_lineage(found.where("id > component_id").select(F.col("id").alias("_dropped")).distinct())
+    rows = measured(docs, id_col, text_col)
+    return once_each(join_dimension(rows, dropped, F.col("_id") == F.col("_dropped"), "left_anti")).select("doc.*")
 
 
 def documents_near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -7,11 +7,12 @@ from collections import defaultdict
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 from xxhash import xxh64_intdigest
 
 from tallyframe.operators.components import connected_components
-from tallyframe.llm.exact_dedup import drop_duplicates, mark_duplicates
-from tallyframe.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, near_duplicates
+from tallyframe.llm.exact_dedup import drop_duplicates, hashed_if_shared, mark_duplicates, measured, shared_heads
+from tallyframe.llm.simhash import close_pairs, drop_near_duplicates, fingerprint, linked_fingerprints, near_duplicates
 from tallyframe.operators import joins
 
 
@@ -39,6 +40,21 @@ def test_one_row_of_each_text_stays_even_when_whole_rows_repeat(docs):
     assert sorted(r.doc_id for r in kept.collect()) == [2, 3, 4, 6, 7, 8, 9, 10]
 
 
+def test_dropping_keeps_odd_columns_and_distinct_rows(spark):
+    # Made-up rows: whole rows repeat, one id has two texts, and columns are named like helpers.
+    rows = [(1, "a b c d", 1, 2), (1, "a b c d", 1, 2), (2, "e f g h", 3, 4), (2, "quite another text", 3, 4), (3, None, 5, 6), (3, None, 5, 6), (None, "no id", 0, 0)]
+    table = spark.createDataFrame(rows, "doc_id bigint, text string, _id int, _hash int")
+    want = sorted(set(rows), key=str)
+    for drop in (drop_duplicates, drop_near_duplicates):
+        assert sorted(map(tuple, drop(table).collect()), key=str) == want
+
+
+def test_only_texts_that_can_have_copies_are_hashed(docs):
+    rows = measured(docs, "doc_id", "text")
+    hashed = {r._id: r._hash for r in hashed_if_shared(rows, shared_heads(rows)).collect()}
+    assert {i for i, h in hashed.items() if h} == {1, 2, 5, 6} and len(hashed) == 10
+
+
 def test_no_documents(no_docs):
     assert mark_duplicates(no_docs).count() == drop_duplicates(no_docs).count() == 0
     assert near_duplicates(no_docs).count() == drop_near_duplicates(no_docs).count() == 0
@@ -59,6 +75,25 @@ def test_fingerprints_are_majorities_of_shingle_hashes(monkeypatch):
     assert fingerprint(text.encode()) == plain_fingerprint(text)
 
 
+def test_crowded_tiles_are_compared_in_several_tasks(spark, monkeypatch):
+    monkeypatch.setattr("tallyframe.llm.simhash.BLOCK_ROWS", 50)
+    monkeypatch.setattr("tallyframe.llm.simhash.GROUP_ROWS", 500)
+    rng = np.random.default_rng(1)
+    # Made-up fingerprints: most have four bits in every quarter, so they share a tile.
+    crowded = [sum(1 << int(b) + 16 * q for q in range(4) for b in rng.choice(6, 4, replace=False)) for _ in range(500)]
+    prints = np.unique(np.array(crowded + [p ^ 1 << int(rng.integers(64)) for p in crowded[:60]], np.uint64))
+    classes = spark.createDataFrame([(int(p), i) for i, p in enumerate(prints.view(np.int64))], "fingerprint bigint, id bigint")
+    links = linked_fingerprints(classes, 2)
+    found = [tuple(sorted(r)) for r in links.select("a", "b").collect()]
+    a, b = close_pairs(prints, prints, 2)
+    assert len(found) == len(set(found)) and set(found) == set(zip(a[a < b].tolist(), b[a < b].tolist()))
+    spark.conf.set("spark.sql.adaptive.coalescePartitions.enabled", "false")
+    try:
+        assert links.select(F.spark_partition_id()).distinct().count() > 3
+    finally:
+        spark.conf.unset("spark.sql.adaptive.coalescePartitions.enabled")
+
+
 def test_near_duplicates_match_all_pairs(documents):
     got = {r.id: r for r in near_duplicates(documents, radius=6).collect()}
     ids = np.array(sorted(got))
