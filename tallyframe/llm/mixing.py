@@ -5,6 +5,7 @@ their ids, and taken until the budget is spent; a budget above the source's size
 further passes first.  Spark sorts all sources at once into ranges and sums sizes over them, so
 no source, however large, passes through one task.  The sums are needed only to find one
 document per source, where the cut falls: every other document compares its key with that one.
+Documents are taken whole, so a source may miss its budget by half of that document.
 """
 
 from __future__ import annotations
@@ -58,12 +59,17 @@ def source_targets(sizes: DataFrame) -> DataFrame:
     return shared.select("source", "source_size", target.cast("double").alias("target"))
 
 
-def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """Per source: ``source, source_size, target``, the whole ``passes``, and the place where the
-    last pass ends: the ``cut_key`` and ``cut_id`` of a document and ``cut_words`` taken from it."""
-    sizes = cut_lineage(docs.select(
+def document_sizes(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
+    """``source, key, id, size`` per row, with the size in words and the key that orders a source."""
+    return cut_lineage(docs.select(
         F.col(source_col).alias("source"), shuffle_key(id_col).alias("key"), F.col(id_col).alias("id"), word_count(text_col).alias("size")
     ))
+
+
+def mixing_plan(sizes: DataFrame) -> DataFrame:
+    """Per source of :func:`document_sizes`: ``source, source_size, target``, the whole
+    ``passes``, and the ``last_key`` and ``last_id`` of the document that ends the last pass,
+    null where there is none."""
     earlier = Window.orderBy(F.asc_nulls_first("source")).rowsBetween(Window.unboundedPreceding, -1)
     budget = F.round("target").cast("bigint")
     passes = F.coalesce(F.expr("try_divide(_budget, source_size)").cast("bigint"), F.lit(0))
@@ -75,47 +81,40 @@ def mixing_plan(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
     )
     summed = ordered_running_sum(sizes, ["source", "key", "id"], "size", "_before", inclusive=False)
     placed = join_dimension(summed.withColumnRenamed("source", "_source"), targets, F.col("_source").eqNullSafe(F.col("source")))
-    words = F.col("_rest") - (F.col("_before") - F.col("_start"))
-    cut = placed.where((words > 0) & (words <= F.col("size"))).groupBy("source").agg(
-        F.min(F.struct("key", "id", words.alias("words"))).alias("_cut")
-    )
-    cut = cut.select(F.col("source").alias("_source"), "_cut")
-    found = targets.join(cut, F.col("source").eqNullSafe(F.col("_source")), "left")
+    # The last document is the latest that brings its source nearer to the budget.
+    nearer = 2 * (F.col("_rest") - (F.col("_before") - F.col("_start"))) >= F.col("size")
+    last = placed.where(nearer & (F.col("_rest") > 0) & (F.col("size") > 0)).groupBy(F.col("source").alias("_source")).agg(F.max(F.struct("key", "id")).alias("_last"))
+    found = targets.join(last, F.col("source").eqNullSafe(F.col("_source")), "left")
     return cut_lineage(found.select(
-        "source", "source_size", "target", "passes",
-        F.col("_cut.key").alias("cut_key"), F.col("_cut.id").alias("cut_id"), F.coalesce("_cut.words", F.lit(0)).alias("cut_words"),
+        "source", "source_size", "target", "passes", F.col("_last.key").alias("last_key"), F.col("_last.id").alias("last_id")
     ))
 
 
-def words_taken(docs: DataFrame, plan: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
-    """``docs`` with its source's ``_plan`` row, its ``_size`` and the words ``_taken`` of it."""
-    bounded = join_dimension(docs, plan.select(F.struct("*").alias("_plan")), F.col(source_col).eqNullSafe(F.col("_plan.source")))
-    sized = bounded.withColumn("_size", word_count(text_col))
-    here, cut = F.struct(shuffle_key(id_col), F.col(id_col)), F.struct("_plan.cut_key", "_plan.cut_id")
-    last = F.when(F.col("_plan.cut_key").isNull() | (here > cut), 0).when(here == cut, F.col("_plan.cut_words")).otherwise(F.col("_size"))
-    return sized.withColumn("_taken", F.col("_plan.passes") * F.col("_size") + last)
+def times_taken(key: Column, id: Column) -> Column:
+    """How often the mix takes a document, from its own key and id and its source's plan."""
+    in_last_pass = F.struct(key, id) <= F.struct("last_key", "last_id")
+    return F.col("passes") + F.when(F.col("last_key").isNotNull() & in_last_pass, 1).otherwise(0)
 
 
 def mix_documents(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", source_col: str = "source") -> DataFrame:
     """The mix itself, with the columns of ``docs``: one row for each time a document is taken.
 
-    The one document per source where the budget ends gives its first words only.  Documents
-    without words, and those after the cut of a source taken less than once, are left out.
+    Documents without words, null texts among them, and those after the last of a source taken
+    less than once are left out.  A null source is a source of its own.  Rows that repeat an id
+    are each taken as often as the first, so such copies of a source's last document can
+    together miss the budget by more.
     """
-    taken = words_taken(docs, mixing_plan(docs, id_col, text_col, source_col), id_col, text_col, source_col)
-    copies = taken.where("_taken > 0").withColumn("_copy", F.explode(F.expr("sequence(1, ceil(_taken / _size))")))
-    words = F.least("_size", F.expr("_taken - (_copy - 1) * _size"))
-    spaced_words = F.regexp_extract_all(text_col, F.lit(f"([\\x20\\x09-\\x0D]*{WORD})"))
-    cut = F.array_join(F.slice(spaced_words, 1, words.cast("int")), "")
-    text = F.when(words < F.col("_size"), cut).otherwise(F.col(text_col))
-    return copies.withColumn(text_col, text).select(*docs.columns)
+    plan = mixing_plan(document_sizes(docs, id_col, text_col, source_col))
+    worded = docs.where(F.col(text_col).rlike(WORD))
+    keyed = worded.select(F.struct("*").alias("doc"), F.col(source_col).alias("doc_source"), shuffle_key(id_col).alias("key"), F.col(id_col).alias("id"))
+    planned = join_dimension(keyed, plan, F.col("doc_source").eqNullSafe(F.col("source")))
+    copies = F.sequence(F.lit(1), times_taken(F.col("key"), F.col("id")))
+    return planned.where(times_taken(F.col("key"), F.col("id")) > 0).select("doc", F.explode(copies)).select("doc.*")
 
 
 def documents_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's size in words, its source's size and target, and the words the mix takes."""
-    docs = read_table(spark, tables_dir, "documents").select("doc_id", "source", "text")
-    taken = words_taken(docs, mixing_plan(docs))
-    return taken.select(
-        "doc_id", F.col("_size").alias("size"), F.col("_plan.source_size").alias("source_size"),
-        F.col("_plan.target").alias("target"), F.col("_taken").alias("taken"),
-    )
+    sizes = document_sizes(read_table(spark, tables_dir, "documents"))
+    planned = join_dimension(sizes.withColumnRenamed("source", "doc_source"), mixing_plan(sizes), F.col("doc_source").eqNullSafe(F.col("source")))
+    taken = F.col("size") * times_taken(F.col("key"), F.col("id"))
+    return planned.select(F.col("id").alias("doc_id"), "size", "source_size", "target", taken.alias("taken"))

@@ -23,8 +23,9 @@ from tallyframe.sources.tables import read_table
 CAPACITIES = (512, 1024, 2048, 4096)
 # Attention costs as much as all other work at this length, and grows with its square.
 EVEN_COST_LENGTH = 32_768
-# Tokens that one task packs: enough for tight packing, few enough for one task's memory.
-SHARD_TOKENS = 8_000_000
+# Tokens and pieces of documents that one task packs: enough for tight packing, few enough for
+# one task's memory.
+SHARD_TOKENS, SHARD_PIECES = 8_000_000, 1_000_000
 
 
 def sequence_cost(length: int) -> float:
@@ -81,8 +82,10 @@ def pack(lengths: DataFrame, id_col: str = "doc_id", length_col: str = "n_tokens
     longest = max(capacities)
     length = F.coalesce(F.col(length_col), F.lit(0)).cast("bigint")
     sized = cut_lineage(lengths.select(F.col(id_col).alias("id"), length.alias("_tokens")))
-    shards = (sized.agg(F.sum("_tokens")).first()[0] or 0) // SHARD_TOKENS + 1
-    pieces = sized.withColumn("_piece", F.explode(F.expr(f"sequence(0, greatest(0, _tokens - 1) div {longest})")))
+    last_piece = F.expr(f"greatest(0, _tokens - 1) div {longest}")
+    tokens, count = sized.agg(F.sum("_tokens"), F.sum(last_piece + 1)).first()
+    shards = max((tokens or 0) // SHARD_TOKENS, (count or 0) // SHARD_PIECES) + 1
+    pieces = sized.withColumn("_piece", F.explode(F.sequence(F.lit(0).cast("bigint"), last_piece)))
     start = F.col("_piece") * longest
     placed = pieces.select(
         "id", start.alias("start"), F.least(F.lit(longest), F.col("_tokens") - start).alias("length"),

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import os
-from collections import defaultdict
+from collections import Counter, defaultdict
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from tallyframe.llm.licences import SENTENCES, find_licences, licences_of, sentence_names
-from tallyframe.llm.mixing import mix_documents, mixing_plan, words_taken
+from tallyframe.llm.mixing import documents_mix, mix_documents
 from tallyframe.llm.neighbours import best_of_tile, hilbert_key, nearest_neighbours
 from tallyframe.llm.packing import CAPACITIES, pack
 from tallyframe.llm.url_rules import CRAWL_RULES, judge_urls
@@ -96,24 +96,63 @@ def test_licences_from_standard_texts(text, licence):
     assert licences_of(sentence_names(text.encode())) == [licence]
 
 
-def test_mix_meets_targets_exactly(spark, docs, documents, no_docs):
-    for table in (docs, documents):
-        taken = words_taken(table, mixing_plan(table)).select("source", "_size", "_taken", "_plan.target", "_plan.source_size").collect()
-        assert len(taken) == table.count()
-        by_source = defaultdict(list)
-        for r in taken:
-            assert 0 <= r._taken <= 2 * r._size
-            by_source[r.source].append(r)
-        for rows in by_source.values():
-            assert sum(r._size for r in rows) == rows[0].source_size
-            assert sum(r._taken for r in rows) == pytest.approx(rows[0].target, abs=0.51)
-        assert sum(r[0].target for r in by_source.values()) == pytest.approx(1.5 * sum(r._size for r in taken))
+def plain_targets(sizes):
+    """Every source's target, from its size: shares are given out again until all fit."""
+    order = sorted(sizes, key=lambda s: (s is None, s or ""))
+    weight = {s: (5, 2, 1)[i % 3] for i, s in enumerate(order)}
+    target, left = {}, 1.5 * sum(sizes.values())
+    while len(target) < len(sizes):
+        unit = left / sum(weight[s] for s in order if s not in target)
+        full = [s for s in order if s not in target and weight[s] * unit >= 2 * sizes[s]]
+        if not full:
+            return target | {s: weight[s] * unit for s in order if s not in target}
+        target |= {s: 2 * sizes[s] for s in full}
+        left -= sum(target[s] for s in full)
+    return target
+
+
+def test_mix_takes_whole_documents_near_targets(spark, docs, documents, no_docs):
+    clashing = {"n_chars": "key", "keep_id": "doc", "size": "source_size"}
+    for table in (docs.withColumnsRenamed(clashing), documents):
+        rows = [(r.doc_id, r.source, r.text, len((r.text or "").encode().split())) for r in table.collect()]
+        sizes, taken, largest = defaultdict(int), defaultdict(int), defaultdict(int)
+        for _, source, _, size in rows:
+            sizes[source] += size
+            largest[source] = max(largest[source], size)
         mixed = mix_documents(table)
-        words = mixed.select(F.sum(F.size(F.expr(r"regexp_extract_all(text, '([^\\x20\\x09-\\x0D]+)')")))).first()[0]
-        assert mixed.columns == table.columns and words == sum(r._taken for r in taken)
+        assert mixed.columns == table.columns
+        copies = Counter((r.doc_id, r.source, r.text) for r in mixed.collect())
+        for i, source, text, size in rows:
+            assert copies[i, source, text] <= (2 if size else 0)
+            taken[source] += size * copies.pop((i, source, text), 0)
+        assert not +copies
+        for source, target in plain_targets(sizes).items():
+            assert abs(taken[source] - target) <= largest[source] / 2 + 0.5
     assert mix_documents(no_docs).count() == 0
 
 
+def test_documents_mix(spark, data_root, documents):
+    rows = documents_mix(spark, os.path.join(data_root, "sf0.01"))
+    assert rows.dtypes == [("doc_id", "bigint"), ("size", "bigint"), ("source_size", "bigint"), ("target", "double"), ("taken", "bigint")]
+    texts = {r.doc_id: (r.source, len((r.text or "").encode().split())) for r in documents.collect()}
+    sizes, words = defaultdict(int), Counter()
+    for source, size in texts.values():
+        sizes[source] += size
+    targets = plain_targets(sizes)
+    for r in rows.collect():
+        source, size = texts.pop(r.doc_id)
+        assert (r.size, r.source_size) == (size, sizes[source]) and r.target == pytest.approx(targets[source])
+        words[r.doc_id] = r.taken
+    mixed = mix_documents(documents).groupBy("doc_id").agg(F.sum(F.size(F.split(F.trim("text"), " "))).alias("n"))
+    assert not texts and {r.doc_id for r in mixed.collect()} == set(+words)
+
+
+def test_many_empty_documents_make_several_groups(spark, monkeypatch):
+    monkeypatch.setattr("tallyframe.llm.packing.SHARD_PIECES", 100)
+    rows = pack(spark.range(1000).selectExpr("id doc_id", "0 n_tokens")).collect()
+    assert len(rows) == 1000 and len({r.sequence_id >> 32 for r in rows}) > 5
+
+
 def test_packing_places_every_token_once(spark):
     lengths = [0, 1, 511, 512, 513, 4096, 4097, 12_288, 20_001, None, *range(3, 3000, 17)]
     table = spark.createDataFrame(list(enumerate(lengths)) + [(2, 511)], "doc_id bigint, n_tokens bigint")
