@@ -19,6 +19,8 @@ import json
 import math
 import os
 import re
+from array import array
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -36,26 +38,22 @@ CHUNK_BYTES = 1 << 18
 MAX_STATES = 400_000
 MAX_WORDS = 500_000
 MAX_WORD_BYTES = 64
+# Bits for a token's number and for a character; the latter also hold a change in tokens, which
+# is stored above NO_CHANGE because it can be negative.
+TOKEN_BITS, CHAR_BITS, NO_CHANGE = 20, 21, 1 << 15
+LAST_TOKEN, LAST_CHAR = (1 << TOKEN_BITS) - 1, (1 << CHAR_BITS) - 1
 # ASCII letters with punctuation after them; an apostrophe may start a contraction instead.
 PUNCTUATED = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
 # First bytes of the combining marks that can join an ASCII letter (U+0300 to U+036F).
 COMBINING = re.compile(rb"[\xcc\xcd]")
 
 
-class State:
-    """The end of a word so far: its ``tail`` text; for each border in the tail the token that
-    ends there and the tokens up to there, less those of the whole; and the known transitions."""
-
-    __slots__ = ("tail", "ends", "counts", "on", "final")
-
-    def __init__(self, tail: str, ends: tuple, counts: tuple):
-        self.tail, self.ends, self.counts = tail, ends, counts
-        self.on: dict[str, tuple[State, int]] = {}
-        self.final: dict[str, int] = {}
-
-
 class CountingTransducer(dict):
-    """Tokens per white-space separated word, by the word's UTF-8 bytes."""
+    """Tokens per white-space separated word, by the word's UTF-8 bytes.
+
+    Tokens and states are numbers, and a state is spelled as one string: its ``tail`` text; for
+    each border in the tail the token that ends there; and the tokens up to there, less those of
+    the whole.  Every worker holds a transducer, so this keeps its many states small."""
 
     def __init__(self, path: str):
         super().__init__()
@@ -64,89 +62,115 @@ class CountingTransducer(dict):
         model = spec["model"]
         if model["type"] != "BPE" or model.get("ignore_merges") or model.get("continuing_subword_prefix"):
             raise ValueError("only plain byte-pair tokenizers can be compiled")
+        self.number = {token: i for i, token in enumerate(model["vocab"], 1)}  # 0 is no token
+        self.sorted = sorted(self.number)
         merges = [tuple(m.split(" ")) if isinstance(m, str) else tuple(m) for m in model["merges"]]
-        self.rank = {pair: i for i, pair in enumerate(merges)}
-        self.parts = {a + b: (a, b) for a, b in merges}
-        self.vocab = model["vocab"]
+        # The rank of each merge by its pair, and for each token the merge that makes it.
+        self.rank = {self.number[a] << TOKEN_BITS | self.number[b]: i for i, (a, b) in enumerate(merges)}
+        self.made_by = array("q", [-1]) * (len(self.number) + 1)
+        for (a, b), pair in zip(merges, self.rank):
+            self.made_by[self.number[a + b]] = pair
         self.word_end = model.get("end_of_word_suffix") or ""
-        self.prefixes = {token[:i] for token in self.vocab for i in range(1, len(token))}
         special = [t["content"] for t in spec["added_tokens"]]
         self.special = re.compile("|".join(map(re.escape, special)) or r"(?!)")
         self.lowered_special = re.compile(b"|".join(re.escape(s.encode().lower()) for s in special) or rb"(?!)")
-        library = Tokenizer.from_file(path)
+        # The library normalises and splits texts, for which it needs no vocabulary.
+        library = Tokenizer.from_str(json.dumps(spec | {"model": {"type": "BPE", "vocab": {}, "merges": []}, "added_tokens": [], "post_processor": None}))
         self.normalize = library.normalizer.normalize_str if library.normalizer else str
         self.split = library.pre_tokenizer.pre_tokenize_str
         # Whether capitals can be lowered first, and words cut from the punctuation after them.
         self.lowers = self.normalize("A") == "a"
         self.cuts = self.normalize("ab,") == "ab," and [p for p, _ in self.split("ab,;")] == ["ab", ",;"]
-        self.usable: dict[str, bool] = {}
-        self.borders: dict[tuple[str, str], bool] = {}
+        self.usable: dict[int, bool] = {}
         self.restart()
 
     def restart(self) -> None:
-        self.start, self.states = State("", (None,), (0,)), {}
-
-    def apart(self, left: str, right: str, before: float = math.inf) -> bool:
+        self.borders: dict[int, bool] = {}
+        self.spelled = [chr(0) + chr(NO_CHANGE)]
+        self.states = {self.spelled[0]: 0}
+        # By state and next character: the state after it and the change in tokens; and the
+        # change if the word ends there.
+        self.steps: dict[int, int] = {}
+        self.ends: dict[int, int] = {}
+
+    def apart(self, left: int, right: int, before: float = math.inf) -> bool:
         """Whether no merge across the border of two tokens comes before both are complete."""
         a, a_until = left, before
         while True:
             b, b_until = right, before
             while True:
-                rank = self.rank.get((a, b), math.inf)
+                rank = self.rank.get(a << TOKEN_BITS | b, math.inf)
                 if rank < a_until and rank <= b_until and rank < before:
                     return False
-                if b not in self.parts:
+                made_by = self.made_by[b]
+                if made_by < 0:
                     break
-                b_until, b = self.rank[self.parts[b]], self.parts[b][0]
-            if a not in self.parts:
+                b_until, b = self.rank[made_by], made_by >> TOKEN_BITS
+            made_by = self.made_by[a]
+            if made_by < 0:
                 return True
-            a_until, a = self.rank[self.parts[a]], self.parts[a][1]
+            a_until, a = self.rank[made_by], made_by & LAST_TOKEN
 
-    def reachable(self, token: str) -> bool:
+    def reachable(self, token: int) -> bool:
         """Whether the token's own text encodes to it."""
         known = self.usable.get(token)
         if known is None:
-            known = token in self.vocab
-            if known and token in self.parts:
-                a, b = self.parts[token]
-                known = self.reachable(a) and self.reachable(b) and self.apart(a, b, self.rank[a, b])
+            known, made_by = token > 0, self.made_by[token]
+            if made_by >= 0:
+                a, b = made_by >> TOKEN_BITS, made_by & LAST_TOKEN
+                known = self.reachable(a) and self.reachable(b) and self.apart(a, b, self.rank[made_by])
             self.usable[token] = known
         return known
 
-    def last_token(self, state: State, tail: str, suffix: str) -> tuple[str, int]:
-        """The token that ends the encoding of the text ending in ``tail``, and the count."""
-        for i, end in enumerate(state.ends):
-            token = tail[i:] + suffix
+    def starts_token(self, text: str) -> bool:
+        """Whether some token is longer than ``text`` and starts with it."""
+        at = bisect_right(self.sorted, text)
+        return at < len(self.sorted) and self.sorted[at].startswith(text)
+
+    def last_token(self, state: int, char: str, suffix: str = "") -> tuple[int, int]:
+        """The token that ends the encoding when ``char`` and ``suffix`` follow the state, and
+        the change in tokens."""
+        spelled = self.spelled[state]
+        size = len(spelled) // 3
+        tail = spelled[:size] + char
+        for i in range(size + 1):
+            token = self.number.get(tail[i:] + suffix, 0)
             if self.reachable(token):
-                fits = end is None or self.borders.get((end, token))
+                end = ord(spelled[size + i])
+                border = end << TOKEN_BITS | token
+                fits = not end or self.borders.get(border)
                 if fits is None:
-                    fits = self.borders[end, token] = self.apart(end, token)
+                    fits = self.borders[border] = self.apart(end, token)
                 if fits:
-                    return token, state.counts[i] + 1
-        raise ValueError(f"the tokenizer has no token for {tail[-1]!r}")
-
-    def extend(self, state: State, char: str) -> tuple[State, int]:
-        tail = state.tail + char
-        token, count = self.last_token(state, tail, "")
-        ends, counts = (*state.ends, token), (*state.counts, count)
+                    return token, ord(spelled[2 * size + 1 + i]) - NO_CHANGE + 1
+        raise ValueError(f"the tokenizer has no token for {char!r}")
+
+    def extend(self, state: int, char: str) -> int:
+        """The step from a state by ``char``."""
+        token, change = self.last_token(state, char)
+        spelled = self.spelled[state]
+        size = len(spelled) // 3
+        tail, ends, counts = spelled[:size] + char, spelled[size : 2 * size + 1] + chr(token), spelled[2 * size + 1 :] + chr(NO_CHANGE + change)
         cut = 0
-        while cut < len(tail) and tail[cut:] not in self.prefixes:
+        while cut < len(tail) and not self.starts_token(tail[cut:]):
             cut += 1
-        key = tail[cut:], ends[cut:], tuple(c - count for c in counts[cut:])
-        if key not in self.states:
-            self.states[key] = State(*key)
-        state.on[char] = self.states[key], count
-        return state.on[char]
+        after = tail[cut:] + ends[cut:] + "".join(chr(ord(c) - change) for c in counts[cut:])
+        number = self.states.setdefault(after, len(self.spelled))
+        if number == len(self.spelled):
+            self.spelled.append(after)
+        step = self.steps[state << CHAR_BITS | ord(char)] = number << CHAR_BITS | NO_CHANGE + change
+        return step
 
     def piece_tokens(self, piece: str) -> int:
-        state, total = self.start, 0
-        for char in piece[:-1]:
-            state, change = state.on.get(char) or self.extend(state, char)
-            total += change
-        last = piece[-1]
-        if last not in state.final:
-            state.final[last] = self.last_token(state, state.tail + last, self.word_end)[1]
-        return total + state.final[last]
+        state, total, steps = 0, 0, self.steps
+        for char in map(ord, piece[:-1]):
+            step = steps.get(state << CHAR_BITS | char) or self.extend(state, chr(char))
+            state, total = step >> CHAR_BITS, total + (step & LAST_CHAR) - NO_CHANGE
+        end = state << CHAR_BITS | ord(piece[-1])
+        change = self.ends.get(end)
+        if change is None:
+            change = self.ends[end] = self.last_token(state, piece[-1], self.word_end)[1]
+        return total + change
 
     def word_tokens(self, word: bytes) -> int:
         if self.cuts and word.islower() and word.isalpha():
@@ -163,7 +187,6 @@ class CountingTransducer(dict):
         total = self.word_tokens(word)
         if len(self.states) > MAX_STATES:
             self.restart()
-            self.borders.clear()
         if len(self) > MAX_WORDS:
             self.clear()
         if len(word) <= MAX_WORD_BYTES:
@@ -218,8 +241,13 @@ def count_tokens(docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", t
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         tokens = transducer(tokenizer_file).text_tokens
+        before, n = b"", 0
         for batch in batches:
-            counted = [(len(text), tokens(text)) for text in text_bytes(batch.column(1))]
+            counted = []
+            for text in text_bytes(batch.column(1)):
+                if text != before:  # Copies of a document often follow each other.
+                    before, n = text, tokens(text)
+                counted.append((len(text), n))
             sizes = [pa.array([c[i] for c in counted], pa.int64()) for i in (0, 1)]
             yield pa.RecordBatch.from_arrays([batch.column(0), *sizes], names)
 
