@@ -17,10 +17,14 @@ import sys
 from collections.abc import Callable
 
 from tallyframe.plans import (
-    citizens, comparable_sales, fire, incidents, people, profile, ratings, realestate, recommend, sensor_history, sensors,
+    citizens, comparable_sales, delay_shifts, fire, hotspots, incidents, people, profile, ratings, realestate, recommend,
+    sensor_history, sensors, similar_titles,
 )
 
-PLAN_MODULES = [fire, incidents, ratings, sensors, sensor_history, citizens, people, realestate, comparable_sales, recommend, profile]
+PLAN_MODULES = [
+    fire, hotspots, delay_shifts, incidents, ratings, similar_titles, recommend, sensors, sensor_history, citizens, people,
+    realestate, comparable_sales, profile,
+]
 
 
 def available_jobs() -> dict[str, Callable]:
