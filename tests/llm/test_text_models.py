@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import os
 import pickle
+import random
 from collections import Counter, defaultdict
 
 import numpy as np
@@ -144,6 +145,66 @@ def test_tree_beats_single_words_on_held_out_documents(documents):
     assert sum(r.score for r in got if r.new) > sum(r.base_score for r in got if r.new)
 
 
+def plain_model(texts):
+    """A function of a word and the words before it: the log10 probability that the tree should
+    give, from counts of all runs of up to three words."""
+    texts = [[*t.encode().lower().split(), b""] for t in texts]
+    counts = [Counter(tuple(t[i : i + size]) for t in texts for i in range(len(t) - size + 1)) for size in (1, 2, 3)]
+    norm = counts[0].total() + 0.5 * (len(counts[0]) + 1)
+    known = [{run: n for run, n in c.items() if n >= trees.LEAST_COUNT} for c in counts]
+    levels: list[dict] = []
+
+    def score(before, word):
+        found = math.log10((counts[0][word,] + 0.5) / norm)
+        for size, level in enumerate(levels, 1):
+            context = tuple(before[-size:])
+            if len(context) == size and context in level:
+                probs, scale = level[context]
+                found = probs.get(word, found + scale)
+        return found
+
+    for size in (1, 2):
+        level = {}
+        for context, total in known[size - 1].items():
+            after = {run[-1]: n for run, n in known[size].items() if run[:-1] == context}
+            shorter = {w: score(context[1:], w) for w in after}
+            probs = {w: math.log10((n - trees.DISCOUNT) / total) for w, n in after.items()}
+            left, left_shorter = (max(1e-9, 1 - sum(10**p for p in side.values())) for side in (probs, shorter))
+            scale = math.log10(left / left_shorter)
+            gain = sum(n * (probs[w] - shorter[w]) for w, n in after.items()) + (total - sum(after.values())) * scale
+            if gain * math.log2(10) >= trees.BITS_TO_KEEP * (1 + len(after)):
+                level[context] = probs, scale
+        levels.append(level)
+    return score, levels
+
+
+def test_scores_equal_a_plain_version(spark):
+    rng = random.Random(6)
+    # Made-up texts: some words follow each other often, in runs of two and three.
+    phrases = ["the old river bank", "a b c", "c b a", "x y", "Y x z", "of the", "end"] + [f"w{i}" for i in range(30)]
+    texts = [" ".join(rng.choices(phrases, k=rng.randrange(25))) for _ in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    counts = trees.word_counts(table.select("text"))
+    score, levels = plain_model(texts)
+    assert all(levels)
+    got = trees.score_texts(table, trees.learn_tree(table.select("text"), counts), counts)
+    for r in got.collect():
+        words = [*texts[r.doc_id].encode().lower().split(), b""]
+        assert r.score == pytest.approx(sum(score(words[:i], w) for i, w in enumerate(words)))
+
+
+def test_tree_grows_with_the_corpus(spark, data_root, monkeypatch):
+    texts = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text")
+    sizes = []
+    for part in (texts.where("doc_id % 10 = 0"), texts):
+        tree = trees.learn_tree(part.select("text"), trees.word_counts(part.select("text")))
+        sizes.append([int(level.kept.sum()) for level in tree.levels])
+    assert all(large > 2 * small for small, large in zip(*sizes))
+    monkeypatch.setattr(trees, "MOST_RUNS", 500)
+    few = trees.learn_tree(part.select("text"), trees.word_counts(part.select("text")))
+    assert all(0 < len(level.keys) <= 500 for level in few.levels)
+
+
 def test_distributions_of_the_tree_add_up_to_one(spark):
     # Made-up texts in which "b" follows "a" and "x" follows "c d", with other words around.
     rows = [(f"a b q{i % 7} c d x e d y a b",) for i in range(300)]
