@@ -23,11 +23,11 @@ NAMES = {
     "BSD-2-Clause": ("BSD 2-Clause License", "Simplified BSD License", "BSD-2-Clause"),
     "BSD-3-Clause": ("BSD 3-Clause License", "New BSD License", "Modified BSD License", "BSD-3-Clause"),
     "ISC": ("ISC License", "ISC"),
-    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2", "GPLv2", "GPL-2.0", "GPL-2.0-only", "GPL-2.0-or-later"),
-    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3", "GPLv3", "GPL-3.0", "GPL-3.0-only", "GPL-3.0-or-later"),
-    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL-2.1", "LGPL-2.1-only", "LGPL-2.1-or-later"),
-    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL-3.0", "LGPL-3.0-only", "LGPL-3.0-or-later"),
-    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL-3.0", "AGPL-3.0-only", "AGPL-3.0-or-later"),
+    "GPL-2.0": ("GNU General Public License, version 2", "GNU GPL v2", "GPLv2", "GPL-2.0", "GPL-2.0-only"),
+    "GPL-3.0": ("GNU General Public License, version 3", "GNU GPL v3", "GPLv3", "GPL-3.0", "GPL-3.0-only"),
+    "LGPL-2.1": ("GNU Lesser General Public License, version 2.1", "GNU LGPL v2.1", "LGPL-2.1", "LGPL-2.1-only"),
+    "LGPL-3.0": ("GNU Lesser General Public License, version 3", "GNU LGPL v3", "LGPL-3.0", "LGPL-3.0-only"),
+    "AGPL-3.0": ("GNU Affero General Public License, version 3", "GNU AGPL v3", "AGPL-3.0", "AGPL-3.0-only"),
     "MPL-2.0": ("Mozilla Public License, version 2.0", "Mozilla Public License 2.0", "MPL 2.0", "MPL-2.0"),
     "EPL-2.0": ("Eclipse Public License 2.0", "Eclipse Public License, version 2.0", "EPL-2.0"),
     "Unlicense": ("Unlicense",),
@@ -38,13 +38,33 @@ NAMES = {
     "CC-BY-ND-4.0": ("Creative Commons Attribution-NoDerivatives 4.0 International License", "CC BY-ND 4.0", "CC-BY-ND-4.0"),
     "CC-BY-NC-SA-4.0": ("Creative Commons Attribution-NonCommercial-ShareAlike 4.0 International License", "CC BY-NC-SA 4.0", "CC-BY-NC-SA-4.0"),
 }
+# The licences of the GNU family: the word that tells them apart, and the version.
+GNU = {"GPL-2.0": ("", "2"), "GPL-3.0": ("", "3"), "LGPL-2.1": ("Lesser ", "2.1"), "LGPL-3.0": ("Lesser ", "3"), "AGPL-3.0": ("Affero ", "3")}
+NAMES |= {f"{licence}-or-later": tuple(f"{name} or later" for name in NAMES[licence]) for licence in GNU}
 # What a notice says is licensed, how, and the licence's name.
 SUBJECTS = ("", "this work is ", "this software is ", "this file is ", "this program is ", "this project is ", "this code is ", "the source code is ")
 ACTS = ("licensed under ", "released under ", "distributed under ", "available under ", "published under ")
 TERMS = ("", "the ", "a ", "the terms of the ", "the terms of ")
 # Where a sentence below says HOLDER, a text may have any name of up to LONGEST_NAME bytes.
 HOLDER, LONGEST_NAME = "the copyright holder", 1_000
-GNU_NOTICE = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {} General Public License as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version"
+# Notices at the head of files under a licence of the GNU family, by what they add to its name.
+GNU_TERMS = "{} is free software; you can redistribute it and/or modify it under the terms of the GNU {}General Public License"
+GNU_NOTICES = (
+    (GNU_TERMS + " as published by the Free Software Foundation; either version {} of the License, or (at your option) any later version", "-or-later"),
+    (GNU_TERMS + " as published by the Free Software Foundation; version {} of the License", ""),
+    (GNU_TERMS + " version {} as published by the Free Software Foundation", ""),
+)
+# How the full texts of licences begin.
+OPENINGS = {
+    "Apache-2.0": "Apache License Version 2.0, January 2004",
+    "GPL-2.0": "GNU General Public License Version 2, June 1991",
+    "GPL-3.0": "GNU General Public License Version 3, 29 June 2007",
+    "LGPL-2.1": "GNU Lesser General Public License Version 2.1, February 1999",
+    "LGPL-3.0": "GNU Lesser General Public License Version 3, 29 June 2007",
+    "AGPL-3.0": "GNU Affero General Public License Version 3, 19 November 2007",
+    "MPL-2.0": "Mozilla Public License Version 2.0",
+}
+IDENTIFIER = "SPDX-License-Identifier"
 # Sentences of whole licence texts, by the names that LICENCE_SEQUENCES uses.
 SENTENCES = {
     "permission": 'Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated documentation files (the "Software"), to deal in the Software without restriction, including without limitation the rights to use, copy, modify, merge, publish, distribute, sublicense, and/or sell copies of the Software, and to permit persons to whom the Software is furnished to do so, subject to the following conditions',
@@ -53,36 +73,23 @@ SENTENCES = {
     "redistribution": "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met",
     "source form": "Redistributions of source code must retain the above copyright notice, this list of conditions and the following disclaimer",
     "binary form": "Redistributions in binary form must reproduce the above copyright notice, this list of conditions and the following disclaimer in the documentation and/or other materials provided with the distribution",
+    "advertising": "All advertising materials mentioning features or use of this software must display the following acknowledgement",
     "no endorsement": f"Neither the name of {HOLDER} nor the names of its contributors may be used to endorse or promote products derived from this software without specific prior written permission",
     "no use of name": f"The name of {HOLDER} may not be used to endorse or promote products derived from this software without specific prior written permission",
     "apache notice": 'Licensed under the Apache License, Version 2.0 (the "License"); you may not use this file except in compliance with the License',
-    "gpl 2 notice": "This program is free software; you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation; either version 2 of the License, or (at your option) any later version",
-    "gpl 3 notice": "This program is free software: you can redistribute it and/or modify it under the terms of the GNU General Public License as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version",
-    "lgpl 2.1 notice": GNU_NOTICE.format("This library", "Lesser", "2.1"),
-    "lgpl 2.1 program notice": GNU_NOTICE.format("This program", "Lesser", "2.1"),
-    "lgpl 3 notice": GNU_NOTICE.format("This library", "Lesser", "3"),
-    "lgpl 3 program notice": GNU_NOTICE.format("This program", "Lesser", "3"),
-    "agpl 3 notice": GNU_NOTICE.format("This program", "Affero", "3"),
-    "agpl 3 library notice": GNU_NOTICE.format("This library", "Affero", "3"),
     "mpl notice": "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0",
     "public domain": "This is free and unencumbered software released into the public domain",
 }
 # Tried in this order at each place of a text's sequence.  A notice's own name is its licence.
 LICENCE_SEQUENCES = (
+    (("redistribution", "source form", "binary form", "advertising", "no endorsement"), "BSD-4-Clause"),
+    (("redistribution", "source form", "binary form", "advertising", "no use of name"), "BSD-4-Clause"),
     (("redistribution", "source form", "binary form", "no endorsement"), "BSD-3-Clause"),
     (("redistribution", "source form", "binary form", "no use of name"), "BSD-3-Clause"),
     (("redistribution", "source form", "binary form"), "BSD-2-Clause"),
     (("permission", "keep notice"), "MIT"),
     (("isc permission",), "ISC"),
     (("apache notice",), "Apache-2.0"),
-    (("gpl 2 notice",), "GPL-2.0"),
-    (("gpl 3 notice",), "GPL-3.0"),
-    (("lgpl 2.1 notice",), "LGPL-2.1"),
-    (("lgpl 2.1 program notice",), "LGPL-2.1"),
-    (("lgpl 3 notice",), "LGPL-3.0"),
-    (("lgpl 3 program notice",), "LGPL-3.0"),
-    (("agpl 3 notice",), "AGPL-3.0"),
-    (("agpl 3 library notice",), "AGPL-3.0"),
     (("mpl notice",), "MPL-2.0"),
     (("public domain",), "Unlicense"),
     *(((name,), name) for name in NAMES),
@@ -104,12 +111,17 @@ def known_sentences() -> dict[bytes, str]:
     known = {normalised(text): name for name, text in SENTENCES.items()}
     for licence, names in NAMES.items():
         for name in names:
-            known[normalised(f"SPDX-License-Identifier: {name}")] = licence
             known |= {normalised(subject + act + terms + name): licence for subject in SUBJECTS for act in ACTS for terms in TERMS}
-    return known
+    for licence, (kind, version) in GNU.items():
+        for notice, added in GNU_NOTICES:
+            known |= {normalised(notice.format(subject, kind, version)): licence + added for subject in ("This program", "This library", "This file")}
+    return known | {normalised(opening): licence for licence, opening in OPENINGS.items()}
 
 
 KNOWN = known_sentences()
+# Licences by the words of their identifiers, which may stand in expressions such as "(MIT OR ISC)".
+IDENTIFIERS = {tuple(normalised(name).split()): licence for licence, names in NAMES.items() for name in (licence, *names)}
+MOST_IDENTIFIER_WORDS = max(map(len, IDENTIFIERS))
 # Every beginning of a known sentence, in whole words.
 BEGINNINGS = {b" ".join(words[:i]) for words in map(bytes.split, KNOWN) for i in range(1, len(words) + 1)}
 # What stands before a holder's name, and the three words after it.
@@ -130,6 +142,18 @@ def with_known_holder(run: bytes) -> bytes:
     return run
 
 
+def identified(expression: bytes) -> list[str]:
+    """The licences that an expression of identifiers names, in order."""
+    words, found, place = expression.split(), [], 0
+    while place < len(words):
+        sizes = range(min(MOST_IDENTIFIER_WORDS, len(words) - place), 0, -1)
+        size = next((n for n in sizes if tuple(words[place : place + n]) in IDENTIFIERS), 0)
+        if size:
+            found.append(IDENTIFIERS[tuple(words[place : place + size])])
+        place += size or 1
+    return found
+
+
 def sentence_names(text: bytes) -> list[str]:
     """Names of the known sentences of a text in order.
 
@@ -138,7 +162,13 @@ def sentence_names(text: bytes) -> list[str]:
     """
     found, place = [], 0
     fragments = [normalised(f) for f in FRAGMENT_END.split(text)]
+    label = normalised(IDENTIFIER)
     while place < len(fragments):
+        if fragments[place].startswith(label):
+            expression = fragments[place].removeprefix(label) or b"".join(fragments[place + 1 : place + 2])
+            found += identified(expression)
+            place += 1 if fragments[place] != label else 2
+            continue
         run, name, end = fragments[place], None, place + 1
         after = end
         while (known := with_known_holder(run)) in BEGINNINGS:

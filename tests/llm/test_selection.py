@@ -84,18 +84,44 @@ LGPL_3 = """# This program is free software: you can redistribute it and/or modi
 """
 
 
+ADVERTISING = """3. All advertising materials mentioning features or use of this software
+   must display the following acknowledgement:
+   This product includes software developed by the organization.
+"""
+GPL_2_ONLY = """ * This program is free software; you can redistribute it and/or modify
+ * it under the terms of the GNU General Public License version 2 as
+ * published by the Free Software Foundation.
+"""
+APACHE = """                                 Apache License
+                           Version 2.0, January 2004
+                        http://www.apache.org/licenses/
+
+   TERMS AND CONDITIONS FOR USE, REPRODUCTION, AND DISTRIBUTION
+"""
+
+
 @pytest.mark.parametrize(("text", "licence"), [
     (BSD + GOOGLE, "BSD-3-Clause"),
     (BSD + GOOGLE.replace("Google Inc.", "the University of\nCalifornia, Berkeley"), "BSD-3-Clause"),
     (BSD + AUTHOR, "BSD-3-Clause"),
     (BSD + "Neither the name of the project nor its logo matters.\n" * 50, "BSD-2-Clause"),
-    (LGPL_2, "LGPL-2.1"), (LGPL_3, "LGPL-3.0"), (LGPL_3.replace("program", "library"), "LGPL-3.0"),
-    (LGPL_3.replace("Lesser", "Affero"), "AGPL-3.0"),
+    (BSD + ADVERTISING + GOOGLE, "BSD-4-Clause"), (BSD + ADVERTISING + AUTHOR, "BSD-4-Clause"),
+    (LGPL_2, "LGPL-2.1-or-later"), (LGPL_3, "LGPL-3.0-or-later"), (LGPL_3.replace("program", "library"), "LGPL-3.0-or-later"),
+    (LGPL_3.replace("Lesser", "Affero"), "AGPL-3.0-or-later"), (LGPL_3.replace("Lesser ", ""), "GPL-3.0-or-later"),
+    (GPL_2_ONLY, "GPL-2.0"), (GPL_2_ONLY.replace(" version 2", "").replace("Foundation.", "Foundation; version 2\nof the License."), "GPL-2.0"),
+    (APACHE, "Apache-2.0"), ("\n\n        GNU GENERAL PUBLIC LICENSE\n           Version 3, 29 June 2007\n\n Copyright (C) 2007", "GPL-3.0"),
+    ("Mozilla Public License Version 2.0\n==================================\n\n1. Definitions", "MPL-2.0"),
+    ("// SPDX-License-Identifier: GPL-2.0-or-later\nint x;", "GPL-2.0-or-later"), ("# SPDX-License-Identifier: MIT", "MIT"),
 ])
 def test_licences_from_standard_texts(text, licence):
     assert licences_of(sentence_names(text.encode())) == [licence]
 
 
+def test_licence_expressions():
+    text = b"/* SPDX-License-Identifier: (MIT OR Apache-2.0) AND GPL-2.0-only WITH Classpath-exception-2.0 */\nSPDX-License-Identifier:ISC"
+    assert licences_of(sentence_names(text)) == ["MIT", "Apache-2.0", "GPL-2.0", "ISC"]
+
+
 def plain_targets(sizes):
     """Every source's target, from its size: shares are given out again until all fit."""
     order = sorted(sizes, key=lambda s: (s is None, s or ""))
