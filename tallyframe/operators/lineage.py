@@ -1,12 +1,13 @@
 """Cutting a DataFrame's lineage by writing it to the cluster's shared checkpoint folder.
 
 The folder is the session's (``spark.checkpoint.dir`` or the context's checkpoint directory).
-Where neither is set, a folder inside the session's warehouse directory is used, because the
-warehouse, too, is storage that every executor reaches.
+Where neither is set, a folder inside the session's warehouse directory is used.  On a cluster that
+must be shared storage, too, and a folder of the local file system is refused.
 """
 
 from __future__ import annotations
 
+import re
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
@@ -15,7 +16,18 @@ from pyspark.sql import DataFrame, SparkSession
 def checkpoint_folder(spark: SparkSession) -> str:
     """The shared folder for intermediate tables of this session."""
     configured = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    return (configured or f"{spark.conf.get('spark.sql.warehouse.dir').rstrip('/')}/checkpoints").rstrip("/")
+    if configured:
+        return configured.rstrip("/")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir").rstrip("/")
+    if not is_shared(warehouse, spark.sparkContext.master):
+        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    return f"{warehouse}/checkpoints"
+
+
+def is_shared(folder: str, master: str) -> bool:
+    """Whether the driver and all executors see the same folder: always when Spark runs in one
+    process, else unless it is on the local file system."""
+    return re.match(r"local($|\[)", master) is not None or not folder.startswith(("file:", "/"))
 
 
 def cut_lineage(df: DataFrame) -> DataFrame:

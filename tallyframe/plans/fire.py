@@ -13,6 +13,7 @@ answers in DuckDB SQL over the raw tables; the tests compare the two.
 
 from __future__ import annotations
 
+import uuid
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -330,9 +331,11 @@ SQL_QUESTIONS = {
 }
 
 
-def ask_in_sql(spark: SparkSession, calls: DataFrame, question: str, view: str = "calls") -> DataFrame:
+def ask_in_sql(spark: SparkSession, calls: DataFrame, question: str, view: str | None = None) -> DataFrame:
     """Answer one of :data:`SQL_QUESTIONS` with Spark SQL over ``calls`` registered as a
-    temporary view.  Catalyst plans it exactly as the DataFrame form."""
+    temporary view, by default under a name of its own.  Catalyst plans it exactly as the
+    DataFrame form."""
+    view = view or f"calls_{uuid.uuid4().hex}"
     calls.createOrReplaceTempView(view)
     return spark.sql(SQL_QUESTIONS[question].replace("FROM calls", f"FROM `{view}`"))
 

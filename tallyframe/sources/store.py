@@ -162,7 +162,9 @@ def _mark(spark: SparkSession, path: str, attempt: str) -> None:
 def _marked(spark: SparkSession, pattern: str) -> set[str]:
     try:
         return {r.attempt for r in spark.read.schema("attempt string").json(pattern).collect()}
-    except AnalysisException:
+    except AnalysisException as error:
+        if error.getCondition() != "PATH_NOT_FOUND":
+            raise
         return set()
 
 

@@ -8,6 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
+from tallyframe.operators.lineage import is_shared
 from tallyframe.operators.merge import merge_into, merge_parts, read_keyed_table
 from tallyframe.operators.versions import finished_versions
 from tallyframe.operators.schemas import fire_call_raw_schema
@@ -15,7 +16,7 @@ from tallyframe.plans import citizens
 from tallyframe.sources.documents import read_document_export, write_document_export
 from tallyframe.sources.files import read_csv_declared, write_csv, write_partitions_replacing
 from tallyframe.streaming.common import latest_snapshot, publish_snapshot
-from tallyframe.sources.store import FolderStore, JdbcStore, range_predicates
+from tallyframe.sources.store import FolderStore, JdbcStore, range_predicates, replace_with_own_summary
 from tallyframe.streaming.fire import stream_calls_by_month
 
 ODD_TEXT = [
@@ -273,3 +274,21 @@ def test_replayed_file_leaves_upserted_table_unchanged(spark, tmp_path):
     spark.createDataFrame(first, schema).coalesce(1).write.mode("append").parquet(arriving)
     after = stream_upsert_by_row_id(spark, arriving, struct, f"{out}/ck", f"{out}/table")
     assert sorted(map(str, [tuple(r) for r in after.collect()])) == want
+
+
+def test_local_folders_are_shared_in_one_process_only():
+    assert is_shared("file:/tmp/warehouse", "local[8]") and is_shared("hdfs://host/warehouse", "yarn") and is_shared("/tmp", "local")
+    assert not is_shared("file:/tmp/warehouse", "yarn") and not is_shared("/tmp/warehouse", "local-cluster[2,1,1024]")
+
+
+def test_unreadable_marks_end_the_replacement(spark, scratch):
+    # A made-up attempt whose mark is broken must not count as nothing staged.
+    attempt = os.path.join(scratch, "people", "1", "_ready")
+    os.makedirs(attempt)
+    with open(os.path.join(attempt, "part-0.json.gz"), "wb") as file:
+        file.write(b"not compressed")
+    store = FolderStore(os.path.join(scratch, "store"))
+    store.replace(spark.range(3), "people")
+    with pytest.raises(Exception):
+        replace_with_own_summary(spark, store, "people", lambda t: t.limit(1), scratch)
+    assert store.read(spark, "people").count() == 3
