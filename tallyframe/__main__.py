@@ -17,13 +17,13 @@ import sys
 from collections.abc import Callable
 
 from tallyframe.plans import (
-    citizens, comparable_sales, delay_shifts, fire, hotspots, incidents, people, profile, ratings, realestate, recommend,
-    sensor_history, sensors, similar_titles,
+    anonymous_release, citizens, comparable_sales, coordinated_voters, delay_shifts, fair_scores, fire, hotspots, incidents, people,
+    profile, ratings, realestate, recommend, sensor_history, sensors, similar_titles, title_rules, vote_warehouse,
 )
 
 PLAN_MODULES = [
-    fire, hotspots, delay_shifts, incidents, ratings, similar_titles, recommend, sensors, sensor_history, citizens, people,
-    realestate, comparable_sales, profile,
+    fire, hotspots, delay_shifts, incidents, ratings, similar_titles, recommend, title_rules, fair_scores, coordinated_voters,
+    vote_warehouse, sensors, sensor_history, citizens, people, anonymous_release, realestate, comparable_sales, profile,
 ]
 
 
