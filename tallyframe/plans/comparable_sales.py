@@ -13,6 +13,7 @@ sales is therefore no heavier than a cottage.
 from __future__ import annotations
 
 from itertools import product
+from math import ceil
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -28,6 +29,8 @@ EARTH_RADIUS_M = 6_371_000
 EDGES = tuple(4**i for i in range(1, 13))
 # Positions that share a cube with a position, on average, at the first edge.
 MOST_SHARING = 16
+# Positions, on average, whose surroundings one task searches.  Each meets a few hundred sales.
+POSITIONS_PER_TASK = 4_000
 POSITION = ["Latitude", "Longitude"]
 
 
@@ -59,10 +62,15 @@ def nearest_sales(sales: DataFrame, k: int) -> DataFrame:
     waiting = cut_lineage(offers.select(*POSITION).distinct())
     edge, found = first_edge(waiting), []
     touching = F.explode(F.array(*[F.array(*map(F.lit, step)) for step in product((-1, 0, 1), repeat=3)]))
-    while not waiting.isEmpty():
+    while positions := waiting.count():
+        # A search reads little and meets much, so its tasks are sized by what they meet.
+        tasks = ceil(positions / POSITIONS_PER_TASK)
         around = waiting.select(F.struct(*POSITION).alias("at"), *cube(edge), touching.alias("step"))
         around = around.select("at", *[(F.col(axis) + F.col("step")[i]).alias(axis) for i, axis in enumerate("xyz")])
-        met = around.join(offers.select("*", *cube(edge)), ["x", "y", "z"])
+        held = offers.select("*", *cube(edge))
+        if tasks > 1:
+            around, held = (side.repartition(tasks, "x", "y", "z") for side in (around, held))
+        met = around.join(held, ["x", "y", "z"])
         metres = metres_between(F.col("at.Latitude"), F.col("at.Longitude"), F.col("Latitude"), F.col("Longitude"))
         best = top_per_group(met.select("at", metres.alias("metres"), "No", "price"), ["at"], [F.asc("metres"), F.asc("No")], k=k)
         near = best.groupBy("at").agg(F.sort_array(F.collect_list(F.struct("metres", "No", "price"))).alias("near"))

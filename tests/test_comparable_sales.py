@@ -17,6 +17,14 @@ def test_matches_all_pairs(spark, request, which):
     assert_same(CS.realestate_comparable_sales(spark, tables), tables, CS.REALESTATE_COMPARABLE_SALES_SQL)
 
 
+def test_search_is_spread_over_tasks(spark, sf001, monkeypatch):
+    met, top = [], CS.top_per_group
+    monkeypatch.setattr(CS, "POSITIONS_PER_TASK", 10)
+    monkeypatch.setattr(CS, "top_per_group", lambda df, *a, **k: met.append(df.rdd.getNumPartitions()) or top(df, *a, **k))
+    assert_same(CS.realestate_comparable_sales(spark, sf001), sf001, CS.REALESTATE_COMPARABLE_SALES_SQL)
+    assert max(met) > 8
+
+
 def test_scattered_and_crowded_places(spark, tmp_path):
     # A crowded block, a pair across the date line, one at each pole and a lone island.
     rows = [(i, 25.0, 121.5, float(i)) for i in range(40)]
