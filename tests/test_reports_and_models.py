@@ -6,6 +6,9 @@ from __future__ import annotations
 
 import json
 
+import numpy as np
+from pyspark.sql import functions as F
+
 from tallyframe.plans import citizens, fire, recommend
 from tests.oracle import spark_rows
 
@@ -43,6 +46,21 @@ def test_report_answers_match_single_questions(spark, sf001):
     assert spark_rows(report)
 
 
+def test_buckets_list_only_the_places_that_users_reach(spark):
+    # Factors made up for the test: 3,000 titles, two buckets, the second of which reaches farther.
+    factors = np.random.default_rng(1).standard_normal((3000, 2)).astype("float32")
+    titles = spark.createDataFrame([(i, f.tolist()) for i, f in enumerate(factors)], "item int, features array<float>")
+    users = spark.createDataFrame([(0, 256, [1.0, 0.5]), (3, 512, [-1.0, 2.0])], "bucket int, places int, features array<float>")
+    found = {0: [], 3: []}
+    for r in recommend.rank_for_buckets(titles, users, 2, F.col("places")).orderBy("bucket", "place").collect():
+        found[r.bucket].append(r.item)
+        assert r.place == len(found[r.bucket])
+    for bucket, mean, reach in ((0, [1.0, 0.5], 256), (3, [-1.0, 2.0], 512)):
+        best = np.argsort(-(factors.astype(float) @ mean), kind="stable")
+        assert reach <= len(found[bucket]) < reach + 50
+        assert found[bucket] == best[: len(found[bucket])].tolist()
+
+
 def test_recommendations_are_unseen_ranked_and_complete(spark):
     # Votes made up for the test: user 1 has seen every title, user 2 one title (voted twice),
     # users 3-6 overlap; title 99 is not in the catalogue.
