@@ -7,17 +7,18 @@ costs to keep.  Its frequent successors have their own probabilities; the rest o
 the shorter context's, scaled to the mass that is left.  The root is the distribution of single
 words over the whole training vocabulary.
 
-The tree grows with the corpus.  Every task holds it, so there is a limit to each level: beyond
-``MOST_WORDS`` words or ``MOST_RUNS`` runs of one length, the commonest are kept.  Rare words
-never leave the corpus tables: their counts are joined to the texts that use them, and since a
-rare word is no key of a large share of rows, no task gets more than its part.
+The tree grows with the corpus, and Spark tables hold it.  The log10 probability of a text is a sum
+over its runs of words: each run adds what its last word gains in that context, and the scale that
+it brings to the word after it.  So every task holds only the commonest words and runs, up to
+``MOST_WORDS`` and ``MOST_RUNS`` of a length.  What the others add is joined to the texts that use them.
 """
 
 from __future__ import annotations
 
 from collections import Counter
 from collections.abc import Iterable, Iterator
-from itertools import compress, repeat
+from dataclasses import dataclass, field, replace
+from itertools import repeat
 
 import numpy as np
 import pyarrow as pa
@@ -26,25 +27,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyframe.llm.texts import map_texts, text_bytes, word_blocks
-from tallyframe.operators.lineage import cut_lineage
+from tallyframe.operators.layout import ordered_running_sum
+from tallyframe.operators.lineage import cut_lineage, shuffles_removed
 from tallyframe.sources.tables import read_table
 
 # Occurrences that a word needs for a number, and a run of words to enter the tree.
 LEAST_COUNT = 4
+# Words, and runs of one length, that every task holds.
 MOST_WORDS, MOST_RUNS = 400_000, 2_000_000
 # Bits a context must save on the training texts for each probability that it stores.
 BITS_TO_KEEP = 32
 DISCOUNT = 0.5
-# A key is the place of a run in its table, then the number of the word after it.  The highest
-# number is free for words without one.
+# Inside tasks a run of up to three words is one key, if their numbers have no more bits than this.
 WORD_BITS = 21
-RARE = (1 << WORD_BITS) - 1
-# Words and keys a task gathers before it passes their counts on, and words it looks up at a time.
-WORDS_AT_A_TIME, KEYS_AT_A_TIME, LOOKUPS_AT_A_TIME = 400_000, 2_000_000, 50_000
+LARGEST = (1 << WORD_BITS) - 1
+# In tables a run is its ``first`` word and the ``rest``, one or two numbers of 32 bits.
+HALF = (1 << 32) - 1
+# Words and keys a task gathers before it passes their counts on.
+WORDS_AT_A_TIME, KEYS_AT_A_TIME = 400_000, 4_000_000
+# A sketch of a set of runs has a bit for each of so many hashes; Spark builds it in pieces.
+SKETCH_BITS, PIECE_BITS = 27, 15
+HASH_FACTOR = np.uint64(0x9E3779B97F4A7C15)
 # Stands for the end of a text, which is predicted like a word.
 END = b""
-# Stands before each text.  It never has a number, so no context reaches into the text before.
-START = None
+# The number of a word without one.  It also leads each text, so no context reaches into the text before.
+NONE = 0
 
 
 def token_blocks(text: bytes) -> Iterator[list[bytes]]:
@@ -78,162 +85,320 @@ def word_counts(texts: DataFrame) -> DataFrame:
     return map_texts(texts, count, "word binary, n bigint").groupBy("word").agg(F.sum("n").alias("n"))
 
 
-def positions(table: np.ndarray, keys: np.ndarray) -> np.ndarray:
-    """Where each key stands in a sorted table, or -1."""
-    if not len(table):
-        return np.full(len(keys), -1)
-    at = np.minimum(np.searchsorted(table, keys), len(table) - 1)
-    return np.where(table[at] == keys, at, -1)
+def before(values: np.ndarray) -> np.ndarray:
+    """For each place the value just before it; zero for the first."""
+    return np.concatenate([np.zeros_like(values[:1]), values[:-1]])
 
 
+@dataclass
 class Level:
-    """What follows the runs of one length.  ``keys`` are the sorted frequent pairs of a run and
-    its successor, each with its log10 ``probs``.  For each run, ``kept`` tells whether it is a
-    context, and ``scale`` is the log10 factor for successors that the shorter context predicts.
-    Place -1, for no run or no key, has a neutral value at the end of each."""
+    """The commonest runs of one length: their sorted ``keys``, and what the last word of each gains
+    in its context (``added``).  For the runs that are one word shorter, ``kept`` tells which are
+    contexts, and ``scale`` is their log10 factor for all successors.  Place 0 is for no run."""
+
+    keys: np.ndarray
+    added: np.ndarray
+    kept: np.ndarray
+    scale: np.ndarray
+
+    def places(self, keys: np.ndarray, possible: np.ndarray) -> np.ndarray:
+        """Where each possible key stands, or 0."""
+        found, asked = np.zeros(len(keys), np.int64), np.flatnonzero(possible)
+        at = np.minimum(np.searchsorted(self.keys, keys[asked]), len(self.keys) - 1)
+        found[asked] = np.where(self.keys[at] == keys[asked], at, 0)
+        return found
 
-    def __init__(self, keys: np.ndarray, counts: np.ndarray, totals: np.ndarray, shorter: np.ndarray):
-        """``totals`` has the count of each run and ``shorter``, for each key, the log10
-        probability of its successor in the next shorter context."""
-        run, size = keys >> WORD_BITS, len(totals)
-        probs = np.log10((counts - DISCOUNT) / totals[run])
-        left = np.maximum(1e-9, 1 - np.bincount(run, 10**probs, size))
-        scale = np.log10(left / np.maximum(1e-9, 1 - np.bincount(run, 10**shorter, size)))
-        gain = np.bincount(run, counts * (probs - shorter), size) + (totals - np.bincount(run, counts, size)) * scale
-        kept = gain * np.log2(10) >= BITS_TO_KEEP * (1 + np.bincount(run, minlength=size))
-        self.keys, self.probs = keys, np.append(probs, 0)
-        self.kept, self.scale = np.append(kept, False), np.append(np.where(kept, scale, 0), 0)
 
+@dataclass
+class SuffixTree:
+    """The part of the tree that every task holds, and tables of the rest.
 
-def before(runs: np.ndarray) -> np.ndarray:
-    """For each place the run that ends just before it."""
-    return np.append(-1, runs[:-1])
+    ``number`` has the commonest words, from 1 on, and ``root`` their log10 probabilities.
+    ``words`` is a table of all frequent words (``id, n, best``), ``rare_words`` one of the numbers that
+    are not in ``number``, and ``rare_runs`` has what the runs outside ``levels`` add to a text."""
 
+    number: dict[bytes, int]
+    root: np.ndarray
+    tokens: int
+    norm: float
+    least: int
+    words: DataFrame | None
+    rare_words: DataFrame | None
+    rare_runs: DataFrame | None = None
+    levels: list[Level] = field(default_factory=list)
 
-class SuffixTree:
-    """Numbered words, the commonest first, their log10 probabilities, and the levels of contexts."""
-
-    def __init__(self, words: list[tuple[bytes, int]], tokens: int, vocabulary: int):
-        counts = np.array([n for _, n in words], np.int64)
-        self.number = {word: i for i, (word, _) in enumerate(words)}
-        self.tokens = tokens
-        self.norm = tokens + 0.5 * (vocabulary + 1)
-        self.root = np.append(np.log10((counts + 0.5) / self.norm), 0)
-        self.levels: list[Level] = []
-        # The longest frequent runs so far: the words of each, and its count.
-        self.runs, self.run_counts = np.arange(len(words))[:, None], counts
-
-    def numbers(self, words: list[bytes | None]) -> np.ndarray:
-        """Word numbers; -1 for a word without one."""
-        return np.fromiter(map(self.number.get, words, repeat(-1)), np.int64, len(words))
-
-    def longer(self, level: Level, runs: np.ndarray, numbers: np.ndarray) -> np.ndarray:
-        """For each place the frequent run there that is one word longer than those of ``runs``."""
-        earlier, found = before(runs), np.full(len(runs), -1)
-        possible = np.flatnonzero((earlier >= 0) & (runs >= 0))
-        found[possible] = positions(level.keys, earlier[possible] << WORD_BITS | numbers[possible])
-        return found
+    def numbers(self, words: list[bytes]) -> np.ndarray:
+        return np.fromiter(map(self.number.get, words, repeat(NONE)), np.int32, len(words))
 
     def score(self, numbers: np.ndarray) -> np.ndarray:
-        """Log10 probability of each word; for one without a number, without its part from the root."""
-        found, runs = self.root[numbers], numbers
-        for level in self.levels:
-            context, runs = before(runs), self.longer(level, runs, numbers)
-            found = np.where(level.kept[context] & (runs >= 0), level.probs[runs], found + level.scale[context])
+        """Log10 probability of each word by the runs held here; for a word that is not in
+        ``number``, without its part from the root."""
+        words = np.where(numbers < len(self.root), numbers, NONE).astype(np.int64)
+        found, places, keys, known = self.root[words], words, words, words > 0
+        for size, level in enumerate(self.levels, 2):
+            context = before(places)
+            found += level.scale[context]
+            keys, known = before(keys) << WORD_BITS | words, before(known) & known
+            # A run of two may be a context itself, even where its first word is none.
+            places = level.places(keys, known if size < len(self.levels) + 1 else known & level.kept[context])
+            found += level.added[places]
         return found
 
-    def candidates(self, numbers: np.ndarray) -> np.ndarray:
-        """For each place the key of the longest runs' next level, where it can be frequent: both
-        the run without its first and that without its last word are.  Elsewhere -1."""
-        runs = numbers
-        for level in self.levels:
-            runs = self.longer(level, runs, numbers)
-        earlier = before(runs)
-        return np.where((earlier >= 0) & (runs >= 0), earlier << WORD_BITS | numbers, -1)
-
-    def grow(self, keys: np.ndarray, counts: np.ndarray) -> None:
-        """Add the next level from its frequent keys."""
-        runs = np.column_stack([self.runs[keys >> WORD_BITS], keys & RARE])
-        shortened = np.column_stack([np.full(len(keys), -1), runs[:, 1:]])
-        shorter = self.score(shortened.ravel()).reshape(runs.shape)[:, -1]
-        self.levels.append(Level(keys, counts, self.run_counts, shorter))
-        self.runs, self.run_counts = runs, counts
-
-
-def commonest(counted: DataFrame, most: int) -> DataFrame:
-    """The rows with an ``n`` of ``LEAST_COUNT`` or more; when that is more than ``most`` rows,
-    those with the highest ``n``.  Many rows share an ``n``, so few different ones are gathered."""
-    known = cut_lineage(counted.where(F.col("n") >= LEAST_COUNT))
-    sizes = known.groupBy("n").count().toArrow().sort_by([("n", "descending")])
-    fitting = int((np.cumsum(sizes.column("count").to_numpy()) <= most).sum())
+
+def least_held(counted: DataFrame, most: int) -> int:
+    """The lowest ``n`` for which fewer than ``most`` rows have as much or more; 0 if all rows are
+    fewer.  Many rows share an ``n``, so few different ones are gathered."""
+    sizes = counted.groupBy("n").count().toArrow().sort_by([("n", "descending")])
+    fitting = int((np.cumsum(sizes.column("count").to_numpy()) < most).sum())
     if fitting == len(sizes):
-        return known
-    return known.where(F.col("n") >= (sizes.column("n")[fitting - 1].as_py() if fitting else np.iinfo(np.int64).max))
-
-
-def numbered_texts(tree: SuffixTree, texts: Iterable[bytes]) -> Iterator[tuple[list[bytes | None], np.ndarray, np.ndarray, int]]:
-    """The words of many texts in lists of some ``LOOKUPS_AT_A_TIME``, each text led by START.
-
-    With each list come the place of the text that each word is from, and the words' numbers,
-    led by the last few of the list before; and how many these are."""
-    lead = np.zeros(0, np.int64)
-    words, places, sizes = [], [], []
-
-    def numbered() -> tuple[list[bytes | None], np.ndarray, np.ndarray, int]:
-        return words, np.repeat(places, sizes), np.append(lead, tree.numbers(words)), len(lead)
-
-    for place, text in enumerate(texts):
-        words.append(START)
-        places.append(place)
-        sizes.append(1)
-        for block in token_blocks(text):
-            words += block
-            places.append(place)
-            sizes.append(len(block))
-            if len(words) > LOOKUPS_AT_A_TIME:
-                ready = numbered()
-                yield ready
-                lead = ready[2][-1 - len(tree.levels) :]
-                words, places, sizes = [], [], []
-    if words:
-        yield numbered()
-
-
-def frequent_runs(texts: DataFrame, tree: SuffixTree) -> tuple[np.ndarray, np.ndarray]:
-    """Sorted keys of the tree's next level and their counts; at most ``MOST_RUNS`` reach the driver."""
-    shared = texts.sparkSession.sparkContext.broadcast(tree)
+        return 0
+    return sizes.column("n")[fitting - 1].as_py() if fitting else np.iinfo(np.int64).max
+
+
+def number_words(counts: DataFrame) -> SuffixTree:
+    """A tree without contexts from :func:`word_counts`, in which each frequent word has a number."""
+    spark = counts.sparkSession
+    tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
+    norm = tokens + 0.5 * (vocabulary + 1)
+    frequent = cut_lineage(counts.where(F.col("n") >= LEAST_COUNT))
+    least = least_held(frequent, MOST_WORDS)
+    held = frequent.where(F.col("n") >= least).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
+    n = held.column("n").to_numpy()
+    words = spark.createDataFrame(pa.table({"id": pa.array(np.arange(1, len(n) + 1)), "n": pa.array(n)}), "id bigint, n bigint")
+    rare_words = None
+    if least:
+        rare = ordered_running_sum(frequent.where(F.col("n") < least), "word", F.lit(1), "place")
+        rare_words = cut_lineage(rare.select("word", (F.col("place") + len(n)).cast("bigint").alias("id"), "n"))
+        words = words.union(rare_words.select("id", "n"))
+    words = cut_lineage(words.withColumn("best", F.log10((F.col("n") + 0.5) / F.lit(norm))))
+    number = {word: i for i, word in enumerate(held.column("word").to_pylist(), 1)}
+    return SuffixTree(number, np.append(0, np.log10((n + 0.5) / norm)), tokens, norm, least, words, rare_words)
+
+
+def number_texts(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+    """The texts as word numbers, and the words that not every task holds.
+
+    The first table has ``id, row, numbers``: 32-bit integers, led by NONE, one for each word and one
+    for the end.  The second has the ``row``, ``place`` and ``word`` of each word not in ``tree.number``."""
+    shared = docs.sparkSession.sparkContext.broadcast(tree.number)
+    kind = docs.schema[id_col].dataType.simpleString()
+
+    def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        known, row = shared.value, TaskContext.get().partitionId() << 32
+        names = ["id", "row", "numbers", "place", "word"]
+        for batch in batches:
+            found, ends = [], [0]
+            rare, rows, places = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+            for i, text in enumerate(text_bytes(batch.column(1))):
+                found.append(np.full(1, NONE, np.int32))
+                size = 1
+                for block in token_blocks(text):
+                    found.append(np.fromiter(map(known.get, block, repeat(NONE)), np.int32, len(block)))
+                    unknown = np.flatnonzero(found[-1] == NONE)
+                    rare += map(block.__getitem__, unknown.tolist())
+                    rows.append(np.full(len(unknown), row + i))
+                    places.append(unknown + size)
+                    size += len(block)
+                ends.append(ends[-1] + 4 * size)
+            if not found:
+                continue
+            count = batch.num_rows
+            numbers = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(np.concatenate(found))])
+            columns = [batch.column(0), pa.array(np.arange(row, row + count)), numbers, pa.nulls(count, pa.int32()), pa.nulls(count, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+            columns = [pa.nulls(len(rare), batch.column(0).type), pa.array(np.concatenate(rows)), pa.nulls(len(rare), pa.binary())]
+            columns += [pa.array(np.concatenate(places), pa.int32()), pa.array(rare, pa.binary())]
+            yield pa.RecordBatch.from_arrays(columns, names)
+            row += count
+
+    table = cut_lineage(map_texts(docs.select(id_col, text_col), number, f"id {kind}, row bigint, numbers binary, place int, word binary"))
+    shared.destroy()
+    texts, others = table.where("numbers IS NOT NULL").select("id", "row", "numbers"), table.where("word IS NOT NULL").select("row", "place", "word")
+    if tree.rare_words is not None:
+        late = others.join(tree.rare_words, "word").groupBy("row").agg(F.collect_list(F.struct("place", "id")).alias("late"))
+        late = late.select("row", F.col("late.place").alias("places"), F.col("late.id").alias("ids"))
+        texts = cut_lineage(map_texts(texts.join(late, "row", "left"), fill_in, f"row bigint, id {kind}, numbers binary").select("id", "row", "numbers"))
+    return texts, others
+
+
+def laid_out(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The numbers of many texts in one array, and where each text starts."""
+    column = column.cast(pa.large_binary())
+    _, offsets, numbers = column.buffers()
+    ends = np.frombuffer(offsets, np.int64)[column.offset : column.offset + len(column) + 1]
+    return np.frombuffer(numbers, np.int32, (ends[-1] - ends[0]) // 4, ends[0]), (ends[:-1] - ends[0]) // 4
+
+
+def fill_in(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """``row, id, numbers`` with the numbers ``ids`` put in at their ``places`` in each text."""
+    for batch in filter(len, batches):
+        numbers, starts = laid_out(batch.column(2))
+        numbers, (places, ids) = numbers.copy(), batch.columns[3:]
+        owners = np.repeat(starts, places.value_lengths().fill_null(0).to_numpy(zero_copy_only=False))
+        numbers[owners + places.flatten().to_numpy()] = ids.flatten().to_numpy()
+        ends = np.append(4 * starts, numbers.nbytes).astype(np.int32)
+        filled = pa.Array.from_buffers(pa.binary(), len(batch), [None, pa.py_buffer(ends), pa.py_buffer(numbers)])
+        yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), filled], ["row", "id", "numbers"])
+
+
+def windows(numbers: np.ndarray, size: int) -> list[np.ndarray]:
+    """All runs of ``size`` words, as one array for each of their words."""
+    return [numbers[i : max(i, len(numbers) - size + 1 + i)] for i in range(size)]
+
+
+def hashes(run: list[np.ndarray]) -> np.ndarray:
+    mixed = np.zeros(len(run[0]), np.uint64)
+    for words in run:
+        mixed = (mixed + words.astype(np.uint64)) * HASH_FACTOR
+    return (mixed >> np.uint64(64 - SKETCH_BITS)).astype(np.int64)
+
+
+def may_hold(sketch: np.ndarray, run: list[np.ndarray]) -> np.ndarray:
+    """Whether each run may be in the set: true for all that are, and for few others."""
+    at = hashes(run)
+    return (sketch[at >> 3] >> (at & 7).astype(np.uint8) & 1).astype(bool)
+
+
+def sketch_runs(runs: DataFrame) -> np.ndarray:
+    """A sketch of the runs ``first, rest``, of the same size for any number of them."""
+
+    def hashed(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            first, rest = (column.to_numpy() for column in batch.columns)
+            # Leading zeros do not change a hash, so runs of all lengths are taken as three words.
+            middle = rest >> 32
+            words = [np.where(middle > 0, first, 0), np.where(middle > 0, middle, first), rest & HALF]
+            yield pa.RecordBatch.from_arrays([pa.array(hashes(words))], ["hash"])
+
+    place, bit = F.shiftright("hash", PIECE_BITS), F.col("hash").bitwiseAND((1 << PIECE_BITS) - 1)
+    pieces = runs.select("first", "rest").mapInArrow(hashed, "hash bigint").groupBy(place.alias("piece")).agg(F.bitmap_construct_agg(bit).alias("bits"))
+    sketch = np.zeros((1 << SKETCH_BITS - PIECE_BITS, 1 << PIECE_BITS - 3), np.uint8)
+    for piece in pieces.toArrow().to_pylist():
+        sketch[piece["piece"]] = np.frombuffer(piece["bits"], np.uint8)
+    return sketch.ravel()
+
+
+def table_columns(run: list[np.ndarray]) -> list[pa.Array]:
+    """``first, rest`` of runs of one to three words."""
+    run = [np.zeros(len(run[0]), np.int64)] * (len(run) == 1) + [words.astype(np.int64) for words in run]
+    return [pa.array(run[0]), pa.array(run[1] if len(run) == 2 else run[1] << 32 | run[2])]
+
+
+def run_counts(texts: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
+    """``first, rest, n`` for the runs of two or three words in numbered texts.  Of three words,
+    only those that may be frequent, by a sketch of the frequent runs of two."""
+    shared = texts.sparkSession.sparkContext.broadcast(shorter)
+    names = ["first", "rest"] if size == 3 else ["pair"]
+
+    def rows(run: list[np.ndarray], n: np.ndarray) -> pa.RecordBatch:
+        columns = table_columns(run) if size == 3 else [pa.array(run[0] << 32 | run[1])]
+        return pa.RecordBatch.from_arrays([*columns, pa.array(n)], [*names, "n"])
 
     def count(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tree, found, size = shared.value, [np.zeros(0, np.int64)], 0
+        found, gathered = [np.zeros(0, np.int64)], 0
 
         def batch() -> pa.RecordBatch:
-            return pa.RecordBatch.from_arrays([pa.array(x) for x in np.unique(np.concatenate(found), return_counts=True)], ["key", "n"])
-
-        for rows in batches:
-            for _, _, numbers, lead in numbered_texts(tree, text_bytes(rows.column(0))):
-                keys = tree.candidates(numbers)[lead:]
-                found.append(keys[keys >= 0])
-                size += len(found[-1])
-                if size > KEYS_AT_A_TIME:
-                    yield batch()
-                    found, size = found[:1], 0
+            keys, n = np.unique(np.concatenate(found), return_counts=True)
+            return rows([keys >> WORD_BITS * i & LARGEST for i in reversed(range(size))], n)
+
+        for texts in filter(len, batches):
+            numbers, _ = laid_out(texts.column(0))
+            possible = (numbers[:-1] > 0) & (numbers[1:] > 0)
+            if size == 3:
+                possible &= may_hold(shared.value, windows(numbers, 2))
+                possible = possible[:-1] & possible[1:]
+            run = [words[possible].astype(np.int64) for words in windows(numbers, size)]
+            large = np.maximum.reduce(run) > LARGEST
+            if large.any():
+                yield rows([words[large] for words in run], np.ones(large.sum(), np.int64))
+                run = [words[~large] for words in run]
+            keys = run[0]
+            for words in run[1:]:
+                keys = keys << WORD_BITS | words
+            found.append(keys)
+            gathered += len(keys)
+            if gathered > KEYS_AT_A_TIME:
+                yield batch()
+                found, gathered = found[:1], 0
         yield batch()
 
-    counted = map_texts(texts, count, "key bigint, n bigint").groupBy("key").agg(F.sum("n").alias("n"))
-    frequent = commonest(counted, MOST_RUNS).toArrow().sort_by("key")
-    shared.destroy()
-    return frequent.column("key").to_numpy(), frequent.column("n").to_numpy()
+    schema = ", ".join(f"{name} bigint" for name in [*names, "n"])
+    counted = map_texts(texts.select("numbers"), count, schema).groupBy(*names).agg(F.sum("n").alias("n"))
+    return counted if size == 3 else counted.select(F.shiftright("pair", 32).alias("first"), F.col("pair").bitwiseAND(HALF).alias("rest"), "n")
+
+
+def learn_contexts(texts: DataFrame, tree: SuffixTree) -> SuffixTree:
+    """``tree`` with contexts of one and two words, learned from numbered texts."""
+    shorter, sketch, parts = tree.words, None, []
+    n, total, prob, best, scale = map(F.col, ("n", "total", "prob", "shorter", "scale"))
+    for size in (2, 3):
+        context = F.shiftleft("first", 32).bitwiseOR(F.shiftright("rest", 32)) if size == 3 else F.col("first")
+        frequent = run_counts(texts, size, sketch).where(n >= LEAST_COUNT).withColumn("context", context)
+        totals = shorter.select(F.col("id").alias("context"), n.alias("total"))
+        runs = frequent.join(totals, "context").join(shorter.select(F.col("id").alias("rest"), F.col("best").alias("shorter")), "rest")
+        runs = cut_lineage(runs.withColumn("prob", F.log10((n - DISCOUNT) / total)))
+        left, left_shorter = (F.greatest(F.lit(1e-9), 1 - F.sum(F.pow(F.lit(10.0), p))) for p in (prob, best))
+        sums = runs.groupBy("context").agg(
+            F.log10(left / left_shorter).alias("scale"), F.sum(n * (prob - best)).alias("gain"),
+            F.max(total).alias("total"), F.sum(n).alias("n"), F.count("*").alias("size"),
+        )
+        saved = (F.col("gain") + (total - n) * scale) * float(np.log2(10))
+        contexts = cut_lineage(sums.where(saved >= BITS_TO_KEEP * (1 + F.col("size"))).select("context", "total", "scale"))
+        known = runs.join(contexts.select("context", "scale"), "context", "left")
+        parts.append(known.where(scale.isNotNull()).select("first", "rest", "n", (prob - best - scale).alias("added"), F.lit(None).cast("double").alias("scale")))
+        parts.append(contexts.select(F.shiftright("context", 32), F.col("context").bitwiseAND(HALF), "total", F.lit(None).cast("double"), "scale"))
+        if size == 2:
+            shorter = cut_lineage(known.select(
+                "first", "rest", F.shiftleft("first", 32).bitwiseOR(F.col("rest")).alias("id"), "n", F.when(scale.isNull(), best).otherwise(prob).alias("best")
+            ))
+            sketch = sketch_runs(shorter)
+    table = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
+    return hold_commonest(tree, cut_lineage(table.groupBy("first", "rest").agg(F.max("n").alias("n"), F.max("added").alias("added"), F.max("scale").alias("scale"))))
+
+
+def hold_commonest(tree: SuffixTree, runs: DataFrame) -> SuffixTree:
+    """``tree`` with the commonest ``runs`` in its levels and the others in ``rare_runs``.  No run is
+    commoner than its parts, so one that is held has all its parts held, too."""
+    pairs, triples = runs.where(f"first > 0 AND rest <= {HALF}"), runs.where(f"rest > {HALF}")
+    least = max(tree.least, least_held(pairs, MOST_RUNS), least_held(triples, MOST_RUNS))
+    held = runs.where(F.col("n") >= least).select("first", "rest", F.coalesce("added", F.lit(0.0)), "scale").toArrow()
+    first, rest, added, scale = (column.to_numpy() for column in held.columns)
+    keys = np.where(rest > HALF, first << 2 * WORD_BITS | rest >> 32 << WORD_BITS, first << WORD_BITS) | rest & HALF
+    kept, scale = ~np.isnan(scale), np.nan_to_num(scale)
+    size = np.where(rest > HALF, 3, np.where(first > 0, 2, 1))
+    shorter_kept, shorter_scale = np.zeros(len(tree.root), bool), np.zeros(len(tree.root))
+    shorter_kept[keys[size == 1]], shorter_scale[keys[size == 1]] = True, scale[size == 1]
+    levels = []
+    for length in (2, 3):
+        order = np.flatnonzero(size == length)
+        order = order[np.argsort(keys[order])]
+        levels.append(Level(np.append(0, keys[order]), np.append(0, added[order]), shorter_kept, shorter_scale))
+        shorter_kept, shorter_scale = np.append(False, kept[order]), np.append(0, scale[order])
+    others = F.coalesce("added", F.lit(0.0)) + F.coalesce("scale", F.lit(0.0))
+    return replace(tree, levels=levels, rare_runs=runs.where(F.col("n") < least).select("first", "rest", others.alias("score")) if least else None)
+
+
+def learn_tree(texts: DataFrame, counts: DataFrame) -> SuffixTree:
+    """The suffix tree of a table with one text column, given its :func:`word_counts`."""
+    tree = number_words(counts)
+    numbered, _ = number_texts(texts.select(F.lit(0).alias("id"), F.col(texts.columns[0]).alias("text")), tree, "id")
+    return learn_contexts(numbered, tree)
 
 
-def learn_tree(texts: DataFrame, counts: DataFrame, contexts: int = 2) -> SuffixTree:
-    """The suffix tree of a table with one text column, given its :func:`word_counts`."""
-    tokens, vocabulary = counts.agg(F.coalesce(F.sum("n"), F.lit(0)), F.count("*")).first()
-    words = commonest(counts, MOST_WORDS).toArrow().sort_by([("n", "descending"), ("word", "ascending")])
-    tree = SuffixTree(list(zip(words.column("word").to_pylist(), words.column("n").to_pylist())), tokens, vocabulary)
-    for _ in range(contexts):
-        tree.grow(*frequent_runs(texts, tree))
-    tree.runs, tree.run_counts = tree.runs[:0], tree.run_counts[:0]  # Only growing needs them.
-    return tree
+def rare_run_scores(texts: DataFrame, rare_runs: DataFrame) -> DataFrame:
+    """``row, score`` for each of the ``rare_runs`` in numbered texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(sketch_runs(rare_runs))
+
+    def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in filter(len, batches):
+            numbers, starts = laid_out(batch.column(1))
+            rows = np.repeat(batch.column(0).to_numpy(), np.diff(starts, append=len(numbers)))
+            for size in (1, 2, 3):
+                run = windows(numbers, size)
+                found = np.flatnonzero((np.minimum.reduce(run) > 0) & may_hold(shared.value, run))
+                yield pa.RecordBatch.from_arrays([pa.array(rows[found]), *table_columns([words[found] for words in run])], ["row", "first", "rest"])
+
+    return map_texts(texts.select("row", "numbers"), find, "row bigint, first bigint, rest bigint").join(rare_runs, ["first", "rest"]).select("row", "score")
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -243,39 +408,32 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: st
     A null text is empty and has one token, its end.  Repeated rows are scored each; other
     columns are not read.
     """
-    shared = docs.sparkSession.sparkContext.broadcast(tree)
-    schema = f"id {docs.schema[id_col].dataType.simpleString()}, row bigint, word binary, n bigint, base_score double, score double"
+    return score_numbered(*number_texts(docs, tree, id_col, text_col), tree, counts).withColumnRenamed("id", id_col)
+
+
+def score_numbered(texts: DataFrame, others: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+    """:func:`score_texts` for the two tables of :func:`number_texts`."""
+    held = replace(tree, number={}, words=None, rare_words=None, rare_runs=None)
+    shared = texts.sparkSession.sparkContext.broadcast(held)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        """A row for each text, which its START leaves, and one for each word without a number."""
-        tree, row = shared.value, TaskContext.get().partitionId() << 32
-        for batch in batches:
-            size = batch.num_rows
-            total, base, best = np.zeros(size, np.int64), np.zeros(size), np.zeros(size)
-            rare, owners = [], [np.zeros(0, np.int64)]
-            for words, places, numbers, lead in numbered_texts(tree, text_bytes(batch.column(1))):
-                total += np.bincount(places, minlength=size)
-                base += np.bincount(places, tree.root[numbers[lead:]], size)
-                best += np.bincount(places, tree.score(numbers)[lead:], size)
-                unnumbered = numbers[lead:] < 0
-                rare += compress(words, unnumbered.tolist())
-                owners.append(places[unnumbered])
-            owner = np.concatenate(owners)
-            columns = [batch.column(0).take(pa.array(owner)), pa.array(owner + row), pa.array(rare, pa.binary())]
-            columns += [pa.array(sums[owner]) for sums in (total - 1, base, best)]
-            yield pa.RecordBatch.from_arrays(columns, ["id", "row", "word", "n", "base_score", "score"])
-            row += size
-
-    scored = cut_lineage(map_texts(docs.select(id_col, text_col), score, schema))
-    texts, rare = scored.where("word IS NULL"), scored.where("word IS NOT NULL").select("row", "word")
-    seen = F.coalesce("seen", F.lit(0))
-    rare_sums = rare.join(counts.withColumnRenamed("n", "seen"), "word", "left").groupBy("row").agg(
-        F.sum(F.log10((seen + 0.5) / F.lit(tree.norm))).alias("_rare"), F.count_if(seen == 0).alias("_new")
-    )
-    rest = F.coalesce("_rare", F.lit(0.0))
-    return texts.join(rare_sums, "row", "left").select(
-        F.col("id").alias(id_col), F.col("n").alias("n_tokens"), (F.col("n") - F.coalesce("_new", F.lit(0))).alias("n_known"),
-        (F.col("base_score") + rest).alias("base_score"), (F.col("score") + rest).alias("score"),
+        tree = shared.value
+        for batch in filter(len, batches):
+            numbers, starts = laid_out(batch.column(2))
+            base = tree.root[np.where(numbers < len(tree.root), numbers, NONE)]
+            columns = [np.diff(starts, append=len(numbers)) - 1, np.add.reduceat(base, starts), np.add.reduceat(tree.score(numbers), starts)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns)], ["id", "row", "n_tokens", "base_score", "score"])
+
+    scored = map_texts(texts, score, f"id {texts.schema['id'].dataType.simpleString()}, row bigint, n_tokens bigint, base_score double, score double")
+    seen = F.coalesce("n", F.lit(0))
+    by_word = F.log10((seen + 0.5) / F.lit(tree.norm))
+    more = others.join(counts, "word", "left").select("row", by_word.alias("_base"), by_word.alias("_score"), (seen == 0).cast("int").alias("_new"))
+    if tree.rare_runs is not None:
+        more = more.union(rare_run_scores(texts, tree.rare_runs).select("row", F.lit(0.0), "score", F.lit(0)))
+    sums = more.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("_base", "_score", "_new")))
+    base, best, new = (F.coalesce(c, F.lit(0)) for c in ("_base", "_score", "_new"))
+    return scored.join(sums, "row", "left").select(
+        "id", "n_tokens", (F.col("n_tokens") - new).alias("n_known"), (F.col("base_score") + base).alias("base_score"), (F.col("score") + best).alias("score")
     )
 
 
@@ -287,9 +445,11 @@ def held_out(id_col: str = "doc_id") -> Column:
 def documents_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Every document's score under a suffix tree learned from four fifths of them."""
     docs = read_table(spark, tables_dir, "documents")
-    training = docs.where(~held_out()).select("text")
-    counts = cut_lineage(word_counts(training))
-    tree = learn_tree(training, counts)
-    return score_texts(docs, tree, counts).select(
-        "doc_id", held_out().alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
+    with shuffles_removed(spark):
+        counts = cut_lineage(word_counts(docs.where(~held_out()).select("text")))
+        tree = number_words(counts)
+        texts, others = number_texts(docs, tree)
+        tree = learn_contexts(texts.where(~held_out("id")), tree)
+    return score_numbered(texts, others, tree, counts).select(
+        F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )

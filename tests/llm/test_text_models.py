@@ -193,6 +193,26 @@ def test_scores_equal_a_plain_version(spark):
         assert r.score == pytest.approx(sum(score(words[:i], w) for i, w in enumerate(words)))
 
 
+@pytest.mark.parametrize("words, runs", [(12, 10), (10**6, 5), (1, 1)])
+def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch, words, runs):
+    rng = random.Random(7)
+    # Made-up texts with frequent runs of two and three words.
+    phrases = ["the old river bank", "a b c", "c b a", "x y", "of the", "end"] + [f"w{i}" for i in range(30)]
+    texts = [" ".join(rng.choices(phrases, k=rng.randrange(25))) for _ in range(400)]
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id bigint, text string")
+    counts = trees.word_counts(table.select("text"))
+    monkeypatch.setattr(trees, "MOST_WORDS", words)
+    monkeypatch.setattr(trees, "MOST_RUNS", runs)
+    monkeypatch.setattr(trees, "LARGEST", 15)
+    score, levels = plain_model(texts)
+    assert all(levels)
+    got = trees.score_texts(table, trees.learn_tree(table.select("text"), counts), counts).collect()
+    assert len(got) == len(texts)
+    for r in got:
+        tokens = [*texts[r.doc_id].encode().lower().split(), b""]
+        assert r.score == pytest.approx(sum(score(tokens[:i], w) for i, w in enumerate(tokens)))
+
+
 def test_tree_grows_with_the_corpus(spark, data_root, monkeypatch):
     texts = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text")
     sizes = []
