@@ -23,7 +23,7 @@ from itertools import repeat
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from tallyframe.llm.texts import map_texts, text_bytes, word_blocks
@@ -38,7 +38,7 @@ MOST_WORDS, MOST_RUNS = 400_000, 2_000_000
 # Bits a context must save on the training texts for each probability that it stores.
 BITS_TO_KEEP = 32
 DISCOUNT = 0.5
-# Inside tasks a run of up to three words is one key, if their numbers have no more bits than this.
+# Inside tasks a run of up to three held words is one key, in which each number has so many bits.
 WORD_BITS = 21
 LARGEST = (1 << WORD_BITS) - 1
 # In tables a run is its ``first`` word and the ``rest``, one or two numbers of 32 bits.
@@ -133,7 +133,7 @@ class SuffixTree:
     def score(self, numbers: np.ndarray) -> np.ndarray:
         """Log10 probability of each word by the runs held here; for a word that is not in
         ``number``, without its part from the root."""
-        words = np.where(numbers < len(self.root), numbers, NONE).astype(np.int64)
+        words = numbers.astype(np.int64)
         found, places, keys, known = self.root[words], words, words, words > 0
         for size, level in enumerate(self.levels, 2):
             context = before(places)
@@ -179,46 +179,65 @@ def number_texts(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text
     """The texts as word numbers, and the words that not every task holds.
 
     The first table has ``id, row, numbers``: 32-bit integers, led by NONE, one for each word and one
-    for the end.  The second has the ``row``, ``place`` and ``word`` of each word not in ``tree.number``."""
+    for the end.  The second has a row for each ``word`` not in ``tree.number``: the ``id`` and ``row``
+    of its text, its ``place``, and ``around``, the numbers of the two words before and the two after it."""
     shared = docs.sparkSession.sparkContext.broadcast(tree.number)
     kind = docs.schema[id_col].dataType.simpleString()
 
     def number(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         known, row = shared.value, TaskContext.get().partitionId() << 32
-        names = ["id", "row", "numbers", "place", "word"]
-        for batch in batches:
-            found, ends = [], [0]
-            rare, rows, places = [], [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
-            for i, text in enumerate(text_bytes(batch.column(1))):
+        names = ["id", "row", "numbers", "place", "word", "around"]
+        for batch in filter(len, batches):
+            found, starts, rare, places, size = [], [], [], [np.zeros(0, np.int64)], 0
+            for text in text_bytes(batch.column(1)):
+                starts.append(size)
                 found.append(np.full(1, NONE, np.int32))
-                size = 1
+                size += 1
                 for block in token_blocks(text):
                     found.append(np.fromiter(map(known.get, block, repeat(NONE)), np.int32, len(block)))
                     unknown = np.flatnonzero(found[-1] == NONE)
                     rare += map(block.__getitem__, unknown.tolist())
-                    rows.append(np.full(len(unknown), row + i))
                     places.append(unknown + size)
                     size += len(block)
-                ends.append(ends[-1] + 4 * size)
-            if not found:
-                continue
-            count = batch.num_rows
-            numbers = pa.Array.from_buffers(pa.binary(), count, [None, pa.py_buffer(np.array(ends, np.int32)), pa.py_buffer(np.concatenate(found))])
-            columns = [batch.column(0), pa.array(np.arange(row, row + count)), numbers, pa.nulls(count, pa.int32()), pa.nulls(count, pa.binary())]
+            count, numbers, place = len(batch), np.concatenate(found), np.concatenate(places)
+            ends = pa.py_buffer((4 * np.array([*starts, size])).astype(np.int32))
+            columns = [batch.column(0), pa.array(np.arange(row, row + count)), pa.Array.from_buffers(pa.binary(), count, [None, ends, pa.py_buffer(numbers)])]
+            columns += [pa.nulls(count, kind) for kind in (pa.int32(), pa.binary(), pa.binary())]
             yield pa.RecordBatch.from_arrays(columns, names)
-            columns = [pa.nulls(len(rare), batch.column(0).type), pa.array(np.concatenate(rows)), pa.nulls(len(rare), pa.binary())]
-            columns += [pa.array(np.concatenate(places), pa.int32()), pa.array(rare, pa.binary())]
+            owner = np.searchsorted(starts, place, "right") - 1
+            padded = np.append(numbers, np.zeros(2, np.int32))
+            around = np.column_stack([padded[place + i] for i in (-2, -1, 1, 2)]).astype(">i4").ravel()
+            columns = [batch.column(0).take(pa.array(owner)), pa.array(row + owner), pa.nulls(len(rare), pa.binary()), pa.array(place, pa.int32())]
+            ends = pa.py_buffer(np.arange(0, 16 * len(rare) + 1, 16, dtype=np.int32))
+            columns += [pa.array(rare, pa.binary()), pa.Array.from_buffers(pa.binary(), len(rare), [None, ends, pa.py_buffer(around)])]
             yield pa.RecordBatch.from_arrays(columns, names)
             row += count
 
-    table = cut_lineage(map_texts(docs.select(id_col, text_col), number, f"id {kind}, row bigint, numbers binary, place int, word binary"))
+    schema = f"id {kind}, row bigint, numbers binary, place int, word binary, around binary"
+    table = cut_lineage(map_texts(docs.select(id_col, text_col), number, schema))
     shared.destroy()
-    texts, others = table.where("numbers IS NOT NULL").select("id", "row", "numbers"), table.where("word IS NOT NULL").select("row", "place", "word")
-    if tree.rare_words is not None:
-        late = others.join(tree.rare_words, "word").groupBy("row").agg(F.collect_list(F.struct("place", "id")).alias("late"))
-        late = late.select("row", F.col("late.place").alias("places"), F.col("late.id").alias("ids"))
-        texts = cut_lineage(map_texts(texts.join(late, "row", "left"), fill_in, f"row bigint, id {kind}, numbers binary").select("id", "row", "numbers"))
-    return texts, others
+    return table.where("numbers IS NOT NULL").select("id", "row", "numbers"), table.where("word IS NOT NULL").drop("numbers")
+
+
+def rare_word_runs(others: DataFrame, rare_words: DataFrame) -> DataFrame:
+    """``row, first, rest`` for each run of one to three frequent words in which not all are held by
+    every task.  Each run is found from the first such word in it."""
+    following = Window.partitionBy("row").orderBy("place")
+    ahead = [(F.lead("place", i).over(following) - F.col("place"), F.lead("id", i).over(following)) for i in (1, 2)]
+    numbers = [F.conv(F.hex(F.substring("around", 4 * i + 1, 4)), 16, 10).cast("bigint") for i in range(4)]
+    late = others.drop("id").join(rare_words.drop("n"), "word").select(
+        "row", F.col("id").alias("word"), numbers[0].alias("b2"), numbers[1].alias("b1"),
+        F.when(ahead[0][0] == 1, ahead[0][1]).otherwise(numbers[2]).alias("a1"),
+        F.when(ahead[0][0] == 2, ahead[0][1]).when(ahead[1][0] == 2, ahead[1][1]).otherwise(numbers[3]).alias("a2"),
+    )
+    runs = [["word"], ["b1", "word"], ["word", "a1"], ["b2", "b1", "word"], ["b1", "word", "a1"], ["word", "a1", "a2"]]
+
+    def run(words: list[str]) -> Column:
+        first = F.lit(0).cast("bigint") if len(words) == 1 else F.col(words[0])
+        rest = F.col(words[-1]) if len(words) < 3 else F.shiftleft(words[1], 32).bitwiseOR(F.col(words[2]))
+        return F.when(F.least(F.lit(1), *words, F.lit(1)) > 0, F.struct(first.alias("first"), rest.alias("rest")))
+
+    return late.select("row", F.explode(F.array_compact(F.array(*map(run, runs)))).alias("run")).select("row", "run.*")
 
 
 def laid_out(column: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -285,7 +304,7 @@ def table_columns(run: list[np.ndarray]) -> list[pa.Array]:
 
 
 def run_counts(texts: DataFrame, size: int, shorter: np.ndarray | None) -> DataFrame:
-    """``first, rest, n`` for the runs of two or three words in numbered texts.  Of three words,
+    """``first, rest, n`` for the runs of two or three held words in numbered texts.  Of three words,
     only those that may be frequent, by a sketch of the frequent runs of two."""
     shared = texts.sparkSession.sparkContext.broadcast(shorter)
     names = ["first", "rest"] if size == 3 else ["pair"]
@@ -308,10 +327,6 @@ def run_counts(texts: DataFrame, size: int, shorter: np.ndarray | None) -> DataF
                 possible &= may_hold(shared.value, windows(numbers, 2))
                 possible = possible[:-1] & possible[1:]
             run = [words[possible].astype(np.int64) for words in windows(numbers, size)]
-            large = np.maximum.reduce(run) > LARGEST
-            if large.any():
-                yield rows([words[large] for words in run], np.ones(large.sum(), np.int64))
-                run = [words[~large] for words in run]
             keys = run[0]
             for words in run[1:]:
                 keys = keys << WORD_BITS | words
@@ -327,13 +342,19 @@ def run_counts(texts: DataFrame, size: int, shorter: np.ndarray | None) -> DataF
     return counted if size == 3 else counted.select(F.shiftright("pair", 32).alias("first"), F.col("pair").bitwiseAND(HALF).alias("rest"), "n")
 
 
-def learn_contexts(texts: DataFrame, tree: SuffixTree) -> SuffixTree:
-    """``tree`` with contexts of one and two words, learned from numbered texts."""
+def learn_contexts(texts: DataFrame, others: DataFrame, tree: SuffixTree) -> SuffixTree:
+    """``tree`` with contexts of one and two words, learned from the tables of :func:`number_texts`."""
+    rare = None if tree.rare_words is None else cut_lineage(
+        rare_word_runs(others, tree.rare_words).groupBy("first", "rest").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
+    )
     shorter, sketch, parts = tree.words, None, []
     n, total, prob, best, scale = map(F.col, ("n", "total", "prob", "shorter", "scale"))
     for size in (2, 3):
         context = F.shiftleft("first", 32).bitwiseOR(F.shiftright("rest", 32)) if size == 3 else F.col("first")
-        frequent = run_counts(texts, size, sketch).where(n >= LEAST_COUNT).withColumn("context", context)
+        frequent = run_counts(texts, size, sketch).where(n >= LEAST_COUNT)
+        if rare is not None:
+            frequent = frequent.union(rare.where(f"rest > {HALF}" if size == 3 else f"first > 0 AND rest <= {HALF}"))
+        frequent = frequent.withColumn("context", context)
         totals = shorter.select(F.col("id").alias("context"), n.alias("total"))
         runs = frequent.join(totals, "context").join(shorter.select(F.col("id").alias("rest"), F.col("best").alias("shorter")), "rest")
         runs = cut_lineage(runs.withColumn("prob", F.log10((n - DISCOUNT) / total)))
@@ -381,13 +402,12 @@ def hold_commonest(tree: SuffixTree, runs: DataFrame) -> SuffixTree:
 def learn_tree(texts: DataFrame, counts: DataFrame) -> SuffixTree:
     """The suffix tree of a table with one text column, given its :func:`word_counts`."""
     tree = number_words(counts)
-    numbered, _ = number_texts(texts.select(F.lit(0).alias("id"), F.col(texts.columns[0]).alias("text")), tree, "id")
-    return learn_contexts(numbered, tree)
+    return learn_contexts(*number_texts(texts.select(F.lit(0).alias("id"), F.col(texts.columns[0]).alias("text")), tree, "id"), tree)
 
 
-def rare_run_scores(texts: DataFrame, rare_runs: DataFrame) -> DataFrame:
-    """``row, score`` for each of the ``rare_runs`` in numbered texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(sketch_runs(rare_runs))
+def rare_run_scores(texts: DataFrame, others: DataFrame, tree: SuffixTree) -> DataFrame:
+    """``row, score`` for each of the tree's ``rare_runs`` in numbered texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(sketch_runs(tree.rare_runs))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -398,7 +418,10 @@ def rare_run_scores(texts: DataFrame, rare_runs: DataFrame) -> DataFrame:
                 found = np.flatnonzero((np.minimum.reduce(run) > 0) & may_hold(shared.value, run))
                 yield pa.RecordBatch.from_arrays([pa.array(rows[found]), *table_columns([words[found] for words in run])], ["row", "first", "rest"])
 
-    return map_texts(texts.select("row", "numbers"), find, "row bigint, first bigint, rest bigint").join(rare_runs, ["first", "rest"]).select("row", "score")
+    runs = map_texts(texts.select("row", "numbers"), find, "row bigint, first bigint, rest bigint")
+    if tree.rare_words is not None:
+        runs = runs.union(rare_word_runs(others, tree.rare_words))
+    return runs.join(tree.rare_runs, ["first", "rest"]).select("row", "score")
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -420,8 +443,7 @@ def score_numbered(texts: DataFrame, others: DataFrame, tree: SuffixTree, counts
         tree = shared.value
         for batch in filter(len, batches):
             numbers, starts = laid_out(batch.column(2))
-            base = tree.root[np.where(numbers < len(tree.root), numbers, NONE)]
-            columns = [np.diff(starts, append=len(numbers)) - 1, np.add.reduceat(base, starts), np.add.reduceat(tree.score(numbers), starts)]
+            columns = [np.diff(starts, append=len(numbers)) - 1, np.add.reduceat(tree.root[numbers], starts), np.add.reduceat(tree.score(numbers), starts)]
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns)], ["id", "row", "n_tokens", "base_score", "score"])
 
     scored = map_texts(texts, score, f"id {texts.schema['id'].dataType.simpleString()}, row bigint, n_tokens bigint, base_score double, score double")
@@ -429,7 +451,7 @@ def score_numbered(texts: DataFrame, others: DataFrame, tree: SuffixTree, counts
     by_word = F.log10((seen + 0.5) / F.lit(tree.norm))
     more = others.join(counts, "word", "left").select("row", by_word.alias("_base"), by_word.alias("_score"), (seen == 0).cast("int").alias("_new"))
     if tree.rare_runs is not None:
-        more = more.union(rare_run_scores(texts, tree.rare_runs).select("row", F.lit(0.0), "score", F.lit(0)))
+        more = more.union(rare_run_scores(texts, others, tree).select("row", F.lit(0.0), "score", F.lit(0)))
     sums = more.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("_base", "_score", "_new")))
     base, best, new = (F.coalesce(c, F.lit(0)) for c in ("_base", "_score", "_new"))
     return scored.join(sums, "row", "left").select(
@@ -449,7 +471,7 @@ def documents_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
         counts = cut_lineage(word_counts(docs.where(~held_out()).select("text")))
         tree = number_words(counts)
         texts, others = number_texts(docs, tree)
-        tree = learn_contexts(texts.where(~held_out("id")), tree)
+        tree = learn_contexts(texts.where(~held_out("id")), others.where(~held_out("id")), tree)
     return score_numbered(texts, others, tree, counts).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )

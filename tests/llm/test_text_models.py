@@ -203,7 +203,6 @@ def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch, words, runs
     counts = trees.word_counts(table.select("text"))
     monkeypatch.setattr(trees, "MOST_WORDS", words)
     monkeypatch.setattr(trees, "MOST_RUNS", runs)
-    monkeypatch.setattr(trees, "LARGEST", 15)
     score, levels = plain_model(texts)
     assert all(levels)
     got = trees.score_texts(table, trees.learn_tree(table.select("text"), counts), counts).collect()
