@@ -42,8 +42,10 @@ MAX_WORD_BYTES = 64
 # is stored above NO_CHANGE because it can be negative.
 TOKEN_BITS, CHAR_BITS, NO_CHANGE = 20, 21, 1 << 15
 LAST_TOKEN, LAST_CHAR = (1 << TOKEN_BITS) - 1, (1 << CHAR_BITS) - 1
-# ASCII letters with punctuation after them; an apostrophe may start a contraction instead.
-PUNCTUATED = re.compile(rb"([a-z]+)([!-&(-/:-@\[-`{-~]+)")
+# ASCII punctuation but for the apostrophe, which may start a contraction.
+PUNCTUATION = r"[!-&(-/:-@\[-`{-~]"
+# Letters below this one never join with each other into other letters.
+LETTERS_UNTIL = 0x250
 # First bytes of the combining marks that can join an ASCII letter (U+0300 to U+036F).
 COMBINING = re.compile(rb"[\xcc\xcd]")
 
@@ -80,12 +82,28 @@ class CountingTransducer(dict):
         self.split = library.pre_tokenizer.pre_tokenize_str
         # Whether capitals can be lowered first, and words cut from the punctuation after them.
         self.lowers = self.normalize("A") == "a"
-        self.cuts = self.normalize("ab,") == "ab," and [p for p, _ in self.split("ab,;")] == ["ab", ",;"]
+        cuts = self.normalize("ab,") == "ab," and [p for p, _ in self.split("ab,;")] == ["ab", ",;"]
+        # How the tokenizer spells each letter, where it takes letters one by one.
+        self.spelling = self.spelled_letters() if cuts else {}
+        letters = "".join(map(chr, self.spelling))
+        self.lettered = re.compile(f"([{letters}]+)({PUNCTUATION}*)" if letters else r"(?!)")
         self.usable: dict[int, bool] = {}
         self.restart()
 
+    def spelled_letters(self) -> dict[int, str]:
+        """The spelling of each Latin letter; none if letters change each other."""
+        spelling = {}
+        for letter in filter(str.isalpha, map(chr, range(LETTERS_UNTIL))):
+            pieces = self.split(self.normalize(letter))
+            if len(pieces) == 1 and len(self.normalize(letter)) == 1:
+                spelling[ord(letter)] = pieces[0][0]
+        together = self.split(self.normalize("".join(map(chr, spelling))))
+        return spelling if [p for p, _ in together] == ["".join(spelling.values())] else {}
+
     def restart(self) -> None:
         self.borders: dict[int, bool] = {}
+        self.endings: dict[str, dict[str, str]] = {"": {}, self.word_end: {}}
+        self.cuts: dict[str, int] = {}
         self.spelled = [chr(0) + chr(NO_CHANGE)]
         self.states = {self.spelled[0]: 0}
         # By state and next character: the state after it and the change in tokens; and the
@@ -127,22 +145,30 @@ class CountingTransducer(dict):
         at = bisect_right(self.sorted, text)
         return at < len(self.sorted) and self.sorted[at].startswith(text)
 
+    def tokens_ending(self, text: str, suffix: str) -> str:
+        """The tokens that end ``text`` and ``suffix``, longest first: each one's start in the text
+        and its number, as characters."""
+        found = ((i, self.number.get(text[i:] + suffix, 0)) for i in range(len(text)))
+        return "".join(chr(i) + chr(token) for i, token in found if self.reachable(token))
+
     def last_token(self, state: int, char: str, suffix: str = "") -> tuple[int, int]:
         """The token that ends the encoding when ``char`` and ``suffix`` follow the state, and
         the change in tokens."""
         spelled = self.spelled[state]
         size = len(spelled) // 3
-        tail = spelled[:size] + char
-        for i in range(size + 1):
-            token = self.number.get(tail[i:] + suffix, 0)
-            if self.reachable(token):
-                end = ord(spelled[size + i])
-                border = end << TOKEN_BITS | token
-                fits = not end or self.borders.get(border)
-                if fits is None:
-                    fits = self.borders[border] = self.apart(end, token)
-                if fits:
-                    return token, ord(spelled[2 * size + 1 + i]) - NO_CHANGE + 1
+        text = spelled[:size] + char
+        known = self.endings[suffix].get(text)
+        if known is None:
+            known = self.endings[suffix][text] = self.tokens_ending(text, suffix)
+        borders, places = self.borders, iter(map(ord, known))
+        for i, token in zip(places, places):
+            end = ord(spelled[size + i])
+            border = end << TOKEN_BITS | token
+            fits = not end or borders.get(border)
+            if fits is None:
+                fits = borders[border] = self.apart(end, token)
+            if fits:
+                return token, ord(spelled[2 * size + 1 + i]) - NO_CHANGE + 1
         raise ValueError(f"the tokenizer has no token for {char!r}")
 
     def extend(self, state: int, char: str) -> int:
@@ -150,11 +176,17 @@ class CountingTransducer(dict):
         token, change = self.last_token(state, char)
         spelled = self.spelled[state]
         size = len(spelled) // 3
-        tail, ends, counts = spelled[:size] + char, spelled[size : 2 * size + 1] + chr(token), spelled[2 * size + 1 :] + chr(NO_CHANGE + change)
-        cut = 0
-        while cut < len(tail) and not self.starts_token(tail[cut:]):
-            cut += 1
-        after = tail[cut:] + ends[cut:] + "".join(chr(ord(c) - change) for c in counts[cut:])
+        tail = spelled[:size] + char
+        cut = self.cuts.get(tail)
+        if cut is None:
+            cut = 0
+            while cut < len(tail) and not self.starts_token(tail[cut:]):
+                cut += 1
+            self.cuts[tail] = cut
+        counts = spelled[2 * size + 1 + cut :] + chr(NO_CHANGE + change)
+        if change:
+            counts = "".join([chr(ord(c) - change) for c in counts])
+        after = tail[cut:] + spelled[size + cut : 2 * size + 1] + chr(token) + counts
         number = self.states.setdefault(after, len(self.spelled))
         if number == len(self.spelled):
             self.spelled.append(after)
@@ -173,11 +205,10 @@ class CountingTransducer(dict):
         return total + change
 
     def word_tokens(self, word: bytes) -> int:
-        if self.cuts and word.islower() and word.isalpha():
-            return self.piece_tokens(word.decode())
-        if self.cuts and (cut := PUNCTUATED.fullmatch(word)):
-            return self[cut[1]] + self[cut[2]]
         text = word.decode("utf-8", "replace")
+        if cut := self.lettered.fullmatch(text):
+            letters, marks = cut.groups()
+            return self[letters.encode()] + self[marks.encode()] if marks else self.piece_tokens(letters.translate(self.spelling))
         total = len(self.special.findall(text))
         for part in self.special.split(text) if total else [text]:
             total += sum(self.piece_tokens(piece) for piece, _ in self.split(self.normalize(part)))

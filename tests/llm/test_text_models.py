@@ -45,6 +45,13 @@ def test_counts_survive_dropped_caches(monkeypatch):
     assert token_counts.CountingTransducer(PATH).text_tokens(text.encode()) == library_count(text)
 
 
+def test_words_of_accented_letters_are_counted_without_the_splitter(monkeypatch):
+    counting, text = token_counts.CountingTransducer(PATH), "Où évoluée Été über Straße mañana"
+    expected = library_count(text)
+    monkeypatch.setattr(counting, "split", None)
+    assert counting.text_tokens(text.encode()) == expected
+
+
 def test_token_counts_of_odd_rows(docs, no_docs):
     texts = {r.doc_id: r.text or "" for r in docs.collect()}
     got = token_counts.count_tokens(docs.union(docs), PATH).collect()
