@@ -114,16 +114,17 @@ class SuffixTree:
     """The part of the tree that every task holds, and tables of the rest.
 
     ``number`` has the commonest words, from 1 on, and ``root`` their log10 probabilities.
-    ``words`` is a table of all frequent words (``id, n, best``), ``rare_words`` one of the numbers that
-    are not in ``number``, and ``rare_runs`` has what the runs outside ``levels`` add to a text."""
+    ``words`` is a table of all frequent words (``id, n, best``), and ``rare_words`` one of the numbers that
+    are not in ``number``.  Two tables have what the runs outside ``levels`` add to a text: ``more_runs``
+    those of words in ``number``, and ``rare_runs`` those with other words."""
 
     number: dict[bytes, int]
     root: np.ndarray
     tokens: int
     norm: float
-    least: int
     words: DataFrame | None
     rare_words: DataFrame | None
+    more_runs: DataFrame | None = None
     rare_runs: DataFrame | None = None
     levels: list[Level] = field(default_factory=list)
 
@@ -172,15 +173,22 @@ def number_words(counts: DataFrame) -> SuffixTree:
         words = words.union(rare_words.select("id", "n"))
     words = cut_lineage(words.withColumn("best", F.log10((F.col("n") + 0.5) / F.lit(norm))))
     number = {word: i for i, word in enumerate(held.column("word").to_pylist(), 1)}
-    return SuffixTree(number, np.append(0, np.log10((n + 0.5) / norm)), tokens, norm, least, words, rare_words)
+    return SuffixTree(number, np.append(0, np.log10((n + 0.5) / norm)), tokens, norm, words, rare_words)
 
 
-def number_texts(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
+def other_words(counts: DataFrame, tree: SuffixTree) -> DataFrame:
+    """``word, number, n`` for the training words that are not in ``tree.number``; only frequent ones have a number."""
+    infrequent = counts.where(F.col("n") < LEAST_COUNT).select("word", F.lit(None).cast("bigint").alias("number"), "n")
+    return infrequent if tree.rare_words is None else infrequent.union(tree.rare_words.select("word", "id", "n"))
+
+
+def number_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> tuple[DataFrame, DataFrame]:
     """The texts as word numbers, and the words that not every task holds.
 
     The first table has ``id, row, numbers``: 32-bit integers, led by NONE, one for each word and one
-    for the end.  The second has a row for each ``word`` not in ``tree.number``: the ``id`` and ``row``
-    of its text, its ``place``, and ``around``, the numbers of the two words before and the two after it."""
+    for the end.  The second has a row for each word not in ``tree.number``: the ``id`` and ``row`` of its
+    text, how often it occurs in training (``n``) and, if that is frequent, its ``number``, its ``place``,
+    and ``around``, the numbers of the two words before and the two after it."""
     shared = docs.sparkSession.sparkContext.broadcast(tree.number)
     kind = docs.schema[id_col].dataType.simpleString()
 
@@ -216,17 +224,20 @@ def number_texts(docs: DataFrame, tree: SuffixTree, id_col: str = "doc_id", text
     schema = f"id {kind}, row bigint, numbers binary, place int, word binary, around binary"
     table = cut_lineage(map_texts(docs.select(id_col, text_col), number, schema))
     shared.destroy()
-    return table.where("numbers IS NOT NULL").select("id", "row", "numbers"), table.where("word IS NOT NULL").drop("numbers")
+    found = table.where("word IS NOT NULL").join(other_words(counts, tree), "word", "left")
+    frequent = F.col("number").isNotNull()
+    others = found.select("id", "row", F.coalesce("n", F.lit(0)).alias("n"), "number", *(F.when(frequent, F.col(c)).alias(c) for c in ("place", "around")))
+    return table.where("numbers IS NOT NULL").select("id", "row", "numbers"), cut_lineage(others)
 
 
-def rare_word_runs(others: DataFrame, rare_words: DataFrame) -> DataFrame:
+def rare_word_runs(others: DataFrame) -> DataFrame:
     """``row, first, rest`` for each run of one to three frequent words in which not all are held by
     every task.  Each run is found from the first such word in it."""
     following = Window.partitionBy("row").orderBy("place")
-    ahead = [(F.lead("place", i).over(following) - F.col("place"), F.lead("id", i).over(following)) for i in (1, 2)]
+    ahead = [(F.lead("place", i).over(following) - F.col("place"), F.lead("number", i).over(following)) for i in (1, 2)]
     numbers = [F.conv(F.hex(F.substring("around", 4 * i + 1, 4)), 16, 10).cast("bigint") for i in range(4)]
-    late = others.drop("id").join(rare_words.drop("n"), "word").select(
-        "row", F.col("id").alias("word"), numbers[0].alias("b2"), numbers[1].alias("b1"),
+    late = others.where("number IS NOT NULL").select(
+        "row", F.col("number").alias("word"), numbers[0].alias("b2"), numbers[1].alias("b1"),
         F.when(ahead[0][0] == 1, ahead[0][1]).otherwise(numbers[2]).alias("a1"),
         F.when(ahead[0][0] == 2, ahead[0][1]).when(ahead[1][0] == 2, ahead[1][1]).otherwise(numbers[3]).alias("a2"),
     )
@@ -345,9 +356,10 @@ def run_counts(texts: DataFrame, size: int, shorter: np.ndarray | None) -> DataF
 def learn_contexts(texts: DataFrame, others: DataFrame, tree: SuffixTree) -> SuffixTree:
     """``tree`` with contexts of one and two words, learned from the tables of :func:`number_texts`."""
     rare = None if tree.rare_words is None else cut_lineage(
-        rare_word_runs(others, tree.rare_words).groupBy("first", "rest").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
+        rare_word_runs(others).groupBy("first", "rest").agg(F.count("*").alias("n")).where(F.col("n") >= LEAST_COUNT)
     )
     shorter, sketch, parts = tree.words, None, []
+    together = Window.partitionBy("context")
     n, total, prob, best, scale = map(F.col, ("n", "total", "prob", "shorter", "scale"))
     for size in (2, 3):
         context = F.shiftleft("first", 32).bitwiseOR(F.shiftright("rest", 32)) if size == 3 else F.col("first")
@@ -356,58 +368,70 @@ def learn_contexts(texts: DataFrame, others: DataFrame, tree: SuffixTree) -> Suf
             frequent = frequent.union(rare.where(f"rest > {HALF}" if size == 3 else f"first > 0 AND rest <= {HALF}"))
         frequent = frequent.withColumn("context", context)
         totals = shorter.select(F.col("id").alias("context"), n.alias("total"))
-        runs = frequent.join(totals, "context").join(shorter.select(F.col("id").alias("rest"), F.col("best").alias("shorter")), "rest")
-        runs = cut_lineage(runs.withColumn("prob", F.log10((n - DISCOUNT) / total)))
-        left, left_shorter = (F.greatest(F.lit(1e-9), 1 - F.sum(F.pow(F.lit(10.0), p))) for p in (prob, best))
-        sums = runs.groupBy("context").agg(
-            F.log10(left / left_shorter).alias("scale"), F.sum(n * (prob - best)).alias("gain"),
-            F.max(total).alias("total"), F.sum(n).alias("n"), F.count("*").alias("size"),
-        )
-        saved = (F.col("gain") + (total - n) * scale) * float(np.log2(10))
-        contexts = cut_lineage(sums.where(saved >= BITS_TO_KEEP * (1 + F.col("size"))).select("context", "total", "scale"))
-        known = runs.join(contexts.select("context", "scale"), "context", "left")
-        parts.append(known.where(scale.isNotNull()).select("first", "rest", "n", (prob - best - scale).alias("added"), F.lit(None).cast("double").alias("scale")))
+        runs = frequent.join(shorter.select(F.col("id").alias("rest"), F.col("best").alias("shorter")), "rest").join(totals, "context")
+        # Sums over the successors of a context, which the join has brought together.
+        runs = runs.withColumn("prob", F.log10((n - DISCOUNT) / total))
+        left, left_shorter = (F.greatest(F.lit(1e-9), 1 - F.sum(F.pow(F.lit(10.0), p)).over(together)) for p in (prob, best))
+        gain, followed, successors = (F.sum(x).over(together) for x in (n * (prob - best), n, F.lit(1)))
+        runs = runs.select("*", F.log10(left / left_shorter).alias("scale"), gain.alias("gain"), followed.alias("followed"), successors.alias("size"))
+        saved = (F.col("gain") + (total - F.col("followed")) * scale) * float(np.log2(10))
+        kept = F.when(saved >= BITS_TO_KEEP * (1 + F.col("size")), scale)
+        known = cut_lineage(runs.select("first", "rest", "context", "n", "total", "prob", "shorter", kept.alias("scale")))
+        followed_runs = known.where(scale.isNotNull())
+        parts.append(followed_runs.select("first", "rest", "n", (prob - best - scale).alias("added"), F.lit(None).cast("double").alias("scale")))
+        contexts = followed_runs.groupBy("context").agg(F.max("total").alias("total"), F.max("scale").alias("scale"))
         parts.append(contexts.select(F.shiftright("context", 32), F.col("context").bitwiseAND(HALF), "total", F.lit(None).cast("double"), "scale"))
         if size == 2:
-            shorter = cut_lineage(known.select(
+            shorter = known.select(
                 "first", "rest", F.shiftleft("first", 32).bitwiseOR(F.col("rest")).alias("id"), "n", F.when(scale.isNull(), best).otherwise(prob).alias("best")
-            ))
+            )
             sketch = sketch_runs(shorter)
     table = parts[0].union(parts[1]).union(parts[2]).union(parts[3])
     return hold_commonest(tree, cut_lineage(table.groupBy("first", "rest").agg(F.max("n").alias("n"), F.max("added").alias("added"), F.max("scale").alias("scale"))))
 
 
 def hold_commonest(tree: SuffixTree, runs: DataFrame) -> SuffixTree:
-    """``tree`` with the commonest ``runs`` in its levels and the others in ``rare_runs``.  No run is
-    commoner than its parts, so one that is held has all its parts held, too."""
-    pairs, triples = runs.where(f"first > 0 AND rest <= {HALF}"), runs.where(f"rest > {HALF}")
-    least = max(tree.least, least_held(pairs, MOST_RUNS), least_held(triples, MOST_RUNS))
-    held = runs.where(F.col("n") >= least).select("first", "rest", F.coalesce("added", F.lit(0.0)), "scale").toArrow()
-    first, rest, added, scale = (column.to_numpy() for column in held.columns)
-    keys = np.where(rest > HALF, first << 2 * WORD_BITS | rest >> 32 << WORD_BITS, first << WORD_BITS) | rest & HALF
-    kept, scale = ~np.isnan(scale), np.nan_to_num(scale)
-    size = np.where(rest > HALF, 3, np.where(first > 0, 2, 1))
+    """``tree`` with the commonest ``runs`` of held words in its levels, and tables of the others.  No run
+    is commoner than its parts, so one that is held has all its parts held, too."""
+    of_held = F.greatest("first", F.shiftright("rest", 32), F.col("rest").bitwiseAND(HALF)) < len(tree.root)
+    common = runs.where(of_held)
+    lengths = "first = 0", f"first > 0 AND rest <= {HALF}", f"rest > {HALF}"
+    least = max(least_held(common.where(length), MOST_RUNS) for length in lengths[1:])
+    first, middle, last = F.col("first"), F.shiftright("rest", 32), F.col("rest").bitwiseAND(HALF)
+    keys = last, F.shiftleft(first, WORD_BITS).bitwiseOR(last), F.shiftleft(first, 2 * WORD_BITS).bitwiseOR(F.shiftleft(middle, WORD_BITS)).bitwiseOR(last)
+
+    def held(size: int, value: str) -> list[np.ndarray]:
+        """The keys of the held runs of ``size`` words that have the value, and their values."""
+        found = common.where(lengths[size - 1]).where((F.col("n") >= least) & F.col(value).isNotNull())
+        return [column.to_numpy() for column in found.select(keys[size - 1], value).toArrow().columns]
+
     shorter_kept, shorter_scale = np.zeros(len(tree.root), bool), np.zeros(len(tree.root))
-    shorter_kept[keys[size == 1]], shorter_scale[keys[size == 1]] = True, scale[size == 1]
+    words, scale = held(1, "scale")
+    shorter_kept[words], shorter_scale[words] = True, scale
     levels = []
-    for length in (2, 3):
-        order = np.flatnonzero(size == length)
-        order = order[np.argsort(keys[order])]
-        levels.append(Level(np.append(0, keys[order]), np.append(0, added[order]), shorter_kept, shorter_scale))
-        shorter_kept, shorter_scale = np.append(False, kept[order]), np.append(0, scale[order])
-    others = F.coalesce("added", F.lit(0.0)) + F.coalesce("scale", F.lit(0.0))
-    return replace(tree, levels=levels, rare_runs=runs.where(F.col("n") < least).select("first", "rest", others.alias("score")) if least else None)
+    for size in (2, 3):
+        (runs_added, added), (contexts, scale) = held(size, "added"), held(size, "scale")
+        level = Level(np.union1d(np.append(0, runs_added), contexts), np.zeros(0), shorter_kept, shorter_scale)
+        level.added, shorter_scale = np.zeros(len(level.keys)), np.zeros(len(level.keys))
+        shorter_kept = np.zeros(len(level.keys), bool)
+        level.added[np.searchsorted(level.keys, runs_added)] = added
+        at = np.searchsorted(level.keys, contexts)
+        shorter_kept[at], shorter_scale[at] = True, scale
+        levels.append(level)
+    score = F.coalesce("added", F.lit(0.0)) + F.coalesce("scale", F.lit(0.0))
+    more, rare = (part.select("first", "rest", score.alias("score")) for part in (common.where(F.col("n") < least), runs.where(~of_held)))
+    return replace(tree, levels=levels, more_runs=more if least else None, rare_runs=None if tree.rare_words is None else rare)
 
 
 def learn_tree(texts: DataFrame, counts: DataFrame) -> SuffixTree:
     """The suffix tree of a table with one text column, given its :func:`word_counts`."""
     tree = number_words(counts)
-    return learn_contexts(*number_texts(texts.select(F.lit(0).alias("id"), F.col(texts.columns[0]).alias("text")), tree, "id"), tree)
+    return learn_contexts(*number_texts(texts.select(F.lit(0).alias("id"), F.col(texts.columns[0]).alias("text")), tree, counts, "id"), tree)
 
 
-def rare_run_scores(texts: DataFrame, others: DataFrame, tree: SuffixTree) -> DataFrame:
-    """``row, score`` for each of the tree's ``rare_runs`` in numbered texts."""
-    shared = texts.sparkSession.sparkContext.broadcast(sketch_runs(tree.rare_runs))
+def more_run_scores(texts: DataFrame, more_runs: DataFrame) -> DataFrame:
+    """``row, score`` for each of the tree's ``more_runs`` in numbered texts."""
+    shared = texts.sparkSession.sparkContext.broadcast(sketch_runs(more_runs))
 
     def find(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in filter(len, batches):
@@ -419,9 +443,7 @@ def rare_run_scores(texts: DataFrame, others: DataFrame, tree: SuffixTree) -> Da
                 yield pa.RecordBatch.from_arrays([pa.array(rows[found]), *table_columns([words[found] for words in run])], ["row", "first", "rest"])
 
     runs = map_texts(texts.select("row", "numbers"), find, "row bigint, first bigint, rest bigint")
-    if tree.rare_words is not None:
-        runs = runs.union(rare_word_runs(others, tree.rare_words))
-    return runs.join(tree.rare_runs, ["first", "rest"]).select("row", "score")
+    return runs.join(more_runs, ["first", "rest"]).select("row", "score")
 
 
 def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
@@ -431,12 +453,12 @@ def score_texts(docs: DataFrame, tree: SuffixTree, counts: DataFrame, id_col: st
     A null text is empty and has one token, its end.  Repeated rows are scored each; other
     columns are not read.
     """
-    return score_numbered(*number_texts(docs, tree, id_col, text_col), tree, counts).withColumnRenamed("id", id_col)
+    return score_numbered(*number_texts(docs, tree, counts, id_col, text_col), tree).withColumnRenamed("id", id_col)
 
 
-def score_numbered(texts: DataFrame, others: DataFrame, tree: SuffixTree, counts: DataFrame) -> DataFrame:
+def score_numbered(texts: DataFrame, others: DataFrame, tree: SuffixTree) -> DataFrame:
     """:func:`score_texts` for the two tables of :func:`number_texts`."""
-    held = replace(tree, number={}, words=None, rare_words=None, rare_runs=None)
+    held = replace(tree, number={}, words=None, rare_words=None, more_runs=None, rare_runs=None)
     shared = texts.sparkSession.sparkContext.broadcast(held)
 
     def score(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -447,15 +469,18 @@ def score_numbered(texts: DataFrame, others: DataFrame, tree: SuffixTree, counts
             yield pa.RecordBatch.from_arrays([batch.column(0), batch.column(1), *map(pa.array, columns)], ["id", "row", "n_tokens", "base_score", "score"])
 
     scored = map_texts(texts, score, f"id {texts.schema['id'].dataType.simpleString()}, row bigint, n_tokens bigint, base_score double, score double")
-    seen = F.coalesce("n", F.lit(0))
-    by_word = F.log10((seen + 0.5) / F.lit(tree.norm))
-    more = others.join(counts, "word", "left").select("row", by_word.alias("_base"), by_word.alias("_score"), (seen == 0).cast("int").alias("_new"))
+    by_word = F.log10((F.col("n") + 0.5) / F.lit(tree.norm))
+    more = others.select("row", by_word.alias("_base"), F.lit(0.0).alias("_runs"), (F.col("n") == 0).cast("int").alias("_new"))
+    runs = [] if tree.more_runs is None else [more_run_scores(texts, tree.more_runs)]
     if tree.rare_runs is not None:
-        more = more.union(rare_run_scores(texts, others, tree).select("row", F.lit(0.0), "score", F.lit(0)))
-    sums = more.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("_base", "_score", "_new")))
-    base, best, new = (F.coalesce(c, F.lit(0)) for c in ("_base", "_score", "_new"))
+        runs.append(rare_word_runs(others).join(tree.rare_runs, ["first", "rest"]))
+    for part in runs:
+        more = more.union(part.select("row", F.lit(0.0), "score", F.lit(0)))
+    sums = more.groupBy("row").agg(*(F.sum(c).alias(c) for c in ("_base", "_runs", "_new")))
+    base, best, new = (F.coalesce(c, F.lit(0)) for c in ("_base", "_runs", "_new"))
     return scored.join(sums, "row", "left").select(
-        "id", "n_tokens", (F.col("n_tokens") - new).alias("n_known"), (F.col("base_score") + base).alias("base_score"), (F.col("score") + best).alias("score")
+        "id", "n_tokens", (F.col("n_tokens") - new).alias("n_known"), (F.col("base_score") + base).alias("base_score"),
+        (F.col("score") + base + best).alias("score"),
     )
 
 
@@ -470,8 +495,8 @@ def documents_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     with shuffles_removed(spark):
         counts = cut_lineage(word_counts(docs.where(~held_out()).select("text")))
         tree = number_words(counts)
-        texts, others = number_texts(docs, tree)
-        tree = learn_contexts(texts.where(~held_out("id")), others.where(~held_out("id")), tree)
-    return score_numbered(texts, others, tree, counts).select(
+        texts, others = number_texts(docs, tree, counts)
+        tree = learn_contexts(texts.where(~held_out("id")), others.where(~held_out("id")), replace(tree, number={}))
+    return score_numbered(texts, others, tree).select(
         F.col("id").alias("doc_id"), held_out("id").alias("held_out"), "n_tokens", "n_known", F.lit(tree.tokens).cast("bigint").alias("train_tokens"), "base_score", "score"
     )

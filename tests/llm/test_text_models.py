@@ -219,6 +219,15 @@ def test_scores_do_not_depend_on_what_tasks_hold(spark, monkeypatch, words, runs
         assert r.score == pytest.approx(sum(score(tokens[:i], w) for i, w in enumerate(tokens)))
 
 
+def test_runs_of_held_words_are_held_while_they_fit(spark, monkeypatch):
+    # Made-up texts: "a b" is rarer than "c", which is not held itself.
+    texts = spark.createDataFrame([("a b",)] * 180 + [("a",)] * 30 + [("b",)] * 120 + [("c",)] * 195, "text string")
+    monkeypatch.setattr(trees, "MOST_WORDS", 4)
+    tree = trees.learn_tree(texts, trees.word_counts(texts))
+    assert set(tree.number) == {b"a", b"b", trees.END} and tree.more_runs is None
+    assert tree.number[b"a"] << trees.WORD_BITS | tree.number[b"b"] in tree.levels[0].keys
+
+
 def test_tree_grows_with_the_corpus(spark, data_root, monkeypatch):
     texts = spark.read.parquet(os.path.join(data_root, "sf0.1", "documents.parquet")).select("doc_id", "text")
     sizes = []
